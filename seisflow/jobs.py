@@ -243,3 +243,133 @@ def extract_place_gazetteer(spark, data_dir):
     from seisflow.plans.extract import extract_place_gazetteer as rule
     places = _t(spark, data_dir, "quake_history").select("place").where(F.col("place").isNotNull()).distinct()
     return rule(places, _t(spark, data_dir, "country_names")).select("place", "region", "country")
+
+
+# ---- ingest ----
+
+def _warehouse(spark, data_dir):
+    from seisflow.sources.tables import Warehouse
+    tables = InputTables(data_dir)
+    return Warehouse(new_work_dir(spark, "warehouse"), tables.path("quake_history"), tables.path("ingest_ledger"))
+
+
+def _docs(spark, data_dir):
+    return _t(spark, data_dir, "feed_documents")
+
+
+def last_watermark(spark, data_dir):
+    from seisflow.plans.ingest import last_watermark as wm
+    return wm(_t(spark, data_dir, "ingest_ledger"))
+
+
+def feed_since_cursor(spark, data_dir):
+    from seisflow.plans import ingest
+    state = ingest.read_ledger_state(_t(spark, data_dir, "ingest_ledger"))
+    return ingest.feed_since_cursor(flatten_features(_docs(spark, data_dir)), state.cursor_ms)
+
+
+def append_unseen_events(spark, data_dir):
+    """Append the fetched rows whose id raw history lacks; return them as appended."""
+    from pyspark.sql import functions as F
+
+    from seisflow.plans import ingest
+    from seisflow.schemas import RAW_FEED_NAMES
+    wh = _warehouse(spark, data_dir)
+    state = ingest.read_ledger_state(wh.ledger(spark))
+    unseen = ingest.unseen_events(flatten_features(_docs(spark, data_dir)), wh.raw_history(spark))
+    batch_path = f"{wh.root}/unseen_batch"
+    unseen.write.mode("overwrite").parquet(batch_path)
+    batch = spark.read.parquet(batch_path)
+    (batch.select(*RAW_FEED_NAMES, F.current_timestamp().alias("dwh_create_timestamp"))
+     .write.mode("append").parquet(f"{wh.raw_dir}/load_id={state.next_load_id}"))
+    return batch.select("doc_id", "feature_index", "id", "updated")
+
+
+def new_event_ids_strict(spark, data_dir):
+    from seisflow.plans import ingest
+    flat = flatten_features(_docs(spark, data_dir)).select("doc_id", "feature_index", "id")
+    return ingest.unseen_events_strict(flat, _t(spark, data_dir, "quake_history"))
+
+
+def next_watermark(spark, data_dir):
+    from seisflow.plans import ingest
+    return ingest.next_watermark(_docs(spark, data_dir))
+
+
+def batch_counts(spark, data_dir):
+    from seisflow.plans import ingest
+    return ingest.batch_counts(_docs(spark, data_dir), _t(spark, data_dir, "quake_history"))
+
+
+def conform_raw_batch(spark, data_dir):
+    """Report, and quarantine, every fetched value longer than the raw table allows."""
+    from seisflow.plans import ingest
+    wh = _warehouse(spark, data_dir)
+    findings = ingest.conform_raw_batch(flatten_features(_docs(spark, data_dir)))
+    findings.write.mode("overwrite").parquet(wh.quarantine_dir)
+    return spark.read.parquet(wh.quarantine_dir)
+
+
+def ingest_feed_batch(spark, data_dir):
+    from seisflow.plans import ingest
+    result = ingest.ingest_run(spark, _warehouse(spark, data_dir), _docs(spark, data_dir))
+    return result.appended
+
+
+def ingest_empty_batch(spark, data_dir):
+    from seisflow.plans import ingest
+    rows = ingest.empty_runs(spark, _warehouse(spark, data_dir), _docs(spark, data_dir))
+    return rows.select("doc_id", "load_id", "job_id", "source_name", "status", "new_rows_ingested",
+                       "last_updated_time")
+
+
+def ingest_failed_batch(spark, data_dir):
+    from seisflow.plans import ingest
+    rows = ingest.failed_runs(spark, _warehouse(spark, data_dir), _docs(spark, data_dir))
+    return rows.select("doc_id", "load_id", "job_id", "source_name", "status", "new_rows_ingested",
+                       "last_updated_time", "error_message")
+
+
+_RUN_COLUMNS = ["load_id", "status", "new_rows_ingested", "last_updated_time"]
+
+
+def ingest_replay_batch(spark, data_dir):
+    """Run the same ingest twice; the second run must add nothing."""
+    from seisflow.plans import ingest
+    wh = _warehouse(spark, data_dir)
+    docs = _docs(spark, data_dir)
+    ingest.ingest_run(spark, wh, docs)
+    second = ingest.ingest_run(spark, wh, docs)
+    return ingest.ledger_row(spark, wh, second.load_id).select(*_RUN_COLUMNS)
+
+
+def ingest_resume_after_crash(spark, data_dir):
+    """Stop a run between its raw append and its ledger row, then rerun it."""
+    from seisflow.plans import ingest
+    wh = _warehouse(spark, data_dir)
+    docs = _docs(spark, data_dir)
+    try:
+        first = ingest.ingest_run(spark, wh, docs, stop_before_log=True)
+        return ingest.ledger_row(spark, wh, first.load_id).select(*_RUN_COLUMNS)
+    except ingest.IngestInterrupted:
+        pass
+    rerun = ingest.ingest_run(spark, wh, docs)
+    return ingest.ledger_row(spark, wh, rerun.load_id).select(*_RUN_COLUMNS)
+
+
+def ingest_all_documents(spark, data_dir):
+    from seisflow.plans.replay import replay_documents
+    return replay_documents(spark, _warehouse(spark, data_dir), _docs(spark, data_dir))
+
+
+def ingest_with_lookback(spark, data_dir):
+    from seisflow.plans.replay import replay_documents
+    out = replay_documents(spark, _warehouse(spark, data_dir), _docs(spark, data_dir),
+                           lookback=dt.timedelta(days=7))
+    return out.select("doc_id", "load_id", "status", "new_rows_ingested", "last_updated_time")
+
+
+def late_events_missed(spark, data_dir):
+    from seisflow.plans.replay import late_events_missed as missed
+    return missed(spark, _t(spark, data_dir, "quake_history"), _t(spark, data_dir, "ingest_ledger"),
+                  _docs(spark, data_dir))

@@ -82,7 +82,8 @@ class Warehouse:
     def appended_raw(self, spark: SparkSession) -> DataFrame:
         """Raw rows appended by runs of this warehouse, with their ``load_id``."""
         schema = T.StructType(RAW_SCHEMA.fields + [T.StructField("load_id", T.LongType())])
-        ensure_table(spark, self.raw_dir, T.StructType([T.StructField("load_id", T.LongType())]))
+        # Created partitioned and empty: the folder holds only load_id=<n> sub-folders.
+        spark.createDataFrame([], schema).write.partitionBy("load_id").mode("ignore").parquet(self.raw_dir)
         return spark.read.schema(schema).parquet(self.raw_dir)
 
     def raw_history(self, spark: SparkSession) -> DataFrame:
