@@ -373,3 +373,43 @@ def late_events_missed(spark, data_dir):
     from seisflow.plans.replay import late_events_missed as missed
     return missed(spark, _t(spark, data_dir, "quake_history"), _t(spark, data_dir, "ingest_ledger"),
                   _docs(spark, data_dir))
+
+
+# ---- history, revisions and streams ----
+
+def event_version_history(spark, data_dir):
+    from seisflow.plans.history import event_version_history as evh
+    return evh(_t(spark, data_dir, "quake_history"))
+
+
+def location_history(spark, data_dir):
+    from seisflow.plans.history import location_history as lh
+    return lh(_t(spark, data_dir, "quake_history"))
+
+
+def duplicate_feature_report(spark, data_dir):
+    from seisflow.plans.history import duplicate_feature_report as dfr
+    return dfr(_t(spark, data_dir, "quake_history"))
+
+
+def revised_events_ignored(spark, data_dir):
+    from seisflow.plans.history import revised_events_ignored as rei
+    return rei(_t(spark, data_dir, "quake_history"), flatten_features(_docs(spark, data_dir)))
+
+
+def event_revision_upsert(spark, data_dir):
+    from seisflow.plans.history import event_revision_upsert as eru
+    return eru(spark, f"{new_work_dir(spark, 'current_events')}/table", _t(spark, data_dir, "quake_history"),
+               flatten_features(_docs(spark, data_dir)))
+
+
+def ingest_document_stream(spark, data_dir):
+    from seisflow.streaming.documents import ingest_document_stream as ids
+    wh = _warehouse(spark, data_dir)
+    return ids(spark, InputTables(data_dir).path("feed_documents"), wh, f"{wh.root}/_checkpoints/documents")
+
+
+def stream_current_events(spark, data_dir):
+    from seisflow.streaming.documents import stream_current_events as sce
+    root = new_work_dir(spark, "current_events_stream")
+    return sce(spark, InputTables(data_dir).path("feed_documents"), root, f"{root}/_checkpoint")

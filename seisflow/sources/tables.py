@@ -86,9 +86,23 @@ class Warehouse:
         spark.createDataFrame([], schema).write.partitionBy("load_id").mode("ignore").parquet(self.raw_dir)
         return spark.read.schema(schema).parquet(self.raw_dir)
 
-    def raw_history(self, spark: SparkSession) -> DataFrame:
-        """All stored raw rows: the carried-over history and every appended run."""
-        appended = self.appended_raw(spark).select(*RAW_NAMES)
+    @property
+    def stream_dir(self) -> str:
+        return self.table_path("raw_history_stream")
+
+    def stream_appends(self, spark: SparkSession, exclude_epoch: int | None = None) -> DataFrame:
+        """Raw rows appended by the document stream, one folder per micro-batch epoch."""
+        schema = T.StructType(RAW_SCHEMA.fields + [T.StructField("epoch", T.LongType())])
+        spark.createDataFrame([], schema).write.partitionBy("epoch").mode("ignore").parquet(self.stream_dir)
+        df = spark.read.schema(schema).parquet(self.stream_dir)
+        if exclude_epoch is not None:
+            df = df.where(F.col("epoch") != exclude_epoch)
+        return df.select(*RAW_NAMES)
+
+    def raw_history(self, spark: SparkSession, exclude_stream_epoch: int | None = None) -> DataFrame:
+        """All stored raw rows: carried-over history, appended runs and stream batches."""
+        appended = self.appended_raw(spark).select(*RAW_NAMES).unionByName(
+            self.stream_appends(spark, exclude_stream_epoch))
         if self.history_path is None:
             return appended
         base = spark.read.parquet(self.history_path).select(
