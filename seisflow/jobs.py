@@ -413,3 +413,37 @@ def stream_current_events(spark, data_dir):
     from seisflow.streaming.documents import stream_current_events as sce
     root = new_work_dir(spark, "current_events_stream")
     return sce(spark, InputTables(data_dir).path("feed_documents"), root, f"{root}/_checkpoint")
+
+
+# ---- the whole build ----
+
+def build_warehouse(spark, data_dir):
+    from seisflow.plans.warehouse import build_report_frame, build_warehouse as build
+    report = build(spark, _warehouse(spark, data_dir), _docs(spark, data_dir), _seed(spark, data_dir),
+                   _t(spark, data_dir, "country_names"))
+    return build_report_frame(spark, report)
+
+
+def build_warehouse_fail_fast(spark, data_dir):
+    from seisflow.plans.warehouse import build_warehouse as build
+    from seisflow.plans.warehouse import layer_report_frame
+    report = build(spark, _warehouse(spark, data_dir), _docs(spark, data_dir), _seed(spark, data_dir),
+                   _t(spark, data_dir, "country_names"), fail_fast=True)
+    return layer_report_frame(spark, report)
+
+
+# ---- learned place extraction ----
+
+def extract_place_model(spark, data_dir):
+    from seisflow.plans.extract_model import extract_place_model as learned
+    return learned(_t(spark, data_dir, "quake_history"), _t(spark, data_dir, "place_labels"),
+                   _t(spark, data_dir, "country_names"))
+
+
+def dim_location_learned(spark, data_dir):
+    from seisflow.plans.extract_model import train_place_extractor
+    extractor = train_place_extractor(_t(spark, data_dir, "place_labels"), _t(spark, data_dir, "country_names"))
+    raw = _t(spark, data_dir, "quake_history")
+    df = marts.dim_location(staging.stg_location(raw), _t(spark, data_dir, "country_names"),
+                            extractor=extractor.transform)
+    return _stored(spark, df, "dim_location_learned")

@@ -100,11 +100,21 @@ def check_country_not_in_region(dim_location: DataFrame) -> DataFrame:
             .select("location_key", "location", "region", "country"))
 
 
-def declared_suite(seed: DataFrame, staging: dict[str, DataFrame], marts: dict[str, DataFrame]) -> Suite:
-    """Every declared check over seed, staging and marts."""
-    models = {"magnitude_methods": seed, **staging, **marts}
+def declared_suite(seed: DataFrame | None, staging: dict[str, DataFrame] | None,
+                   marts: dict[str, DataFrame] | None) -> Suite:
+    """Every declared check over the layers given (seed, staging, marts; None skips a layer)."""
+    models = {**({"magnitude_methods": seed} if seed is not None else {}), **(staging or {}), **(marts or {})}
     s = Suite(models=models)
-    s.not_null("magnitude_methods", "magnitude_type_code", "magnitude_type_desc")
+    if seed is not None:
+        s.not_null("magnitude_methods", "magnitude_type_code", "magnitude_type_desc")
+    if staging is not None:
+        _staging_checks(s)
+    if marts is not None:
+        _mart_checks(s, marts)
+    return s
+
+
+def _staging_checks(s: Suite) -> None:
     s.not_null("stg_event_classification", "type", "magtype", "mag", "time")
     s.not_null("stg_location", "place", "latitude", "longitude", "time")
     s.not_null("stg_alert_status", "status", "tsunami", "time")
@@ -118,6 +128,8 @@ def declared_suite(seed: DataFrame, staging: dict[str, DataFrame], marts: dict[s
     for col, lo, hi in COORDINATE_RANGES:
         s.accepted_range("stg_seismic_event", col, lo, hi)
 
+
+def _mart_checks(s: Suite, marts: dict[str, DataFrame]) -> None:
     s.not_null("dim_date", *marts["dim_date"].columns)
     s.unique("dim_date", "date_key")
 
@@ -148,7 +160,8 @@ def declared_suite(seed: DataFrame, staging: dict[str, DataFrame], marts: dict[s
         s.table_check("fact_seismic_event", "relationships", col,
                       check_relationships(fact.select(col), col, marts[dim_name], field_name))
     s.table_check("fact_seismic_event", "min_magnitude", "magnitude", check_min_magnitude(fact))
-    return s
+
+
 
 
 LAYER_OF_MODEL = {

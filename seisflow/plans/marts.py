@@ -144,8 +144,12 @@ def dim_location(stg: DataFrame, countries: DataFrame, run_ts: dt.datetime | Non
         extracted = extract_place_gazetteer(latest, countries)
     else:
         places = extractor(latest.select("place").where(F.col("place").isNotNull()))
-        extracted = latest.join(places.select(F.col("place").alias("_p"), "region", "country"),
-                                on=F.col("place") == F.col("_p"), how="left").drop("_p")
+        country = F.nullif(F.trim(F.col("country")), F.lit("None"))
+        removed = F.when(F.col("country").isNull(), F.col("region")).otherwise(
+            F.replace(F.col("region"), F.col("country"), F.lit("")))
+        region = F.nullif(F.trim(F.regexp_replace(removed, r",\s*$", "")), F.lit(""))
+        cleaned = places.select(F.col("place").alias("_p"), region.alias("region"), country.alias("country"))
+        extracted = latest.join(cleaned, on=F.col("place") == F.col("_p"), how="left").drop("_p")
     out = extracted.select(
         surrogate_key("place").alias("location_key"), F.col("place").alias("location"),
         "region", "country",
