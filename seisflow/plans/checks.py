@@ -177,3 +177,35 @@ def run_quality_checks(spark: SparkSession, seed: DataFrame, staging: dict[str,
                        marts: dict[str, DataFrame]) -> DataFrame:
     """Failures and pass or fail for every declared check."""
     return run_checks(spark, declared_suite(seed, staging, marts))
+
+
+# DuckDB statements over a ``quake_history`` view, used by the tests as independent oracles.
+CHECK_UNIQUE_EVENT_IDS_SQL = """
+SELECT id AS event_id, count(*) AS occurrences
+FROM quake_history WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2
+"""
+
+CHECK_NOT_NULL_STAGING_SQL = """
+SELECT * FROM (
+  SELECT 'event_id' AS column_name, count(*) FILTER (WHERE id IS NULL) AS failures FROM quake_history UNION ALL
+  SELECT 'unix_timestamp', count(*) FILTER (WHERE time IS NULL) FROM quake_history UNION ALL
+  SELECT 'event_url', count(*) FILTER (WHERE url IS NULL) FROM quake_history UNION ALL
+  SELECT 'detail_url', count(*) FILTER (WHERE detail IS NULL) FROM quake_history UNION ALL
+  SELECT 'latitude', count(*) FILTER (WHERE latitude IS NULL) FROM quake_history UNION ALL
+  SELECT 'longitude', count(*) FILTER (WHERE longitude IS NULL) FROM quake_history UNION ALL
+  SELECT 'depth_in_km', count(*) FILTER (WHERE depth IS NULL) FROM quake_history UNION ALL
+  SELECT 'magnitude', count(*) FILTER (WHERE mag IS NULL) FROM quake_history UNION ALL
+  SELECT 'location', count(*) FILTER (WHERE place IS NULL) FROM quake_history UNION ALL
+  SELECT 'type', count(*) FILTER (WHERE type IS NULL) FROM quake_history UNION ALL
+  SELECT 'magtype', count(*) FILTER (WHERE magtype IS NULL) FROM quake_history UNION ALL
+  SELECT 'tsunami', count(*) FILTER (WHERE tsunami IS NULL) FROM quake_history)
+"""
+
+CHECK_COORDINATE_RANGES_SQL = """
+SELECT id AS event_id, 'latitude' AS column_name, latitude AS value FROM quake_history
+ WHERE latitude NOT BETWEEN -90 AND 90
+UNION ALL
+SELECT id, 'longitude', longitude FROM quake_history WHERE longitude NOT BETWEEN -180 AND 180
+UNION ALL
+SELECT id, 'magnitude', mag FROM quake_history WHERE mag NOT BETWEEN -2 AND 10
+"""

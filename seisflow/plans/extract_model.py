@@ -12,8 +12,8 @@ Spark ML classifiers trained on annotated place texts:
   last comma (after a ``<n> km <DIR> of`` prefix), the whole text, or
   nowhere (oceans, vague descriptions).
 
-Both are multinomial logistic regressions over hashed features,
-trained and applied as Spark jobs; prediction is a JVM-side transform
+Both are multinomial naive Bayes models over hashed token counts,
+trained in one aggregation pass each; prediction is a JVM-side transform
 of the distinct place texts.  Predicted countries are restricted to the
 gazetteer, and a predicted region equal to a country name is dropped.
 """
@@ -23,7 +23,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ NO_VALUE = "<none>"
 # Distance prefixes in their written variants: "12 km NE of ", "12km NE of ", "12 km from ".
 LOOSE_DISTANCE_PREFIX = r"^\d+\s*km\s+(?:[NSEW]+\s+of|from)\s+"
 SPAN_HEAD, SPAN_WHOLE = "head", "whole"
-NUM_FEATURES = 1 << 16
+NUM_FEATURES = 1 << 14
 
 
 def place_features(df: DataFrame, place_col: str = "place") -> DataFrame:
@@ -124,11 +124,10 @@ def train_place_extractor(labels: DataFrame, countries: DataFrame, seed: int = 7
     def pipeline(tokens: str, label: str, prediction: str) -> Pipeline:
         indexer = StringIndexer(inputCol=label, outputCol=f"{label}_ix", handleInvalid="keep")
         tf = HashingTF(inputCol=tokens, outputCol=f"{tokens}_tf", numFeatures=NUM_FEATURES)
-        lr = LogisticRegression(featuresCol=f"{tokens}_tf", labelCol=f"{label}_ix",
-                                predictionCol=f"{prediction}_ix", probabilityCol=f"{prediction}_prob",
-                                rawPredictionCol=f"{prediction}_raw", family="multinomial",
-                                maxIter=100, regParam=1e-3)
-        return Pipeline(stages=[indexer, tf, lr])
+        nb = NaiveBayes(featuresCol=f"{tokens}_tf", labelCol=f"{label}_ix", predictionCol=f"{prediction}_ix",
+                        probabilityCol=f"{prediction}_prob", rawPredictionCol=f"{prediction}_raw",
+                        modelType="multinomial", smoothing=0.1)
+        return Pipeline(stages=[indexer, tf, nb])
 
     country_fit = pipeline("_country_tokens", "country_label", "country_pred").fit(train)
     span_fit = pipeline("_span_tokens", "span_label", "span_pred").fit(train)

@@ -128,3 +128,14 @@ def event_revision_upsert(spark: SparkSession, table_dir: str, raw: DataFrame, f
         "id", F.lit("feed").alias("source"), *CURRENT_EVENT_COLUMNS[2:])
     upsert_latest(spark, table_dir, stored, "id", ["updated"])
     return upsert_latest(spark, table_dir, fetched, "id", ["updated"])
+
+
+# DuckDB statement of the duplicate report over a ``quake_history`` view, used by the tests.
+DUPLICATE_FEATURE_REPORT_SQL = """
+SELECT id AS event_id, count(*) AS stored_rows,
+       count(DISTINCT (id, mag, place, time, updated, tz, url, detail, felt, cdi, mmi, alert, status, tsunami,
+                       sig, net, code, ids, sources, types, nst, dmin, rms, gap, magtype, type, title,
+                       longitude, latitude, depth, dwh_create_timestamp)) AS distinct_rows,
+       count(DISTINCT updated) AS distinct_updated
+FROM quake_history WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2
+"""

@@ -296,3 +296,16 @@ __all__ = [
     "empty_runs", "epoch_ms_to_timestamp", "failed_runs", "feed_since_cursor", "ingest_run", "last_watermark",
     "next_watermark", "read_ledger_state", "unseen_events", "unseen_events_strict",
 ]
+
+
+# DuckDB statement of the cursor read over an ``ingest_ledger`` view, used by the tests as an oracle.
+LAST_WATERMARK_SQL = """
+WITH ok AS (
+  SELECT load_id, last_updated_time FROM ingest_ledger
+  WHERE job_id = 'P1' AND source_name = 'QUAKE_FEED' AND status = 'SUCCESS'
+  ORDER BY load_id DESC LIMIT 1
+)
+SELECT ok.load_id, ok.last_updated_time,
+       coalesce(strftime(ok.last_updated_time, '%Y-%m-%dT%H:%M:%S'), '2026-01-01') AS start_time
+FROM (SELECT 1) AS one LEFT JOIN ok ON true
+"""

@@ -217,3 +217,48 @@ __all__ = [
     "dim_date", "dim_event_classification", "dim_location", "epoch_ms_to_date", "fact_input",
     "fact_seismic_event",
 ]
+
+
+# DuckDB statements of presentation rows over views named after the input tables, used by the
+# tests as independent oracles.
+DIM_ALERT_STATUS_VIEW_SQL = """
+WITH s AS (
+  SELECT alert AS pager_alert_level,
+         CASE WHEN tsunami = 1 THEN 'Y' ELSE 'N' END AS tsunami_flag,
+         CASE WHEN felt > 0 THEN 'Y' ELSE 'N' END AS felt_by_human_flag,
+         CASE lower(status) WHEN 'reviewed' THEN 'Y' WHEN 'automatic' THEN 'N' END AS reviewed_by_human_flag,
+         time
+  FROM quake_history
+), r AS (
+  SELECT *, row_number() OVER (
+     PARTITION BY pager_alert_level, tsunami_flag, felt_by_human_flag
+     ORDER BY time DESC NULLS LAST,
+              CASE reviewed_by_human_flag WHEN 'Y' THEN 2 WHEN 'N' THEN 1 ELSE 0 END DESC) AS rn
+  FROM s
+)
+SELECT md5(concat_ws('-', coalesce(pager_alert_level, '_dbt_utils_surrogate_key_null_'),
+                     tsunami_flag, felt_by_human_flag)) AS alert_status_key,
+       pager_alert_level,
+       CASE lower(pager_alert_level) WHEN 'green' THEN 1 WHEN 'yellow' THEN 2 WHEN 'orange' THEN 3
+                                     WHEN 'red' THEN 4 END AS pager_alert_rank,
+       reviewed_by_human_flag, tsunami_flag, felt_by_human_flag
+FROM r WHERE rn = 1
+"""
+
+DIM_EVENT_CLASSIFICATION_VIEW_SQL = """
+WITH s AS (
+  SELECT trim(type) AS event_type, upper(trim(magtype)) AS magnitude_type_code,
+         CASE WHEN mag >= 9 THEN 'Extreme' WHEN mag >= 8 THEN 'Great' WHEN mag >= 7 THEN 'Major'
+              WHEN mag >= 6 THEN 'Strong' WHEN mag >= 5 THEN 'Moderate' END AS magnitude_band
+  FROM quake_history
+), g AS (SELECT DISTINCT * FROM s),
+seed AS (
+  SELECT upper(trim(magnitude_type_code)) AS code, min(magnitude_type_desc) AS magnitude_type_desc
+  FROM magnitude_methods WHERE magnitude_type_code IS NOT NULL GROUP BY 1
+)
+SELECT md5(concat_ws('-', coalesce(event_type, '_dbt_utils_surrogate_key_null_'),
+                     coalesce(magnitude_type_code, '_dbt_utils_surrogate_key_null_'),
+                     coalesce(magnitude_band, '_dbt_utils_surrogate_key_null_'))) AS event_class_key,
+       event_type, magnitude_type_code, seed.magnitude_type_desc, magnitude_band
+FROM g LEFT JOIN seed ON g.magnitude_type_code = seed.code
+"""

@@ -189,3 +189,29 @@ def place_label_agreement(labels: DataFrame) -> DataFrame:
                 .alias("country_agrees"),
                 (((F.col("_r") == 1) & (F.col("_rn") == 0)) | ((F.col("_r") == 0) & (F.col("_rn") == F.col("labels"))))
                 .alias("region_agrees")))
+
+
+# DuckDB statements over views named after the input tables, used by the tests as oracles.
+LEDGER_RUN_REPORT_SQL = """
+SELECT job_id, source_name, status, count(*) AS runs, coalesce(sum(new_rows_ingested), 0) AS rows_ingested,
+       min(last_query_time) AS first_run, max(last_query_time) AS last_run,
+       max(last_updated_time) AS latest_watermark
+FROM ingest_ledger GROUP BY ALL
+"""
+
+UNKNOWN_MAGNITUDE_TYPES_SQL = """
+SELECT upper(trim(magtype)) AS magnitude_type_code, count(*) AS raw_rows,
+       coalesce(list_sort(list_distinct(list(magtype) FILTER (WHERE magtype IS NOT NULL))), []) AS spellings
+FROM quake_history
+WHERE upper(trim(magtype)) IS NULL
+   OR upper(trim(magtype)) NOT IN (SELECT upper(trim(magnitude_type_code)) FROM magnitude_methods
+                                   WHERE magnitude_type_code IS NOT NULL)
+GROUP BY 1
+"""
+
+PLACE_LABEL_AGREEMENT_SQL = """
+SELECT place, count(*) AS labels,
+       count(DISTINCT coalesce(lower(trim(country)), '<null>')) = 1 AS country_agrees,
+       count(DISTINCT coalesce(lower(trim(region)), '<null>')) = 1 AS region_agrees
+FROM place_labels GROUP BY place HAVING count(*) >= 2
+"""

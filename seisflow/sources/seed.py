@@ -33,3 +33,12 @@ def seed_code_conflicts(seed: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("seed_rows"),
                  F.array_sort(F.collect_set("magnitude_type_desc")).alias("descriptions"))
             .where(F.col("seed_rows") >= 2))
+
+
+# DuckDB statement of the collision report over a ``magnitude_methods`` view, used by the tests.
+SEED_CODE_CONFLICTS_SQL = """
+SELECT upper(trim(magnitude_type_code)) AS code, count(*) AS seed_rows,
+       list_sort(list_distinct(list(magnitude_type_desc))) AS descriptions
+FROM magnitude_methods WHERE magnitude_type_code IS NOT NULL
+GROUP BY 1 HAVING count(*) >= 2
+"""
