@@ -146,6 +146,10 @@ class RunResult:
     appended: DataFrame | None = None
 
 
+class UnusableFetch(RuntimeError):
+    """Every fetched document was unusable: the run fails rather than logging an empty success."""
+
+
 class IngestInterrupted(RuntimeError):
     """Raised by a run asked to stop between the raw append and the ledger row."""
 
@@ -171,7 +175,8 @@ def ingest_run(spark: SparkSession, warehouse: Warehouse, docs: DataFrame, run_t
 
     Unusable documents (HTTP error, no body, not one JSON object) and
     documents with a kept feature that breaks a raw length limit are
-    quarantined whole; the run goes on without them.  No kept row: an
+    quarantined whole; the run goes on without them, and fails when no
+    fetched document is usable.  No kept row: an
     empty SUCCESS that carries the previous cursor and writes nothing
     else.  Any other error logs FAILURE with its message and appends
     nothing.  ``stop_before_log`` stops the run after the raw append and
@@ -191,6 +196,10 @@ def ingest_run(spark: SparkSession, warehouse: Warehouse, docs: DataFrame, run_t
                        .unionByName(bad_docs.select("doc_id", F.lit("length_limit").alias("reason"))))
         _quarantine(spark, warehouse, load_id, quarantined)
         held = spark.read.parquet(warehouse.quarantine_dir).where(F.col("load_id") == load_id).select("doc_id")
+        fetched = docs.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+        held_count = held.distinct().count()
+        if fetched > 0 and held_count == fetched:
+            raise UnusableFetch(f"all {fetched} fetched document(s) quarantined as unusable")
         batch = kept.join(held, "doc_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
         stats = batch.agg(F.count(F.lit(1)).alias("n"), F.max("time").alias("max_time")).first()
         if stats["n"] == 0:
