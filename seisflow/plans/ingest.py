@@ -26,7 +26,9 @@ from seisflow.functions.time import epoch_ms_to_timestamp, next_cursor
 from seisflow.operators.conform import length_violations, violates_limits
 from seisflow.operators.joins import new_rows, new_rows_strict
 from seisflow.schemas import LEDGER_NAMES, LEDGER_SCHEMA, RAW_FEED_NAMES, RAW_LENGTH_LIMITS, RAW_SCHEMA
-from seisflow.sources.feed import UNUSABLE_OUTCOMES, flatten_features, parse_feed_documents
+from seisflow.sources.feed import (
+    UNUSABLE_OUTCOMES, flatten_features, flatten_parsed, parse_feed_documents, spread,
+)
 from seisflow.sources.tables import Warehouse
 
 MAIN_JOB = "P1"
@@ -186,9 +188,10 @@ def ingest_run(spark: SparkSession, warehouse: Warehouse, docs: DataFrame, run_t
     state = read_ledger_state(warehouse.ledger(spark), job_id, source)
     load_id = state.next_load_id
     batch = None
+    parsed_all = parse_feed_documents(spread(docs), keep_features=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        parsed = parse_feed_documents(docs).select("doc_id", "outcome")
-        flat = flatten_features(docs)
+        parsed = parsed_all.select("doc_id", "outcome")
+        flat = flatten_parsed(parsed_all)
         kept = feed_since_cursor(flat, state.cursor_ms, min_magnitude)
         bad_docs = kept.where(violates_limits(RAW_LENGTH_LIMITS)).select("doc_id").distinct()
         quarantined = (parsed.where(F.col("outcome").isin(UNUSABLE_OUTCOMES))
@@ -196,7 +199,7 @@ def ingest_run(spark: SparkSession, warehouse: Warehouse, docs: DataFrame, run_t
                        .unionByName(bad_docs.select("doc_id", F.lit("length_limit").alias("reason"))))
         _quarantine(spark, warehouse, load_id, quarantined)
         held = spark.read.parquet(warehouse.quarantine_dir).where(F.col("load_id") == load_id).select("doc_id")
-        fetched = docs.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+        fetched = parsed.agg(F.count(F.lit(1)).alias("n")).first()["n"]
         held_count = held.distinct().count()
         if fetched > 0 and held_count == fetched:
             raise UnusableFetch(f"all {fetched} fetched document(s) quarantined as unusable")
@@ -226,6 +229,7 @@ def ingest_run(spark: SparkSession, warehouse: Warehouse, docs: DataFrame, run_t
         warehouse.append_ledger(spark, [_ledger_row(load_id, job_id, source, run_ts, None, 0, "FAILURE", message)])
         return RunResult(load_id, "FAILURE", 0, None, message, warehouse.run_rows(spark, -1))
     finally:
+        parsed_all.unpersist()
         if batch is not None:
             batch.unpersist()
 

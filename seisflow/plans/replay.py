@@ -47,10 +47,11 @@ RUN_SCHEMA = T.StructType([
 ])
 
 
-def document_summaries(docs: DataFrame, min_magnitude: float = MIN_MAGNITUDE) -> DataFrame:
+def document_summaries(docs: DataFrame, min_magnitude: float = MIN_MAGNITUDE,
+                       flat: DataFrame | None = None) -> DataFrame:
     """Per document: order keys, outcome, latest qualifying time and latest too-long time."""
     parsed = parse_feed_documents(docs).select(*DOCUMENT_ORDER, "outcome")
-    flat = flatten_features(docs).where(F.col("mag") >= F.lit(min_magnitude))
+    flat = (flat if flat is not None else flatten_features(docs)).where(F.col("mag") >= F.lit(min_magnitude))
     stats = flat.groupBy("doc_id").agg(
         F.max("time").alias("max_time"),
         F.max(F.when(violates_limits(RAW_LENGTH_LIMITS), F.col("time"))).alias("max_bad_time"))
@@ -62,6 +63,7 @@ class ReplayPlan:
     runs: DataFrame          # one row per document: RUN_SCHEMA
     appended: DataFrame      # raw feed columns + load_id
     landing: DataFrame       # kept rows of the last run that kept any
+    features: DataFrame      # flattened features of the documents (persisted while planning)
 
 
 def plan_replay(spark: SparkSession, history: DataFrame, ledger: DataFrame, docs: DataFrame,
@@ -79,7 +81,8 @@ def plan_replay(spark: SparkSession, history: DataFrame, ledger: DataFrame, docs
     cursor_ms = state.cursor_ms
     load_id = state.next_load_id
     runs = []
-    summaries = document_summaries(docs, min_magnitude).orderBy(*DOCUMENT_ORDER)
+    features = flatten_features(docs).persist()
+    summaries = document_summaries(docs, min_magnitude, features).orderBy(*DOCUMENT_ORDER)
     for doc in summaries.toLocalIterator():
         filter_ms = cursor_ms - lookback_ms
         if doc["outcome"] in UNUSABLE_OUTCOMES:
@@ -101,7 +104,7 @@ def plan_replay(spark: SparkSession, history: DataFrame, ledger: DataFrame, docs
     runs_df = spark.createDataFrame(runs, RUN_SCHEMA)
 
     keeping = runs_df.where(F.col("keeps_rows")).select("doc_id", "load_id", "filter_ms")
-    kept = (flatten_features(docs).join(keeping, "doc_id")
+    kept = (features.join(keeping, "doc_id")
             .where((F.col("time") >= F.col("filter_ms")) & (F.col("mag") >= F.lit(min_magnitude))))
     with_id = kept.where(F.col("id").isNotNull())
     first_run = with_id.groupBy("id").agg(F.min("load_id").alias("_first"))
@@ -111,7 +114,7 @@ def plan_replay(spark: SparkSession, history: DataFrame, ledger: DataFrame, docs
     appended = firsts.join(stored, "id", "left_anti").select(*RAW_FEED_NAMES, "load_id", "doc_id", "feature_index")
     last_keeping = keeping.agg(F.max("load_id").alias("_last"))
     landing = kept.join(last_keeping, F.col("load_id") == F.col("_last")).select(*RAW_FEED_NAMES)
-    return ReplayPlan(runs_df, appended, landing)
+    return ReplayPlan(runs_df, appended, landing, features)
 
 
 def replay_documents(spark: SparkSession, warehouse: Warehouse, docs: DataFrame,
@@ -145,6 +148,7 @@ def replay_documents(spark: SparkSession, warehouse: Warehouse, docs: DataFrame,
     landing = plan.landing.select(*RAW_FEED_NAMES, stamp.alias("dwh_create_timestamp"))
     if runs.where(F.col("keeps_rows")).limit(1).count() > 0:
         landing.write.mode("overwrite").parquet(warehouse.landing_dir)
+    plan.features.unpersist()
     return stored.select("doc_id", "load_id", "status", "new_rows_ingested", "last_updated_time", "error_message")
 
 

@@ -50,18 +50,27 @@ def parse_feed_documents(docs: DataFrame, keep_features: bool = False) -> DataFr
     return out.drop("_doc")
 
 
-def flatten_features(docs: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """One flat row per feature of every ``ok`` document.
+def spread(docs: DataFrame) -> DataFrame:
+    """Spread documents over all cores when they sit in fewer partitions.
 
-    Keys ``doc_id`` and 0-based ``feature_index``; then ``id``, the 26
-    properties and longitude, latitude, depth from the coordinates.
-    Missing keys, JSON nulls, null objects and short coordinate arrays
-    give NULL.  ``extra`` names document columns to carry along.
+    Feed documents are few, large rows: a small file yields one
+    partition and one task would parse every body.  Inputs that already
+    span the cluster are left as they are (no extra shuffle).
     """
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < cores:
+        return docs.repartition(cores, "doc_id")
+    return docs
+
+
+def flatten_parsed(parsed: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Feature rows of documents already classified with ``keep_features=True``."""
     extra = extra or []
-    parsed = parse_feed_documents(docs, keep_features=True).where(F.col("outcome") == "ok")
-    exploded = parsed.select("doc_id", *extra,
-                             F.posexplode("features").alias("feature_index", "f"))
+    # ``features`` is NULL unless the outcome is ``ok``.  The outer explode keeps Spark from
+    # inferring a non-empty-array filter and pushing it below the parse, which would evaluate
+    # the JSON parse several times per document; the padding rows are dropped after it.
+    exploded = (parsed.select("doc_id", *extra, F.posexplode_outer("features").alias("feature_index", "f"))
+                .where(F.col("feature_index").isNotNull()))
     cols = [F.col("doc_id"), F.col("feature_index").cast("int").alias("feature_index")]
     cols += [F.col(c) for c in extra]
     coords = F.col("f.geometry.coordinates")
@@ -76,6 +85,17 @@ def flatten_features(docs: DataFrame, extra: list[str] | None = None) -> DataFra
     return exploded.select(*cols)
 
 
+def flatten_features(docs: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """One flat row per feature of every ``ok`` document.
+
+    Keys ``doc_id`` and 0-based ``feature_index``; then ``id``, the 26
+    properties and longitude, latitude, depth from the coordinates.
+    Missing keys, JSON nulls, null objects and short coordinate arrays
+    give NULL.  ``extra`` names document columns to carry along.
+    """
+    return flatten_parsed(parse_feed_documents(spread(docs), keep_features=True), extra)
+
+
 def read_geojson(spark: SparkSession, path: str) -> DataFrame:
     """Read FeatureCollection files (one document per file) as feed documents.
 
