@@ -108,6 +108,11 @@ def fetch_feed_slices(spark: SparkSession, url: str, start: dt.datetime, end: dt
     from pyspark import cloudpickle
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     fn = fetcher if callable(fetcher) else None
+    module = sys.modules.get(getattr(fn, "__module__", "") or "")
+    if module is not None and module.__name__ not in ("__main__", "builtins") \
+            and not module.__name__.startswith("pyspark"):
+        # Ship the caller's fetch function by value, so workers need not import its module.
+        cloudpickle.register_pickle_by_value(module)
 
     class _Source(FeedSliceSource):
         fetch_fn = staticmethod(fn) if fn else None
