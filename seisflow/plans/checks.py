@@ -209,3 +209,40 @@ SELECT id, 'longitude', longitude FROM quake_history WHERE longitude NOT BETWEEN
 UNION ALL
 SELECT id, 'magnitude', mag FROM quake_history WHERE mag NOT BETWEEN -2 AND 10
 """
+
+
+def _mart_check_sql(select: str) -> str:
+    from seisflow.plans.extract import GAZETTEER_CTES
+    from seisflow.plans.marts import ALERT_DIM_CTE, CLASS_DIM_CTE, FACT_CTE, LOCATION_DIM_CTE
+    return "WITH " + ",".join([GAZETTEER_CTES, LOCATION_DIM_CTE, ALERT_DIM_CTE, CLASS_DIM_CTE, FACT_CTE]) \
+        + "\n" + select
+
+
+CHECK_MIN_MAGNITUDE_SQL = _mart_check_sql(
+    "SELECT event_key, event_id, magnitude FROM fact_rows WHERE magnitude < 5")
+CHECK_COUNTRY_NOT_IN_REGION_SQL = _mart_check_sql(
+    "SELECT location_key, location, region, country FROM location_dim WHERE contains(region, country)")
+CHECK_FACT_RELATIONSHIPS_SQL = _mart_check_sql("""
+SELECT 'date_key' AS column_name, count(*) FILTER (
+         WHERE date_key IS NOT NULL AND (date_key < DATE '2015-01-01' OR date_key >= DATE '2036-01-01')) AS failures
+FROM fact_rows
+UNION ALL SELECT 'event_class_key', count(*) FROM fact_rows
+  WHERE event_class_key IS NOT NULL AND event_class_key NOT IN (SELECT event_class_key FROM class_dim)
+UNION ALL SELECT 'alert_status_key', count(*) FROM fact_rows
+  WHERE alert_status_key IS NOT NULL AND alert_status_key NOT IN (SELECT alert_status_key FROM alert_dim)
+UNION ALL SELECT 'location_key', count(*) FROM fact_rows
+  WHERE location_key IS NOT NULL AND location_key NOT IN (SELECT location_key FROM location_dim)""")
+CHECK_ACCEPTED_VALUES_SQL = """
+SELECT model, column_name, value, count(*) AS rows FROM (
+  SELECT 'stg_alert_status' AS model, 'alert' AS column_name, alert AS value FROM quake_history
+   WHERE alert NOT IN ('green', 'yellow', 'orange', 'red')
+  UNION ALL SELECT 'stg_alert_status', 'status', status FROM quake_history
+   WHERE status NOT IN ('automatic', 'reviewed')
+  UNION ALL SELECT 'stg_alert_status', 'tsunami', CAST(tsunami AS VARCHAR) FROM quake_history
+   WHERE tsunami NOT IN (0, 1)
+  UNION ALL SELECT 'stg_seismic_event', 'alert', alert FROM quake_history
+   WHERE alert NOT IN ('green', 'yellow', 'orange', 'red')
+  UNION ALL SELECT 'stg_seismic_event', 'tsunami', CAST(tsunami AS VARCHAR) FROM quake_history
+   WHERE tsunami NOT IN (0, 1))
+GROUP BY ALL
+"""

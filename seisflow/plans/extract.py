@@ -70,30 +70,32 @@ def extract_place_gazetteer(places: DataFrame, countries: DataFrame, place_col:
 
 
 # DuckDB statement of the gazetteer rule over ``quake_history`` and ``country_names`` views.
-EXTRACT_PLACE_GAZETTEER_SQL = r"""
-WITH names AS (
+# GAZETTEER_CTES defines ``gazetteer(place, region, country)`` for reuse by other statements.
+GAZETTEER_CTES = r"""
+gaz_names AS (
   SELECT lower(n) AS match_key, min(country_name) AS country
   FROM (SELECT country_name, unnest(list_concat([country_name], coalesce(alt_names, []))) AS n
         FROM country_names)
   WHERE n IS NOT NULL GROUP BY 1
-), p AS (
-  SELECT DISTINCT place FROM quake_history WHERE place IS NOT NULL
-), s AS (
-  SELECT place, regexp_replace(place, '^\d+ km [NSEW]+ of ', '') AS rest FROM p
-), h AS (
-  SELECT place, rest,
+), gaz_places AS (
+  SELECT DISTINCT place, regexp_replace(place, '^\d+ km [NSEW]+ of ', '') AS rest
+  FROM quake_history WHERE place IS NOT NULL
+), gaz_split AS (
+  SELECT place,
          CASE WHEN strpos(rest, ',') > 0
               THEN substr(rest, 1, length(rest) - length(split_part(rest, ',', -1)) - 1) END AS head,
          split_part(rest, ',', -1) AS tail
-  FROM s
-), m AS (
-  SELECT h.*, names.country
-  FROM h LEFT JOIN names
-    ON lower(regexp_replace(trim(tail), ' region$', '', 'i')) = names.match_key
-)
-SELECT place,
-       nullif(trim(regexp_replace(CASE WHEN country IS NULL THEN head ELSE replace(head, country, '') END,
-                                  ',\s*$', '')), '') AS region,
-       country
-FROM m
-"""
+  FROM gaz_places
+), gaz_matched AS (
+  SELECT gaz_split.*, gaz_names.country
+  FROM gaz_split LEFT JOIN gaz_names
+    ON lower(regexp_replace(trim(tail), ' region$', '', 'i')) = gaz_names.match_key
+), gazetteer AS (
+  SELECT place,
+         nullif(trim(regexp_replace(CASE WHEN country IS NULL THEN head ELSE replace(head, country, '') END,
+                                    ',\s*$', '')), '') AS region,
+         country
+  FROM gaz_matched
+)"""
+
+EXTRACT_PLACE_GAZETTEER_SQL = "WITH " + GAZETTEER_CTES + "\nSELECT place, region, country FROM gazetteer"

@@ -220,45 +220,101 @@ __all__ = [
 
 
 # DuckDB statements of presentation rows over views named after the input tables, used by the
-# tests as independent oracles.
-DIM_ALERT_STATUS_VIEW_SQL = """
-WITH s AS (
+# tests as independent oracles.  The *_CTE fragments define one relation each and are combined
+# by the report statements.
+_NUL = "'_dbt_utils_surrogate_key_null_'"
+
+ALERT_DIM_CTE = f"""
+alert_src AS (
   SELECT alert AS pager_alert_level,
          CASE WHEN tsunami = 1 THEN 'Y' ELSE 'N' END AS tsunami_flag,
          CASE WHEN felt > 0 THEN 'Y' ELSE 'N' END AS felt_by_human_flag,
          CASE lower(status) WHEN 'reviewed' THEN 'Y' WHEN 'automatic' THEN 'N' END AS reviewed_by_human_flag,
          time
   FROM quake_history
-), r AS (
+), alert_ranked AS (
   SELECT *, row_number() OVER (
      PARTITION BY pager_alert_level, tsunami_flag, felt_by_human_flag
      ORDER BY time DESC NULLS LAST,
               CASE reviewed_by_human_flag WHEN 'Y' THEN 2 WHEN 'N' THEN 1 ELSE 0 END DESC) AS rn
-  FROM s
-)
-SELECT md5(concat_ws('-', coalesce(pager_alert_level, '_dbt_utils_surrogate_key_null_'),
-                     tsunami_flag, felt_by_human_flag)) AS alert_status_key,
-       pager_alert_level,
-       CASE lower(pager_alert_level) WHEN 'green' THEN 1 WHEN 'yellow' THEN 2 WHEN 'orange' THEN 3
-                                     WHEN 'red' THEN 4 END AS pager_alert_rank,
-       reviewed_by_human_flag, tsunami_flag, felt_by_human_flag
-FROM r WHERE rn = 1
-"""
-
-DIM_EVENT_CLASSIFICATION_VIEW_SQL = """
-WITH s AS (
-  SELECT trim(type) AS event_type, upper(trim(magtype)) AS magnitude_type_code,
-         CASE WHEN mag >= 9 THEN 'Extreme' WHEN mag >= 8 THEN 'Great' WHEN mag >= 7 THEN 'Major'
-              WHEN mag >= 6 THEN 'Strong' WHEN mag >= 5 THEN 'Moderate' END AS magnitude_band
+  FROM alert_src
+), alert_dim AS (
+  SELECT md5(concat_ws('-', coalesce(pager_alert_level, {_NUL}), tsunami_flag, felt_by_human_flag))
+           AS alert_status_key,
+         pager_alert_level,
+         CASE lower(pager_alert_level) WHEN 'green' THEN 1 WHEN 'yellow' THEN 2 WHEN 'orange' THEN 3
+                                       WHEN 'red' THEN 4 END AS pager_alert_rank,
+         reviewed_by_human_flag, tsunami_flag, felt_by_human_flag
+  FROM alert_ranked WHERE rn = 1
+)"""
+
+_BAND_SQL = """CASE WHEN {m} >= 9 THEN 'Extreme' WHEN {m} >= 8 THEN 'Great' WHEN {m} >= 7 THEN 'Major'
+              WHEN {m} >= 6 THEN 'Strong' WHEN {m} >= 5 THEN 'Moderate' END"""
+
+CLASS_DIM_CTE = f"""
+class_src AS (
+  SELECT DISTINCT trim(type) AS event_type, upper(trim(magtype)) AS magnitude_type_code,
+         {_BAND_SQL.format(m="mag")} AS magnitude_band
   FROM quake_history
-), g AS (SELECT DISTINCT * FROM s),
-seed AS (
+), class_seed AS (
   SELECT upper(trim(magnitude_type_code)) AS code, min(magnitude_type_desc) AS magnitude_type_desc
   FROM magnitude_methods WHERE magnitude_type_code IS NOT NULL GROUP BY 1
-)
-SELECT md5(concat_ws('-', coalesce(event_type, '_dbt_utils_surrogate_key_null_'),
-                     coalesce(magnitude_type_code, '_dbt_utils_surrogate_key_null_'),
-                     coalesce(magnitude_band, '_dbt_utils_surrogate_key_null_'))) AS event_class_key,
-       event_type, magnitude_type_code, seed.magnitude_type_desc, magnitude_band
-FROM g LEFT JOIN seed ON g.magnitude_type_code = seed.code
-"""
+), class_dim AS (
+  SELECT md5(concat_ws('-', coalesce(event_type, {_NUL}), coalesce(magnitude_type_code, {_NUL}),
+                       coalesce(magnitude_band, {_NUL}))) AS event_class_key,
+         event_type, magnitude_type_code, class_seed.magnitude_type_desc, magnitude_band
+  FROM class_src LEFT JOIN class_seed ON class_src.magnitude_type_code = class_seed.code
+)"""
+
+LOCATION_DIM_CTE = f"""
+loc_ranked AS (
+  SELECT place, latitude, longitude, row_number() OVER (
+           PARTITION BY place ORDER BY time DESC NULLS LAST, latitude DESC NULLS LAST,
+                                       longitude DESC NULLS LAST) AS rn
+  FROM quake_history
+), location_dim AS (
+  SELECT md5(coalesce(r.place, {_NUL})) AS location_key, r.place AS location, g.region, g.country,
+         CASE WHEN latitude > 0 THEN 'N' WHEN latitude < 0 THEN 'S' END AS lat_hemisphere,
+         CASE WHEN longitude > 0 THEN 'E' WHEN longitude < 0 THEN 'W' END AS lon_hemisphere
+  FROM loc_ranked r LEFT JOIN gazetteer g ON r.place = g.place
+  WHERE rn = 1
+)"""
+
+FACT_CTE = f"""
+fact_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY time DESC NULLS LAST, updated DESC NULLS LAST) AS rn
+  FROM quake_history
+), fact_rows AS (
+  SELECT md5(coalesce(id, {_NUL})) AS event_key, id AS event_id, CAST(epoch_ms(time) AS DATE) AS date_key,
+         md5(coalesce(place, {_NUL})) AS location_key,
+         md5(concat_ws('-', coalesce(trim(type), {_NUL}), coalesce(upper(trim(magtype)), {_NUL}),
+                       coalesce({_BAND_SQL.format(m="mag")}, {_NUL}))) AS event_class_key,
+         md5(concat_ws('-', coalesce(alert, {_NUL}), CASE WHEN tsunami = 1 THEN 'Y' ELSE 'N' END,
+                       CASE WHEN felt > 0 THEN 'Y' ELSE 'N' END)) AS alert_status_key,
+         epoch_ms(time) AS event_timestamp, url AS event_url, detail AS detail_url, latitude, longitude,
+         depth AS depth_in_km, mag AS magnitude,
+         nullif(regexp_extract(place, '^\\d+ km ([NSEW]+) of', 1), '') AS direction_from_place,
+         nullif(regexp_extract(place, '^(\\d+ km)', 1), '') AS distance_from_place_km,
+         felt AS felt_count, cdi AS cdi_max, mmi AS mmi_max, sig AS significance, nst AS num_stations,
+         dmin AS dmin_deg, rms AS rms_sec, gap AS azimuthal_gap_deg
+  FROM fact_ranked WHERE rn = 1
+)"""
+
+DATE_DIM_CTE = """
+date_dim AS (
+  SELECT CAST(d AS DATE) AS date_key, dayname(d) AS day_name, isodow(d) IN (6, 7) AS is_weekend,
+         strftime(d, '%Y-%m') AS year_month
+  FROM generate_series(TIMESTAMP '2015-01-01', TIMESTAMP '2035-12-31', INTERVAL 1 DAY) AS t(d)
+)"""
+
+DIM_ALERT_STATUS_VIEW_SQL = "WITH " + ALERT_DIM_CTE + "\nSELECT * FROM alert_dim"
+DIM_EVENT_CLASSIFICATION_VIEW_SQL = "WITH " + CLASS_DIM_CTE + "\nSELECT * FROM class_dim"
+FACT_SEISMIC_EVENT_VIEW_SQL = "WITH " + FACT_CTE + "\nSELECT * FROM fact_rows"
+
+
+def _location_view_sql() -> str:
+    from seisflow.plans.extract import GAZETTEER_CTES
+    return "WITH " + GAZETTEER_CTES + "," + LOCATION_DIM_CTE + "\nSELECT * FROM location_dim"
+
+
+DIM_LOCATION_VIEW_SQL = _location_view_sql()

@@ -215,3 +215,54 @@ SELECT place, count(*) AS labels,
        count(DISTINCT coalesce(lower(trim(region)), '<null>')) = 1 AS region_agrees
 FROM place_labels GROUP BY place HAVING count(*) >= 2
 """
+
+
+def _star_sql(select: str) -> str:
+    from seisflow.plans.extract import GAZETTEER_CTES
+    from seisflow.plans.marts import ALERT_DIM_CTE, CLASS_DIM_CTE, DATE_DIM_CTE, FACT_CTE, LOCATION_DIM_CTE
+    ctes = ",".join([GAZETTEER_CTES, LOCATION_DIM_CTE, ALERT_DIM_CTE, CLASS_DIM_CTE, DATE_DIM_CTE, FACT_CTE])
+    star = """
+star AS (
+  SELECT f.event_key, f.event_id, f.event_timestamp, f.magnitude, f.depth_in_km, d.year_month, d.is_weekend,
+         c.event_type, c.magnitude_type_desc, c.magnitude_band, a.pager_alert_rank, a.tsunami_flag,
+         l.region, l.country
+  FROM fact_rows f
+  LEFT JOIN date_dim d ON f.date_key = d.date_key
+  LEFT JOIN class_dim c ON f.event_class_key = c.event_class_key
+  LEFT JOIN alert_dim a ON f.alert_status_key = a.alert_status_key
+  LEFT JOIN location_dim l ON f.location_key = l.location_key
+)"""
+    return "WITH " + ctes + "," + star + "\n" + select
+
+
+SEISMIC_STAR_JOIN_SQL = _star_sql("SELECT * FROM star")
+MONTHLY_BAND_SUMMARY_SQL = _star_sql(
+    "SELECT year_month, magnitude_band, count(*) AS events, max(magnitude) AS max_magnitude FROM star GROUP BY ALL")
+COUNTRY_YEAR_SUMMARY_SQL = _star_sql(
+    "SELECT country, CAST(year(event_timestamp) AS INTEGER) AS year, count(*) AS events, "
+    "avg(magnitude) AS mean_magnitude, count(*) FILTER (WHERE tsunami_flag = 'Y') AS tsunami_events "
+    "FROM star GROUP BY ALL")
+ALERT_LEVEL_SUMMARY_SQL = _star_sql(
+    "SELECT a.pager_alert_rank, a.tsunami_flag, count(*) AS events, max(f.magnitude) AS max_magnitude, "
+    "count(*) FILTER (WHERE f.felt_count > 0) AS felt_events "
+    "FROM fact_rows f LEFT JOIN alert_dim a ON f.alert_status_key = a.alert_status_key GROUP BY ALL")
+HEMISPHERE_SUMMARY_SQL = _star_sql(
+    "SELECT l.lat_hemisphere, l.lon_hemisphere, count(*) AS events, avg(f.depth_in_km) AS mean_depth_km "
+    "FROM fact_rows f LEFT JOIN location_dim l ON f.location_key = l.location_key GROUP BY ALL")
+DAILY_EVENT_CALENDAR_SQL = _star_sql(
+    "SELECT d.date_key, d.day_name, d.is_weekend, count(f.event_key) AS events, max(f.magnitude) AS max_magnitude, "
+    "count(*) FILTER (WHERE f.felt_count > 0) AS felt_events "
+    "FROM date_dim d LEFT JOIN fact_rows f ON f.date_key = d.date_key GROUP BY ALL")
+TOP_LOCATIONS_SQL = _star_sql(
+    "SELECT CAST(row_number() OVER (ORDER BY events DESC, location ASC NULLS LAST, location_key) AS INTEGER) "
+    "AS rank, * FROM (SELECT f.location_key, l.location, l.region, l.country, count(*) AS events, "
+    "max(f.magnitude) AS max_magnitude FROM fact_rows f LEFT JOIN location_dim l "
+    "ON f.location_key = l.location_key GROUP BY ALL) ORDER BY rank LIMIT 10")
+SOURCE_FRESHNESS_SQL = """
+SELECT timezone('UTC', max(dwh_create_timestamp)) AS max_loaded_at,
+       (epoch_us(TIMESTAMPTZ '2026-03-01 12:00:00+00') - epoch_us(max(dwh_create_timestamp))) / 3600000000.0
+         AS age_hours,
+       CASE WHEN (epoch_us(TIMESTAMPTZ '2026-03-01 12:00:00+00') - epoch_us(max(dwh_create_timestamp)))
+                 / 3600000000.0 <= 24 THEN 'pass' ELSE 'warn' END AS status
+FROM quake_history
+"""

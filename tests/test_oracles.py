@@ -1,5 +1,6 @@
 """Each job agrees with the DuckDB statement kept beside its code."""
 
+import math
 import os
 
 import duckdb
@@ -26,21 +27,57 @@ CASES = {
     "duplicate_feature_report": (jobs.duplicate_feature_report, history.DUPLICATE_FEATURE_REPORT_SQL),
     "dim_alert_status_view": (jobs.dim_alert_status_view, marts.DIM_ALERT_STATUS_VIEW_SQL),
     "dim_event_classification_view": (jobs.dim_event_classification_view, marts.DIM_EVENT_CLASSIFICATION_VIEW_SQL),
+    "dim_location_view": (jobs.dim_location_view, marts.DIM_LOCATION_VIEW_SQL),
+    "check_accepted_values": (jobs.check_accepted_values, checks.CHECK_ACCEPTED_VALUES_SQL),
+    "check_country_not_in_region": (jobs.check_country_not_in_region, checks.CHECK_COUNTRY_NOT_IN_REGION_SQL),
 }
 
+# Jobs over the fact: an id's latest rows may tie with different values, which the fact leaves open,
+# so these are compared on tables without such ties.
+FACT_CASES = {
+    "fact_seismic_event_view": (jobs.fact_seismic_event_view, marts.FACT_SEISMIC_EVENT_VIEW_SQL),
+    "seismic_star_join": (jobs.seismic_star_join, reports.SEISMIC_STAR_JOIN_SQL),
+    "monthly_band_summary": (jobs.monthly_band_summary, reports.MONTHLY_BAND_SUMMARY_SQL),
+    "country_year_summary": (jobs.country_year_summary, reports.COUNTRY_YEAR_SUMMARY_SQL),
+    "alert_level_summary": (jobs.alert_level_summary, reports.ALERT_LEVEL_SUMMARY_SQL),
+    "hemisphere_summary": (jobs.hemisphere_summary, reports.HEMISPHERE_SUMMARY_SQL),
+    "daily_event_calendar": (jobs.daily_event_calendar, reports.DAILY_EVENT_CALENDAR_SQL),
+    "top_locations": (jobs.top_locations, reports.TOP_LOCATIONS_SQL),
+    "check_min_magnitude": (jobs.check_min_magnitude, checks.CHECK_MIN_MAGNITUDE_SQL),
+    "check_fact_relationships": (jobs.check_fact_relationships, checks.CHECK_FACT_RELATIONSHIPS_SQL),
+    "source_freshness": (jobs.source_freshness, reports.SOURCE_FRESHNESS_SQL),
+}
+
+
+def _key(row):
+    return tuple((v is None, str(round(v, 3)) if isinstance(v, float) else str(v)) for v in row)
+
+
+def _same(a, b):
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif (tuple(x) if isinstance(x, list) else x) != (tuple(y) if isinstance(y, list) else y):
+            return False
+    return True
 
-def _norm(rows):
-    out = []
-    for r in rows:
-        vals = []
-        for v in r:
-            if isinstance(v, float):
-                v = round(v, 9)
-            elif isinstance(v, list):
-                v = tuple(v)
-            vals.append(v)
-        out.append(tuple(vals))
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+
+def _compare(got, expected):
+    got, expected = sorted(got, key=_key), sorted(expected, key=_key)
+    assert len(got) == len(expected)
+    for g, e in zip(got, expected):
+        assert _same(g, e), (g, e)
+
+
+def _duck(folder):
+    con = duckdb.connect()
+    for f in os.listdir(folder):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM '{folder}/{f}'")
+    return con
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -53,10 +90,12 @@ def test_job_matches_reference_sql(spark, folder, name):
     if not os.path.isdir(folder):
         pytest.skip(f"no tables at {folder}")
     job, sql = CASES[name]
-    con = duckdb.connect()
-    for f in os.listdir(folder):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM '{folder}/{f}'")
-    expected = con.execute(sql).fetchall()
-    got = [tuple(r) for r in job(spark, folder).collect()]
-    assert _norm(got) == _norm(expected)
+    expected = _duck(folder).execute(sql).fetchall()
+    _compare([tuple(r) for r in job(spark, folder).collect()], expected)
+
+
+@pytest.mark.parametrize("name", sorted(FACT_CASES))
+def test_fact_job_matches_reference_sql(spark, small_dir, name):
+    job, sql = FACT_CASES[name]
+    expected = _duck(small_dir).execute(sql).fetchall()
+    _compare([tuple(r) for r in job(spark, small_dir).collect()], expected)
