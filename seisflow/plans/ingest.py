@@ -322,3 +322,51 @@ SELECT ok.load_id, ok.last_updated_time,
        coalesce(strftime(ok.last_updated_time, '%Y-%m-%dT%H:%M:%S'), '2026-01-01') AS start_time
 FROM (SELECT 1) AS one LEFT JOIN ok ON true
 """
+
+
+def _feed_sql(select: str) -> str:
+    from seisflow.sources.feed import FEED_CTES
+    cursor = """
+cursor_row AS (
+  SELECT coalesce(strftime(max_by(last_updated_time, load_id), '%Y-%m-%dT%H:%M:%S'), '2026-01-01') AS start_time
+  FROM ingest_ledger WHERE job_id = 'P1' AND source_name = 'QUAKE_FEED' AND status = 'SUCCESS'
+), cursor_ms AS (
+  SELECT epoch_ms(CAST(start_time AS TIMESTAMP)) AS ms FROM cursor_row
+)"""
+    return "WITH " + FEED_CTES + "," + cursor + "\n" + select
+
+
+# DuckDB statements over views named after the input tables, used by the tests as oracles.
+FEED_SINCE_CURSOR_SQL = _feed_sql(
+    "SELECT r.* EXCLUDE (arrived_at) FROM feature_rows r, cursor_ms WHERE r.time >= cursor_ms.ms AND r.mag >= 5")
+NEXT_WATERMARK_SQL = _feed_sql("""
+SELECT d.doc_id, max(r.time) AS max_time,
+       CAST(to_timestamp(floor(max(r.time) / 1000) + 1) AT TIME ZONE 'UTC' AS TIMESTAMP) AS next_watermark
+FROM doc_outcomes d LEFT JOIN feature_rows r ON r.doc_id = d.doc_id
+WHERE d.outcome = 'ok' GROUP BY d.doc_id""")
+BATCH_COUNTS_SQL = _feed_sql("""
+SELECT d.doc_id,
+       CAST(CASE WHEN d.outcome = 'ok' THEN json_array_length(d.j, '$.features') ELSE 0 END AS BIGINT) AS fetched_rows,
+       count(r.id) FILTER (WHERE r.id NOT IN (SELECT id FROM quake_history WHERE id IS NOT NULL)) AS new_rows
+FROM doc_outcomes d LEFT JOIN feature_rows r ON r.doc_id = d.doc_id
+WHERE d.outcome IN ('ok', 'empty', 'no_features') GROUP BY ALL""")
+APPEND_UNSEEN_EVENTS_SQL = _feed_sql("""
+SELECT doc_id, feature_index, id, updated FROM feature_rows
+WHERE id IS NOT NULL AND id NOT IN (SELECT id FROM quake_history WHERE id IS NOT NULL)""")
+NEW_EVENT_IDS_STRICT_SQL = _feed_sql("""
+SELECT doc_id, feature_index, id FROM feature_rows
+WHERE id NOT IN (SELECT id FROM quake_history)
+   OR NOT EXISTS (SELECT 1 FROM quake_history)""")
+CONFORM_RAW_BATCH_SQL = _feed_sql("""
+SELECT doc_id, feature_index, column_name, id, CAST(len AS INTEGER) AS length FROM (
+  SELECT doc_id, feature_index, id,
+         unnest([{'c': 'id', 'n': length(id), 'm': 50}, {'c': 'place', 'n': length(place), 'm': 256},
+                 {'c': 'url', 'n': length(url), 'm': 512}, {'c': 'detail', 'n': length(detail), 'm': 512},
+                 {'c': 'alert', 'n': length(alert), 'm': 10}, {'c': 'status', 'n': length(status), 'm': 20},
+                 {'c': 'net', 'n': length(net), 'm': 10}, {'c': 'code', 'n': length(code), 'm': 50},
+                 {'c': 'ids', 'n': length(ids), 'm': 256}, {'c': 'sources', 'n': length(sources), 'm': 256},
+                 {'c': 'types', 'n': length(types), 'm': 512}, {'c': 'magtype', 'n': length(magtype), 'm': 10},
+                 {'c': 'type', 'n': length(type), 'm': 20}, {'c': 'title', 'n': length(title), 'm': 256}]) AS v
+  FROM feature_rows)
+CROSS JOIN LATERAL (SELECT v.c AS column_name, v.n AS len, v.m AS lim)
+WHERE len > lim""")

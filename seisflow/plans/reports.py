@@ -266,3 +266,14 @@ SELECT timezone('UTC', max(dwh_create_timestamp)) AS max_loaded_at,
                  / 3600000000.0 <= 24 THEN 'pass' ELSE 'warn' END AS status
 FROM quake_history
 """
+
+
+def _features_sql(select: str) -> str:
+    from seisflow.sources.feed import FEED_CTES
+    return "WITH " + FEED_CTES + "\n" + select
+
+
+EVENT_SUMMARY_SQL = _features_sql("""
+SELECT id, place, mag AS magnitude, epoch_ms(time) AS time, epoch_ms(updated) AS updated, tsunami, type,
+       longitude, latitude, depth AS depth_km
+FROM feature_rows""")

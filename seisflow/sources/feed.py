@@ -109,3 +109,48 @@ def read_geojson(spark: SparkSession, path: str) -> DataFrame:
         F.lit(200).alias("http_status"),
         F.col("value").alias("body"),
     )
+
+
+# DuckDB statements over a ``feed_documents`` view, parsing the JSON with DuckDB's own reader;
+# the tests use them as independent oracles.  FEED_CTES defines ``doc_outcomes`` and ``feature_rows``.
+_FEATURE_COLUMNS_SQL = ",\n".join(
+    ["f->>'$.id' AS id"]
+    + [(f"TRY_CAST(f->'$.properties'->>'$.{'magType' if n == 'magtype' else n}' AS {t.simpleString().upper()})"
+        if t.simpleString() != "string" else f"f->'$.properties'->>'$.{'magType' if n == 'magtype' else n}'")
+       + f" AS {n}"
+       for n, t in RAW_FEED_COLUMNS if n not in ("id", "longitude", "latitude", "depth")]
+    + [f"TRY_CAST(f->'$.geometry.coordinates'->>'$[{i}]' AS DOUBLE) AS {n}"
+       for i, n in enumerate(["longitude", "latitude", "depth"])])
+
+FEED_CTES = f"""
+doc_json AS (
+  SELECT *, CASE WHEN http_status = 200 AND body IS NOT NULL AND json_valid(body) THEN body END AS _valid
+  FROM feed_documents
+), doc_typed AS (
+  SELECT *, CAST(_valid AS JSON) AS j FROM doc_json
+), doc_outcomes AS (
+  SELECT doc_id, requested_at, arrived_at,
+         CASE WHEN http_status IS NULL OR http_status <> 200 THEN 'http_error'
+              WHEN body IS NULL THEN 'no_body'
+              WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'not_json'
+              WHEN json_type(j, '$.features') IS NULL OR json_type(j, '$.features') = 'NULL' THEN 'no_features'
+              WHEN json_array_length(j, '$.features') = 0 THEN 'empty'
+              ELSE 'ok' END AS outcome,
+         j
+  FROM doc_typed
+), feature_items AS (
+  SELECT doc_id, arrived_at, unnest(json_extract(j, '$.features[*]')) AS f,
+         CAST(generate_subscripts(json_extract(j, '$.features[*]'), 1) - 1 AS INTEGER) AS feature_index
+  FROM doc_outcomes WHERE outcome = 'ok'
+), feature_rows AS (
+  SELECT doc_id, feature_index, arrived_at,
+{_FEATURE_COLUMNS_SQL}
+  FROM feature_items
+)"""
+
+PARSE_FEED_DOCUMENTS_SQL = "WITH " + FEED_CTES + """
+SELECT doc_id, outcome,
+       CAST(CASE WHEN outcome = 'ok' THEN json_array_length(j, '$.features') ELSE 0 END AS INTEGER) AS feature_count
+FROM doc_outcomes"""
+
+FLATTEN_FEATURES_SQL = "WITH " + FEED_CTES + "\nSELECT * EXCLUDE (arrived_at) FROM feature_rows"

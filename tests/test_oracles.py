@@ -8,7 +8,7 @@ import pytest
 
 from seisflow import jobs
 from seisflow.plans import checks, extract, history, ingest, marts, reports, staging
-from seisflow.sources import seed
+from seisflow.sources import feed, seed
 
 CASES = {
     "stg_event_classification": (jobs.stg_event_classification, staging.STG_EVENT_CLASSIFICATION_SQL),
@@ -30,6 +30,15 @@ CASES = {
     "dim_location_view": (jobs.dim_location_view, marts.DIM_LOCATION_VIEW_SQL),
     "check_accepted_values": (jobs.check_accepted_values, checks.CHECK_ACCEPTED_VALUES_SQL),
     "check_country_not_in_region": (jobs.check_country_not_in_region, checks.CHECK_COUNTRY_NOT_IN_REGION_SQL),
+    "parse_feed_documents": (jobs.parse_feed_documents_job, feed.PARSE_FEED_DOCUMENTS_SQL),
+    "flatten_features": (jobs.flatten_features_job, feed.FLATTEN_FEATURES_SQL),
+    "event_summary": (jobs.event_summary, reports.EVENT_SUMMARY_SQL),
+    "feed_since_cursor": (jobs.feed_since_cursor, ingest.FEED_SINCE_CURSOR_SQL),
+    "next_watermark": (jobs.next_watermark, ingest.NEXT_WATERMARK_SQL),
+    "batch_counts": (jobs.batch_counts, ingest.BATCH_COUNTS_SQL),
+    "append_unseen_events": (jobs.append_unseen_events, ingest.APPEND_UNSEEN_EVENTS_SQL),
+    "new_event_ids_strict": (jobs.new_event_ids_strict, ingest.NEW_EVENT_IDS_STRICT_SQL),
+    "conform_raw_batch": (jobs.conform_raw_batch, ingest.CONFORM_RAW_BATCH_SQL),
 }
 
 # Jobs over the fact: an id's latest rows may tie with different values, which the fact leaves open,
@@ -80,7 +89,7 @@ def _duck(folder):
     return con
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
 def folder(request, data_root):
     return os.path.join(data_root, request.param)
 
