@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seisflow.functions.time import expiry_sentinel
+from seisflow.session import new_work_dir
 
 
 def current_rows(df: DataFrame, keys: list[str], order: list[Column | str],
@@ -50,8 +51,15 @@ def validity_intervals(df: DataFrame, keys: list[str], effective: str,
             F.timestamp_add("MILLISECOND", F.lit(-1), nxt), expiry_sentinel()))
 
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *[F.col(k) for k in keys], F.col(effective))
-              .withColumn("_part", F.spark_partition_id()))
+    # The range number is read once and stored in a table under the shared checkpoint folder:
+    # both branches below must see the same numbering, which adaptive partition coalescing
+    # could otherwise change between them.
+    spark = df.sparkSession
+    path = new_work_dir(spark, "ranged-versions")
+    (df.repartitionByRange(n, *[F.col(k) for k in keys], F.col(effective))
+     .withColumn("_part", F.spark_partition_id())
+     .write.parquet(path))
+    ranged = spark.read.parquet(path)
     w = Window.partitionBy(*keys, "_part").orderBy(F.col(effective))
     local = ranged.withColumn("_next", F.lead(effective).over(w))
     firsts = ranged.groupBy(*keys, "_part").agg(F.min(effective).alias("_first"))

@@ -139,3 +139,57 @@ SELECT id AS event_id, count(*) AS stored_rows,
        count(DISTINCT updated) AS distinct_updated
 FROM quake_history WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2
 """
+
+
+# DuckDB statements over views named after the input tables, used by the tests as oracles.
+EVENT_VERSION_HISTORY_SQL = """
+WITH v AS (
+  SELECT id, updated, min(time) AS time, min(mag) AS mag, min(status) AS status
+  FROM quake_history WHERE id IS NOT NULL AND updated IS NOT NULL GROUP BY id, updated
+)
+SELECT id AS event_id, CAST(row_number() OVER (PARTITION BY id ORDER BY updated) AS INTEGER) AS version,
+       epoch_ms(updated) AS valid_from,
+       coalesce(epoch_ms(lead(updated) OVER (PARTITION BY id ORDER BY updated) - 1),
+                TIMESTAMP '9999-12-31 00:00:00') AS valid_to,
+       epoch_ms(time) AS event_timestamp, mag AS magnitude, status
+FROM v
+"""
+
+LOCATION_HISTORY_SQL = """
+WITH v AS (
+  SELECT place, time, latitude, longitude, row_number() OVER (
+           PARTITION BY place, time ORDER BY latitude DESC NULLS LAST, longitude DESC NULLS LAST) AS rn
+  FROM quake_history WHERE time IS NOT NULL
+)
+SELECT md5(coalesce(place, '_dbt_utils_surrogate_key_null_')) AS location_key, place AS location,
+       CASE WHEN latitude > 0 THEN 'N' WHEN latitude < 0 THEN 'S' END AS lat_hemisphere,
+       CASE WHEN longitude > 0 THEN 'E' WHEN longitude < 0 THEN 'W' END AS lon_hemisphere,
+       epoch_ms(time) AS row_effective_date,
+       coalesce(epoch_ms(lead(time) OVER (PARTITION BY place ORDER BY time) - 1),
+                TIMESTAMP '9999-12-31 00:00:00') AS row_expiry_date
+FROM v WHERE rn = 1
+"""
+
+
+def _feed_sql(select: str) -> str:
+    from seisflow.sources.feed import FEED_CTES
+    return "WITH " + FEED_CTES + "\n" + select
+
+
+STREAM_CURRENT_EVENTS_SQL = _feed_sql("""
+SELECT id, updated, time, mag, status, place, doc_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated DESC NULLS LAST, arrived_at DESC, doc_id DESC,
+                                                       feature_index DESC) AS rn
+  FROM feature_rows WHERE id IS NOT NULL)
+WHERE rn = 1""")
+
+REVISED_EVENTS_IGNORED_SQL = "WITH " + __import__("seisflow.sources.feed", fromlist=["FEED_CTES"]).FEED_CTES + """
+, stored AS (
+  SELECT id, max(updated) AS stored_updated, arg_max(mag, coalesce(updated, -9223372036854775807)) AS stored_magnitude
+  FROM quake_history WHERE id IS NOT NULL GROUP BY id
+)
+SELECT s.id AS event_id, s.stored_updated, max(f.updated) AS fetched_updated, s.stored_magnitude,
+       arg_max(f.mag, f.updated) AS fetched_magnitude, count(*) AS newer_copies
+FROM stored s JOIN feature_rows f ON f.id = s.id
+WHERE f.updated > coalesce(s.stored_updated, -9223372036854775807)
+GROUP BY ALL"""

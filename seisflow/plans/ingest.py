@@ -370,3 +370,14 @@ SELECT doc_id, feature_index, column_name, id, CAST(len AS INTEGER) AS length FR
   FROM feature_rows)
 CROSS JOIN LATERAL (SELECT v.c AS column_name, v.n AS len, v.m AS lim)
 WHERE len > lim""")
+
+INGEST_EMPTY_BATCH_SQL = _feed_sql("""
+, top AS (SELECT max(load_id) AS max_id FROM ingest_ledger),
+carried AS (
+  SELECT max_by(last_updated_time, load_id) AS t FROM ingest_ledger
+  WHERE job_id = 'P1' AND source_name = 'QUAKE_FEED' AND status = 'SUCCESS'
+)
+SELECT d.doc_id, top.max_id + row_number() OVER (ORDER BY d.requested_at, d.arrived_at, d.doc_id) AS load_id,
+       'P1' AS job_id, 'QUAKE_FEED' AS source_name, 'SUCCESS' AS status, CAST(0 AS BIGINT) AS new_rows_ingested,
+       carried.t AS last_updated_time
+FROM doc_outcomes d, top, carried WHERE d.outcome IN ('no_features', 'empty')""")

@@ -46,3 +46,13 @@ def test_flatten_types_nulls_and_text(spark):
         == (1.0, 2.0, None)
     assert rows[3].mag == 7.0 and rows[3].tsunami == 1
     assert len(flatten_features(df).columns) == 32
+
+
+def test_length_limits_report_each_long_value(spark):
+    from seisflow.plans.ingest import conform_raw_batch
+    # Made-up features: one method code longer than the raw table allows, one place at its limit.
+    feats = [_feature("a", magType="finite fault", place="x" * 256), _feature("b" * 51, title="t" * 257)]
+    body = json.dumps({"type": "FeatureCollection", "features": feats})
+    df = spark.createDataFrame([(7, 200, body)], "doc_id long, http_status int, body string")
+    got = sorted((r.feature_index, r.column_name, r.length) for r in conform_raw_batch(flatten_features(df)).collect())
+    assert got == [(0, "magtype", 12), (1, "id", 51), (1, "title", 257)]

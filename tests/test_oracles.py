@@ -39,10 +39,13 @@ CASES = {
     "append_unseen_events": (jobs.append_unseen_events, ingest.APPEND_UNSEEN_EVENTS_SQL),
     "new_event_ids_strict": (jobs.new_event_ids_strict, ingest.NEW_EVENT_IDS_STRICT_SQL),
     "conform_raw_batch": (jobs.conform_raw_batch, ingest.CONFORM_RAW_BATCH_SQL),
+    "location_history": (jobs.location_history, history.LOCATION_HISTORY_SQL),
+    "stream_current_events": (jobs.stream_current_events, history.STREAM_CURRENT_EVENTS_SQL),
+    "ingest_empty_batch": (jobs.ingest_empty_batch, ingest.INGEST_EMPTY_BATCH_SQL),
 }
 
-# Jobs over the fact: an id's latest rows may tie with different values, which the fact leaves open,
-# so these are compared on tables without such ties.
+# Jobs that take "any one" of several tied rows: where tied rows differ the result is open, so
+# these are compared on tables without such ties.
 FACT_CASES = {
     "fact_seismic_event_view": (jobs.fact_seismic_event_view, marts.FACT_SEISMIC_EVENT_VIEW_SQL),
     "seismic_star_join": (jobs.seismic_star_join, reports.SEISMIC_STAR_JOIN_SQL),
@@ -55,6 +58,8 @@ FACT_CASES = {
     "check_min_magnitude": (jobs.check_min_magnitude, checks.CHECK_MIN_MAGNITUDE_SQL),
     "check_fact_relationships": (jobs.check_fact_relationships, checks.CHECK_FACT_RELATIONSHIPS_SQL),
     "source_freshness": (jobs.source_freshness, reports.SOURCE_FRESHNESS_SQL),
+    "event_version_history": (jobs.event_version_history, history.EVENT_VERSION_HISTORY_SQL),
+    "revised_events_ignored": (jobs.revised_events_ignored, history.REVISED_EVENTS_IGNORED_SQL),
 }
 
 
