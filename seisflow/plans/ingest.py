@@ -19,12 +19,13 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from seisflow.functions.time import epoch_ms_to_timestamp, next_cursor
 from seisflow.operators.conform import length_violations, violates_limits
 from seisflow.operators.joins import new_rows, new_rows_strict
+from seisflow.operators.ordering import ordinal
 from seisflow.schemas import LEDGER_NAMES, LEDGER_SCHEMA, RAW_FEED_NAMES, RAW_LENGTH_LIMITS, RAW_SCHEMA
 from seisflow.sources.feed import (
     UNUSABLE_OUTCOMES, flatten_features, flatten_parsed, parse_feed_documents, spread,
@@ -240,11 +241,6 @@ def ledger_row(spark: SparkSession, warehouse: Warehouse, load_id: int) -> DataF
 
 # ---- documents judged one by one ----
 
-def ordinal(df: DataFrame, order: list[str], name: str = "k") -> DataFrame:
-    """Number rows 1, 2, ... in ``order`` (a total order over small metadata rows)."""
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
-
-
 def empty_runs(spark: SparkSession, warehouse: Warehouse, docs: DataFrame,
                job_id: str = MAIN_JOB, source: str = MAIN_SOURCE) -> DataFrame:
     """Log an empty SUCCESS for every document without features, in request order.

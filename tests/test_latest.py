@@ -33,3 +33,21 @@ def test_skew_safe_intervals_equal_plain_window(spark):
     cols = ["k", "t", "row_expiry_date"]
     assert sorted(map(tuple, plain.select(cols).collect()), key=str) == \
         sorted(map(tuple, safe.select(cols).collect()), key=str)
+
+
+def test_ordinal_numbers_follow_the_order(spark):
+    from seisflow.operators.ordering import ordinal
+    rows = [(i % 7, (i * 37) % 101, i) for i in range(500)]
+    df = spark.createDataFrame(rows, "a int, b int, id int")
+    got = [(r.k, r.id) for r in ordinal(df, ["a", "b", "id"], partitions=5).orderBy("k").collect()]
+    expected = sorted(rows)
+    assert [k for k, _ in got] == list(range(1, 501))
+    assert [i for _, i in got] == [r[2] for r in expected]
+
+
+def test_expected_rows_diff_is_a_multiset_difference(spark):
+    from seisflow.operators.quality import check_expected_rows
+    actual = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "x int, y string")
+    expected = spark.createDataFrame([(1, "a"), (3, "c")], "x int, y string")
+    got = sorted((r.x, r.y, r.side) for r in check_expected_rows(actual, expected, ["x", "y"]).collect())
+    assert got == [(1, "a", "unexpected"), (2, "b", "unexpected"), (3, "c", "missing")]
