@@ -33,3 +33,25 @@ def violates_limits(limits: dict[str, int]):
         term = F.coalesce(F.length(F.col(c)) > limit, F.lit(False))
         cond = term if cond is None else (cond | term)
     return cond
+
+
+def conform_to_schema(df: DataFrame, schema, defaults: dict | None = None,
+                      not_null: list[str] | None = None) -> DataFrame:
+    """Fit rows to a table's declared schema, by column name.
+
+    Each column is cast to its declared type (absent columns are NULL),
+    NULLs in columns with a default take the default, and a NULL in a
+    NOT NULL column fails the write with an error naming the column.
+    Parquet files store no such constraints, so they are enforced here.
+    """
+    defaults = defaults or {}
+    not_null = set(not_null or [])
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name).cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType)
+        if f.name in defaults:
+            c = F.coalesce(c, defaults[f.name].cast(f.dataType))
+        if f.name in not_null:
+            c = F.when(c.isNull(), F.raise_error(F.lit(f"NULL in NOT NULL column {f.name}"))).otherwise(c)
+        cols.append(c.alias(f.name))
+    return df.select(*cols)

@@ -22,11 +22,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from seisflow.functions.time import epoch_ms_to_timestamp, next_cursor
-from seisflow.operators.conform import length_violations, violates_limits
+from seisflow.functions.time import next_cursor
+from seisflow.operators.conform import conform_to_schema, length_violations, violates_limits
 from seisflow.operators.joins import new_rows, new_rows_strict
 from seisflow.operators.ordering import ordinal
-from seisflow.schemas import LEDGER_NAMES, LEDGER_SCHEMA, RAW_FEED_NAMES, RAW_LENGTH_LIMITS, RAW_SCHEMA
+from seisflow.schemas import LEDGER_NAMES, RAW_FEED_NAMES, RAW_LENGTH_LIMITS, RAW_SCHEMA
 from seisflow.sources.feed import (
     UNUSABLE_OUTCOMES, flatten_features, flatten_parsed, parse_feed_documents, spread,
 )
@@ -211,8 +211,9 @@ def ingest_run(spark: SparkSession, warehouse: Warehouse, docs: DataFrame, run_t
                                                         0, "SUCCESS", None)])
             return RunResult(load_id, "SUCCESS", 0, state.last_updated_time, None, warehouse.run_rows(spark, -1))
         cursor = cursor_after(stats["max_time"])
-        (batch.select(*RAW_FEED_NAMES, F.lit(run_ts).cast("timestamp").alias("dwh_create_timestamp"))
-         .write.mode("overwrite").parquet(warehouse.landing_dir))
+        landing_rows = conform_to_schema(batch, RAW_SCHEMA,
+                                         defaults={"dwh_create_timestamp": F.lit(run_ts).cast("timestamp")})
+        landing_rows.write.mode("overwrite").parquet(warehouse.landing_dir)
         landing = warehouse.landing(spark)
         appended = unseen_events(landing, warehouse.raw_history(spark))
         obs = Observation(f"appended_{load_id}")
@@ -301,8 +302,8 @@ def _log_document_runs(spark: SparkSession, warehouse: Warehouse, rows: DataFram
 
 
 __all__ = [
-    "DEFAULT_START", "LEDGER_SCHEMA", "RAW_SCHEMA", "RunResult", "batch_counts", "conform_raw_batch",
-    "empty_runs", "epoch_ms_to_timestamp", "failed_runs", "feed_since_cursor", "ingest_run", "last_watermark",
+    "DEFAULT_START", "RunResult", "batch_counts", "conform_raw_batch",
+    "empty_runs", "failed_runs", "feed_since_cursor", "ingest_run", "last_watermark",
     "next_watermark", "read_ledger_state", "unseen_events", "unseen_events_strict",
 ]
 

@@ -22,7 +22,7 @@ from seisflow.functions.codes import (
 from seisflow.functions.keys import surrogate_key
 from seisflow.functions.place import parse_direction, parse_distance
 from seisflow.functions.time import (
-    calendar_names, calendar_parts, epoch_ms_to_date, epoch_ms_to_timestamp, expiry_sentinel,
+    calendar_names, calendar_parts, epoch_ms_to_timestamp, expiry_sentinel,
     format_time,
 )
 from seisflow.operators.joins import lookup_join
@@ -214,7 +214,7 @@ def build_marts(spark: SparkSession, raw: DataFrame, seed: DataFrame, countries:
 
 __all__ = [
     "AUDIT_COLUMNS", "CALENDAR_END", "CALENDAR_START", "build_marts", "build_timestamp", "dim_alert_status",
-    "dim_date", "dim_event_classification", "dim_location", "epoch_ms_to_date", "fact_input",
+    "dim_date", "dim_event_classification", "dim_location", "fact_input",
     "fact_seismic_event",
 ]
 

@@ -123,8 +123,12 @@ class Warehouse:
         return base.unionByName(appended.select(*LEDGER_NAMES))
 
     def append_ledger(self, spark: SparkSession, rows: list[tuple] | DataFrame) -> None:
+        """Append run rows; ``source_name`` is NOT NULL and the row count defaults to 0."""
+        from seisflow.operators.conform import conform_to_schema
         df = rows if isinstance(rows, DataFrame) else spark.createDataFrame(rows, LEDGER_SCHEMA)
-        df.select(*LEDGER_NAMES).coalesce(1).write.mode("append").parquet(self.ledger_dir)
+        conformed = conform_to_schema(df, LEDGER_SCHEMA, defaults={"new_rows_ingested": F.lit(0)},
+                                      not_null=["source_name"])
+        conformed.coalesce(1).write.mode("append").parquet(self.ledger_dir)
 
     def landing(self, spark: SparkSession) -> DataFrame:
         return read_or_empty(spark, self.landing_dir, RAW_SCHEMA)

@@ -56,3 +56,18 @@ def test_length_limits_report_each_long_value(spark):
     df = spark.createDataFrame([(7, 200, body)], "doc_id long, http_status int, body string")
     got = sorted((r.feature_index, r.column_name, r.length) for r in conform_raw_batch(flatten_features(df)).collect())
     assert got == [(0, "magtype", 12), (1, "id", 51), (1, "title", 257)]
+
+
+def test_conform_to_schema_casts_defaults_and_rejects_nulls(spark):
+    import pytest
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from seisflow.operators.conform import conform_to_schema
+    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.StringType()),
+                           T.StructField("c", T.IntegerType())])
+    df = spark.createDataFrame([("1", None), ("2", "x")], "a string, b string")
+    got = conform_to_schema(df, schema, defaults={"b": F.lit("dflt")}).collect()
+    assert [tuple(r) for r in got] == [(1, "dflt", None), (2, "x", None)]
+    with pytest.raises(Exception, match="NOT NULL column c"):
+        conform_to_schema(df, schema, not_null=["c"]).collect()
