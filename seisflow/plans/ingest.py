@@ -378,3 +378,18 @@ SELECT d.doc_id, top.max_id + row_number() OVER (ORDER BY d.requested_at, d.arri
        'P1' AS job_id, 'QUAKE_FEED' AS source_name, 'SUCCESS' AS status, CAST(0 AS BIGINT) AS new_rows_ingested,
        carried.t AS last_updated_time
 FROM doc_outcomes d, top, carried WHERE d.outcome IN ('no_features', 'empty')""")
+
+
+def _feed_batch_rows_sql() -> str:
+    cols = ", ".join(RAW_FEED_NAMES)
+    long_value = " OR ".join(f"length({c}) > {n}" for c, n in RAW_LENGTH_LIMITS.items())
+    return _feed_sql(f"""
+, kept AS (SELECT r.* FROM feature_rows r, cursor_ms WHERE r.time >= cursor_ms.ms AND r.mag >= 5)
+, held AS (SELECT DISTINCT doc_id FROM kept WHERE {long_value})
+SELECT {cols} FROM kept
+WHERE doc_id NOT IN (SELECT doc_id FROM held) AND id IS NOT NULL
+  AND id NOT IN (SELECT id FROM quake_history WHERE id IS NOT NULL)""")
+
+
+# DuckDB statement of the rows one ingest run appends (without their load time).
+INGEST_FEED_BATCH_ROWS_SQL = _feed_batch_rows_sql()
