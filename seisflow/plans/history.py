@@ -193,3 +193,14 @@ SELECT s.id AS event_id, s.stored_updated, max(f.updated) AS fetched_updated, s.
 FROM stored s JOIN feature_rows f ON f.id = s.id
 WHERE f.updated > coalesce(s.stored_updated, -9223372036854775807)
 GROUP BY ALL"""
+
+EVENT_REVISION_UPSERT_SQL = "WITH " + __import__("seisflow.sources.feed", fromlist=["FEED_CTES"]).FEED_CTES + """
+, versions AS (
+  SELECT id, 'history' AS source, 1 AS stored, updated, time, mag, status, alert, felt, place
+  FROM quake_history WHERE id IS NOT NULL
+  UNION ALL
+  SELECT id, 'feed', 0, updated, time, mag, status, alert, felt, place FROM feature_rows WHERE id IS NOT NULL
+)
+SELECT id, source, updated, time, mag, status, alert, felt, place FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated DESC NULLS LAST, stored DESC) AS rn FROM versions)
+WHERE rn = 1"""

@@ -173,7 +173,7 @@ def _quarantine(spark, warehouse: Warehouse, load_id: int, rows: DataFrame) -> N
 
 def ingest_run(spark: SparkSession, warehouse: Warehouse, docs: DataFrame, run_ts: dt.datetime | None = None,
                job_id: str = MAIN_JOB, source: str = MAIN_SOURCE, min_magnitude: float = MIN_MAGNITUDE,
-               stop_before_log: bool = False) -> RunResult:
+               stop_before_log: bool = False, lookback: dt.timedelta = dt.timedelta(0)) -> RunResult:
     """One incremental ingest run over the fetched documents ``docs``.
 
     Unusable documents (HTTP error, no body, not one JSON object) and
@@ -183,7 +183,9 @@ def ingest_run(spark: SparkSession, warehouse: Warehouse, docs: DataFrame, run_t
     empty SUCCESS that carries the previous cursor and writes nothing
     else.  Any other error logs FAILURE with its message and appends
     nothing.  ``stop_before_log`` stops the run after the raw append and
-    before the ledger row, as a crash would.
+    before the ledger row, as a crash would.  With a ``lookback`` the run
+    keeps rows from (cursor - lookback) on, so late-reported events are
+    still stored, and logs the greater of the previous cursor and its own.
     """
     run_ts = run_ts or _utc_now()
     state = read_ledger_state(warehouse.ledger(spark), job_id, source)
@@ -193,7 +195,7 @@ def ingest_run(spark: SparkSession, warehouse: Warehouse, docs: DataFrame, run_t
     try:
         parsed = parsed_all.select("doc_id", "outcome")
         flat = flatten_parsed(parsed_all)
-        kept = feed_since_cursor(flat, state.cursor_ms, min_magnitude)
+        kept = feed_since_cursor(flat, state.cursor_ms - lookback // dt.timedelta(milliseconds=1), min_magnitude)
         bad_docs = kept.where(violates_limits(RAW_LENGTH_LIMITS)).select("doc_id").distinct()
         quarantined = (parsed.where(F.col("outcome").isin(UNUSABLE_OUTCOMES))
                        .select("doc_id", F.col("outcome").alias("reason"))
@@ -211,6 +213,8 @@ def ingest_run(spark: SparkSession, warehouse: Warehouse, docs: DataFrame, run_t
                                                         0, "SUCCESS", None)])
             return RunResult(load_id, "SUCCESS", 0, state.last_updated_time, None, warehouse.run_rows(spark, -1))
         cursor = cursor_after(stats["max_time"])
+        if state.last_updated_time is not None and state.last_updated_time > cursor:
+            cursor = state.last_updated_time
         landing_rows = conform_to_schema(batch, RAW_SCHEMA,
                                          defaults={"dwh_create_timestamp": F.lit(run_ts).cast("timestamp")})
         landing_rows.write.mode("overwrite").parquet(warehouse.landing_dir)

@@ -157,13 +157,16 @@ def late_events_missed(spark: SparkSession, history: DataFrame, ledger: DataFram
     """Fetched events (magnitude >= 5) that neither history nor the replay ever stores.
 
     Per id: the latest fetched event time, the documents carrying it and
-    its fetched copies.
+    its fetched copies (all copies, whatever their magnitude).
     """
     plan = plan_replay(spark, history, ledger, docs, min_magnitude=min_magnitude)
-    flat = flatten_features(docs).where((F.col("mag") >= F.lit(min_magnitude)) & F.col("id").isNotNull())
+    flat = plan.features.where(F.col("id").isNotNull())
+    candidates = flat.where(F.col("mag") >= F.lit(min_magnitude)).select("id").distinct()
     appended_ids = plan.appended.select("id").distinct()
-    stored = stored_keys(history, flat, "id")
-    missed = flat.join(stored, "id", "left_anti").join(appended_ids, "id", "left_anti")
+    stored = stored_keys(history, candidates, "id")
+    missed_ids = candidates.join(stored, "id", "left_anti").join(appended_ids, "id", "left_anti")
+    # Statistics cover every fetched copy of a missed id, whatever its magnitude.
+    missed = flat.join(missed_ids, "id", "left_semi")
     from seisflow.functions.time import epoch_ms_to_timestamp
     return missed.groupBy(F.col("id").alias("event_id")).agg(
         epoch_ms_to_timestamp(F.max("time")).alias("event_timestamp"),

@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import uuid
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from seisflow.plans import ingest
@@ -19,7 +21,8 @@ def _warehouse(spark, folder):
                      t.path("ingest_ledger"))
 
 
-def test_replay_equals_sequential_runs(spark, tiny_dir):
+@pytest.mark.parametrize("lookback", [dt.timedelta(0), dt.timedelta(days=7)])
+def test_replay_equals_sequential_runs(spark, tiny_dir, lookback):
     docs = InputTables(tiny_dir).read(spark, "feed_documents")
     run_ts = dt.datetime(2026, 6, 2, tzinfo=dt.timezone.utc)
 
@@ -28,12 +31,12 @@ def test_replay_equals_sequential_runs(spark, tiny_dir):
     order = [r.doc_id for r in docs.orderBy(*ingest.DOCUMENT_ORDER).select("doc_id").collect()]
     expected = {}
     for doc_id in order:
-        res = ingest.ingest_run(spark, seq, docs.where(F.col("doc_id") == doc_id), run_ts=run_ts)
+        res = ingest.ingest_run(spark, seq, docs.where(F.col("doc_id") == doc_id), run_ts=run_ts, lookback=lookback)
         expected[doc_id] = (res.load_id, res.status, res.new_rows_ingested, res.last_updated_time)
 
     planned = _warehouse(spark, tiny_dir)
     got = {r.doc_id: (r.load_id, r.status, r.new_rows_ingested, r.last_updated_time)
-           for r in replay_documents(spark, planned, docs, run_ts=run_ts).collect()}
+           for r in replay_documents(spark, planned, docs, lookback=lookback, run_ts=run_ts).collect()}
     assert got == expected
     seq_raw = sorted(map(tuple, seq.raw_history(spark).select(*RAW_FEED_NAMES).collect()), key=str)
     planned_raw = sorted(map(tuple, planned.raw_history(spark).select(*RAW_FEED_NAMES).collect()), key=str)

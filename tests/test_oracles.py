@@ -60,6 +60,7 @@ FACT_CASES = {
     "source_freshness": (jobs.source_freshness, reports.SOURCE_FRESHNESS_SQL),
     "event_version_history": (jobs.event_version_history, history.EVENT_VERSION_HISTORY_SQL),
     "revised_events_ignored": (jobs.revised_events_ignored, history.REVISED_EVENTS_IGNORED_SQL),
+    "event_revision_upsert": (jobs.event_revision_upsert, history.EVENT_REVISION_UPSERT_SQL),
 }
 
 
