@@ -85,7 +85,9 @@ def dim_location(spark, data_dir):
 
 def fact_seismic_event(spark, data_dir):
     raw = _t(spark, data_dir, "quake_history")
-    return _stored(spark, marts.fact_seismic_event(marts.fact_input(raw)), "fact_seismic_event")
+    path = f"{new_work_dir(spark, 'warehouse')}/marts/fact_seismic_event"
+    marts.write_fact(marts.fact_seismic_event(marts.fact_input(raw)), path)
+    return marts.read_fact(spark, path)
 
 
 def dim_event_classification_view(spark, data_dir):

@@ -198,6 +198,22 @@ def fact_input(raw: DataFrame) -> DataFrame:
     return raw.select(*[F.col(s).alias(d) for s, d in SEISMIC_EVENT_COLUMNS], "updated")
 
 
+# Stored layout of the fact: one folder per event month, so date-range reads prune whole folders.
+FACT_PARTITION_COLUMN = "event_month"
+
+
+def write_fact(fact: DataFrame, path: str) -> None:
+    """Fully rebuild the stored fact, partitioned by event month (NULL dates in their own folder)."""
+    (fact.withColumn(FACT_PARTITION_COLUMN, F.date_format("date_key", "yyyy-MM"))
+     .repartition(FACT_PARTITION_COLUMN)
+     .write.mode("overwrite").partitionBy(FACT_PARTITION_COLUMN).parquet(path))
+
+
+def read_fact(spark: SparkSession, path: str) -> DataFrame:
+    stored = spark.read.parquet(path)
+    return stored.select(*[c for c in stored.columns if c != FACT_PARTITION_COLUMN])
+
+
 def build_marts(spark: SparkSession, raw: DataFrame, seed: DataFrame, countries: DataFrame,
                 run_ts: dt.datetime | None = None, extractor=None) -> dict[str, DataFrame]:
     """The five marts over one raw history, sharing one build timestamp."""
