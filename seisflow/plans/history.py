@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from seisflow.functions.codes import hemisphere
 from seisflow.functions.keys import surrogate_key
 from seisflow.functions.time import epoch_ms_to_timestamp
+from seisflow.operators.joins import DEFAULT_BROADCAST_KEYS, bounded_broadcast
 from seisflow.operators.latest import current_rows, validity_intervals, version_numbers
 from seisflow.schemas import RAW_NAMES
 from seisflow.sources.tables import read_or_empty
@@ -68,7 +69,14 @@ def duplicate_feature_report(raw: DataFrame) -> DataFrame:
 
 
 def revised_events_ignored(raw: DataFrame, features: DataFrame) -> DataFrame:
-    """Stored events for which the feed delivered a newer version that append-only ingest ignores."""
+    """Stored events for which the feed delivered a newer version that append-only ingest ignores.
+
+    History is first cut to the ids the fetch carries (their distinct ids are broadcast after a
+    size check), so only those events' stored versions are aggregated and shuffled.
+    """
+    fetched_ids = features.where(F.col("id").isNotNull()).select("id").distinct()
+    small = bounded_broadcast(fetched_ids, DEFAULT_BROADCAST_KEYS)
+    raw = raw.join(small if small is not None else fetched_ids, "id", "left_semi")
     stored = (raw.where(F.col("id").isNotNull())
               .groupBy("id").agg(F.max_by("mag", F.struct(F.col("updated").isNotNull(), "updated", "mag"))
                                  .alias("stored_magnitude"),
