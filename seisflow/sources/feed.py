@@ -55,11 +55,14 @@ def spread(docs: DataFrame) -> DataFrame:
 
     Feed documents are few, large rows: a small file yields one
     partition and one task would parse every body.  Inputs that already
-    span the cluster are left as they are (no extra shuffle).
+    span the cluster are left as they are (no extra shuffle); the spread
+    is capped by the shuffle partition count, so a handful of documents
+    never fans out to thousands of empty tasks.
     """
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() < cores:
-        return docs.repartition(cores, "doc_id")
+    spark = docs.sparkSession
+    target = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if docs.rdd.getNumPartitions() < target:
+        return docs.repartition(target, "doc_id")
     return docs
 
 
