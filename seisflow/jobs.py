@@ -169,8 +169,18 @@ def place_label_agreement(spark, data_dir):
 # ---- seed ----
 
 def load_magnitude_methods(spark, data_dir):
-    """Store the seed as given and return it; NULL codes or descriptions are reported, not dropped."""
-    return _stored(spark, _seed(spark, data_dir), "magnitude_methods", "seed")
+    """Store the seed as given and return it; NULL codes or descriptions are reported, not dropped.
+
+    The not-NULL check of both columns is written beside the seed table as ``<seed>_checks``.
+    """
+    from seisflow.operators.quality import Suite, run_checks
+    folder = f"{new_work_dir(spark, 'warehouse')}/seed"
+    _seed(spark, data_dir).write.mode("overwrite").parquet(f"{folder}/magnitude_methods")
+    seed = spark.read.parquet(f"{folder}/magnitude_methods")
+    suite = Suite(models={"magnitude_methods": seed}).not_null(
+        "magnitude_methods", "magnitude_type_code", "magnitude_type_desc")
+    run_checks(spark, suite).write.mode("overwrite").parquet(f"{folder}/magnitude_methods_checks")
+    return seed
 
 
 def seed_conflicts(spark, data_dir):

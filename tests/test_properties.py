@@ -74,3 +74,18 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     text = spark.sql("EXPLAIN FORMATTED SELECT * FROM alert_dim_plan").first()[0]
     read = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert read == ["ReadSchema: struct<time:bigint,felt:int,alert:string,status:string,tsunami:int>"]
+
+
+def test_revision_upsert_rerun_changes_nothing(spark, small_dir):
+    import uuid
+
+    from seisflow.plans.history import upsert_latest
+    from seisflow.session import checkpoint_root
+    t = InputTables(small_dir)
+    flat = flatten_features(t.read(spark, "feed_documents")).where(F.col("id").isNotNull()).select(
+        "id", F.lit("feed").alias("source"), "updated", "time", "mag", "status", "alert", "felt", "place")
+    table = f"{checkpoint_root(spark)}/upsert-{uuid.uuid4().hex[:8]}"
+    first = sorted(map(tuple, upsert_latest(spark, table, flat, "id", ["updated"]).collect()), key=str)
+    second = sorted(map(tuple, upsert_latest(spark, table, flat, "id", ["updated"]).collect()), key=str)
+    assert first == second
+    assert len({r[0] for r in first}) == len(first)
