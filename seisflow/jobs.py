@@ -12,12 +12,18 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from seisflow.plans import checks, marts, reports, staging, views
+from seisflow.operators.quality import Suite, run_checks
+from seisflow.plans import (
+    checks, extract, extract_model, history, ingest, marts, replay, reports, staging, views, warehouse,
+)
+from seisflow.schemas import RAW_FEED_NAMES
 from seisflow.session import new_work_dir
 from seisflow.sources.feed import flatten_features, parse_feed_documents
 from seisflow.sources.seed import seed_code_conflicts
-from seisflow.sources.tables import InputTables
+from seisflow.sources.tables import InputTables, Warehouse
+from seisflow.streaming import documents
 
 # Moment at which source freshness is judged in the bundled job.
 FRESHNESS_NOW = dt.datetime(2026, 3, 1, 12, 0, 0, tzinfo=dt.timezone.utc)
@@ -173,7 +179,6 @@ def load_magnitude_methods(spark, data_dir):
 
     The not-NULL check of both columns is written beside the seed table as ``<seed>_checks``.
     """
-    from seisflow.operators.quality import Suite, run_checks
     folder = f"{new_work_dir(spark, 'warehouse')}/seed"
     _seed(spark, data_dir).write.mode("overwrite").parquet(f"{folder}/magnitude_methods")
     seed = spark.read.parquet(f"{folder}/magnitude_methods")
@@ -250,17 +255,14 @@ def run_quality_checks(spark, data_dir):
 
 
 def extract_place_gazetteer(spark, data_dir):
-    from pyspark.sql import functions as F
-
-    from seisflow.plans.extract import extract_place_gazetteer as rule
     places = _t(spark, data_dir, "quake_history").select("place").where(F.col("place").isNotNull()).distinct()
-    return rule(places, _t(spark, data_dir, "country_names")).select("place", "region", "country")
+    out = extract.extract_place_gazetteer(places, _t(spark, data_dir, "country_names"))
+    return out.select("place", "region", "country")
 
 
 # ---- ingest ----
 
 def _warehouse(spark, data_dir):
-    from seisflow.sources.tables import Warehouse
     tables = InputTables(data_dir)
     return Warehouse(new_work_dir(spark, "warehouse"), tables.path("quake_history"), tables.path("ingest_ledger"))
 
@@ -270,22 +272,17 @@ def _docs(spark, data_dir):
 
 
 def last_watermark(spark, data_dir):
-    from seisflow.plans.ingest import last_watermark as wm
-    return wm(_t(spark, data_dir, "ingest_ledger"))
+    return ingest.last_watermark(_t(spark, data_dir, "ingest_ledger"))
 
 
 def feed_since_cursor(spark, data_dir):
-    from seisflow.plans import ingest
     state = ingest.read_ledger_state(_t(spark, data_dir, "ingest_ledger"))
     return ingest.feed_since_cursor(flatten_features(_docs(spark, data_dir)), state.cursor_ms)
 
 
 def append_unseen_events(spark, data_dir):
     """Append the fetched rows whose id raw history lacks; return them as appended."""
-    from pyspark.sql import functions as F
 
-    from seisflow.plans import ingest
-    from seisflow.schemas import RAW_FEED_NAMES
     wh = _warehouse(spark, data_dir)
     state = ingest.read_ledger_state(wh.ledger(spark))
     unseen = ingest.unseen_events(flatten_features(_docs(spark, data_dir)), wh.raw_history(spark))
@@ -298,24 +295,20 @@ def append_unseen_events(spark, data_dir):
 
 
 def new_event_ids_strict(spark, data_dir):
-    from seisflow.plans import ingest
     flat = flatten_features(_docs(spark, data_dir)).select("doc_id", "feature_index", "id")
     return ingest.unseen_events_strict(flat, _t(spark, data_dir, "quake_history"))
 
 
 def next_watermark(spark, data_dir):
-    from seisflow.plans import ingest
     return ingest.next_watermark(_docs(spark, data_dir))
 
 
 def batch_counts(spark, data_dir):
-    from seisflow.plans import ingest
     return ingest.batch_counts(_docs(spark, data_dir), _t(spark, data_dir, "quake_history"))
 
 
 def conform_raw_batch(spark, data_dir):
     """Report, and quarantine, every fetched value longer than the raw table allows."""
-    from seisflow.plans import ingest
     wh = _warehouse(spark, data_dir)
     findings = ingest.conform_raw_batch(flatten_features(_docs(spark, data_dir)))
     findings.write.mode("overwrite").parquet(wh.quarantine_dir)
@@ -323,20 +316,17 @@ def conform_raw_batch(spark, data_dir):
 
 
 def ingest_feed_batch(spark, data_dir):
-    from seisflow.plans import ingest
     result = ingest.ingest_run(spark, _warehouse(spark, data_dir), _docs(spark, data_dir))
     return result.appended
 
 
 def ingest_empty_batch(spark, data_dir):
-    from seisflow.plans import ingest
     rows = ingest.empty_runs(spark, _warehouse(spark, data_dir), _docs(spark, data_dir))
     return rows.select("doc_id", "load_id", "job_id", "source_name", "status", "new_rows_ingested",
                        "last_updated_time")
 
 
 def ingest_failed_batch(spark, data_dir):
-    from seisflow.plans import ingest
     rows = ingest.failed_runs(spark, _warehouse(spark, data_dir), _docs(spark, data_dir))
     return rows.select("doc_id", "load_id", "job_id", "source_name", "status", "new_rows_ingested",
                        "last_updated_time", "error_message")
@@ -347,7 +337,6 @@ _RUN_COLUMNS = ["load_id", "status", "new_rows_ingested", "last_updated_time"]
 
 def ingest_replay_batch(spark, data_dir):
     """Run the same ingest twice; the second run must add nothing."""
-    from seisflow.plans import ingest
     wh = _warehouse(spark, data_dir)
     docs = _docs(spark, data_dir)
     ingest.ingest_run(spark, wh, docs)
@@ -357,7 +346,6 @@ def ingest_replay_batch(spark, data_dir):
 
 def ingest_resume_after_crash(spark, data_dir):
     """Stop a run between its raw append and its ledger row, then rerun it."""
-    from seisflow.plans import ingest
     wh = _warehouse(spark, data_dir)
     docs = _docs(spark, data_dir)
     try:
@@ -370,91 +358,81 @@ def ingest_resume_after_crash(spark, data_dir):
 
 
 def ingest_all_documents(spark, data_dir):
-    from seisflow.plans.replay import replay_documents
-    return replay_documents(spark, _warehouse(spark, data_dir), _docs(spark, data_dir))
+    return replay.replay_documents(spark, _warehouse(spark, data_dir), _docs(spark, data_dir))
 
 
 def ingest_with_lookback(spark, data_dir):
-    from seisflow.plans.replay import replay_documents
-    out = replay_documents(spark, _warehouse(spark, data_dir), _docs(spark, data_dir),
+    out = replay.replay_documents(spark, _warehouse(spark, data_dir), _docs(spark, data_dir),
                            lookback=dt.timedelta(days=7))
     return out.select("doc_id", "load_id", "status", "new_rows_ingested", "last_updated_time")
 
 
 def late_events_missed(spark, data_dir):
-    from seisflow.plans.replay import late_events_missed as missed
-    return missed(spark, _t(spark, data_dir, "quake_history"), _t(spark, data_dir, "ingest_ledger"),
+    return replay.late_events_missed(spark, _t(spark, data_dir, "quake_history"), _t(spark, data_dir, "ingest_ledger"),
                   _docs(spark, data_dir))
 
 
 # ---- history, revisions and streams ----
 
 def event_version_history(spark, data_dir):
-    from seisflow.plans.history import event_version_history as evh
-    return evh(_t(spark, data_dir, "quake_history"))
+    return history.event_version_history(_t(spark, data_dir, "quake_history"))
 
 
 def location_history(spark, data_dir):
-    from seisflow.plans.history import location_history as lh
-    return lh(_t(spark, data_dir, "quake_history"))
+    return history.location_history(_t(spark, data_dir, "quake_history"))
 
 
 def duplicate_feature_report(spark, data_dir):
-    from seisflow.plans.history import duplicate_feature_report as dfr
-    return dfr(_t(spark, data_dir, "quake_history"))
+    return history.duplicate_feature_report(_t(spark, data_dir, "quake_history"))
 
 
 def revised_events_ignored(spark, data_dir):
-    from seisflow.plans.history import revised_events_ignored as rei
-    return rei(_t(spark, data_dir, "quake_history"), flatten_features(_docs(spark, data_dir)))
+    return history.revised_events_ignored(_t(spark, data_dir, "quake_history"),
+                                          flatten_features(_docs(spark, data_dir)))
 
 
 def event_revision_upsert(spark, data_dir):
-    from seisflow.plans.history import event_revision_upsert as eru
-    return eru(spark, f"{new_work_dir(spark, 'current_events')}/table", _t(spark, data_dir, "quake_history"),
-               flatten_features(_docs(spark, data_dir)))
+    table = f"{new_work_dir(spark, 'current_events')}/table"
+    return history.event_revision_upsert(spark, table, _t(spark, data_dir, "quake_history"),
+                                         flatten_features(_docs(spark, data_dir)))
 
 
 def ingest_document_stream(spark, data_dir):
-    from seisflow.streaming.documents import ingest_document_stream as ids
     wh = _warehouse(spark, data_dir)
-    return ids(spark, InputTables(data_dir).path("feed_documents"), wh, f"{wh.root}/_checkpoints/documents")
+    return documents.ingest_document_stream(spark, InputTables(data_dir).path("feed_documents"), wh,
+                                            f"{wh.root}/_checkpoints/documents")
 
 
 def stream_current_events(spark, data_dir):
-    from seisflow.streaming.documents import stream_current_events as sce
     root = new_work_dir(spark, "current_events_stream")
-    return sce(spark, InputTables(data_dir).path("feed_documents"), root, f"{root}/_checkpoint")
+    return documents.stream_current_events(spark, InputTables(data_dir).path("feed_documents"), root,
+                                           f"{root}/_checkpoint")
 
 
 # ---- the whole build ----
 
 def build_warehouse(spark, data_dir):
-    from seisflow.plans.warehouse import build_report_frame, build_warehouse as build
-    report = build(spark, _warehouse(spark, data_dir), _docs(spark, data_dir), _seed(spark, data_dir),
-                   _t(spark, data_dir, "country_names"))
-    return build_report_frame(spark, report)
+    report = warehouse.build_warehouse(spark, _warehouse(spark, data_dir), _docs(spark, data_dir),
+                                       _seed(spark, data_dir), _t(spark, data_dir, "country_names"))
+    return warehouse.build_report_frame(spark, report)
 
 
 def build_warehouse_fail_fast(spark, data_dir):
-    from seisflow.plans.warehouse import build_warehouse as build
-    from seisflow.plans.warehouse import layer_report_frame
-    report = build(spark, _warehouse(spark, data_dir), _docs(spark, data_dir), _seed(spark, data_dir),
-                   _t(spark, data_dir, "country_names"), fail_fast=True)
-    return layer_report_frame(spark, report)
+    report = warehouse.build_warehouse(spark, _warehouse(spark, data_dir), _docs(spark, data_dir),
+                                       _seed(spark, data_dir), _t(spark, data_dir, "country_names"), fail_fast=True)
+    return warehouse.layer_report_frame(spark, report)
 
 
 # ---- learned place extraction ----
 
 def extract_place_model(spark, data_dir):
-    from seisflow.plans.extract_model import extract_place_model as learned
-    return learned(_t(spark, data_dir, "quake_history"), _t(spark, data_dir, "place_labels"),
-                   _t(spark, data_dir, "country_names"))
+    return extract_model.extract_place_model(_t(spark, data_dir, "quake_history"),
+                                             _t(spark, data_dir, "place_labels"), _t(spark, data_dir, "country_names"))
 
 
 def dim_location_learned(spark, data_dir):
-    from seisflow.plans.extract_model import train_place_extractor
-    extractor = train_place_extractor(_t(spark, data_dir, "place_labels"), _t(spark, data_dir, "country_names"))
+    extractor = extract_model.train_place_extractor(_t(spark, data_dir, "place_labels"),
+                                                    _t(spark, data_dir, "country_names"))
     raw = _t(spark, data_dir, "quake_history")
     df = marts.dim_location(staging.stg_location(raw), _t(spark, data_dir, "country_names"),
                             extractor=extractor.transform)

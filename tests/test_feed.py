@@ -71,3 +71,31 @@ def test_conform_to_schema_casts_defaults_and_rejects_nulls(spark):
     assert [tuple(r) for r in got] == [(1, "dflt", None), (2, "x", None)]
     with pytest.raises(Exception, match="NOT NULL column c"):
         conform_to_schema(df, schema, not_null=["c"]).collect()
+
+
+def test_read_geojson_files(spark, tmp_path):
+    from seisflow.sources.feed import read_geojson
+    # Two made-up FeatureCollection files and one truncated file.
+    (tmp_path / "a.geojson").write_text(json.dumps({"type": "FeatureCollection",
+                                                    "features": [_feature("x", mag=5.0), _feature("y", mag=6.1)]}))
+    (tmp_path / "b.geojson").write_text(json.dumps({"type": "FeatureCollection", "features": []}))
+    (tmp_path / "c.geojson").write_text('{"type": "FeatureCollection", "features": [')
+    docs = read_geojson(spark, str(tmp_path))
+    outcomes = sorted(r.outcome for r in parse_feed_documents(docs).collect())
+    assert outcomes == ["empty", "not_json", "ok"]
+    assert sorted(r.id for r in flatten_features(docs).collect()) == ["x", "y"]
+
+
+def test_enrich_distinct_computes_once_per_value(spark):
+    from pyspark.sql import functions as F
+
+    from seisflow.operators.joins import enrich_distinct
+    df = spark.createDataFrame([("a",), ("a",), (None,), ("b",)], "k string")
+    seen = []
+
+    def fn(values):
+        seen.append(values.count())
+        return values.withColumn("n", F.length("k"))
+
+    got = sorted((r.k, r.n) for r in enrich_distinct(df, "k", fn).collect() if r.k)
+    assert got == [("a", 1), ("a", 1), ("b", 1)] and seen == [3]
