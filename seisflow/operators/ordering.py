@@ -33,3 +33,28 @@ def ordinal(df: DataFrame, order: list[str | Column], name: str = "k", partition
     return (local.join(F.broadcast(offsets), "_range")
             .withColumn(name, (F.col("_offset") + F.col("_pos")).cast("long"))
             .drop("_range", "_pos", "_offset"))
+
+
+def running_max(df: DataFrame, order: str, value: str, name: str, inclusive: bool = False,
+                partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = the greatest ``value`` over rows before (or up to) each row in ``order``.
+
+    ``order`` must be unique.  Rows are range-partitioned on it; each range
+    takes its own running maximum and the maximum of all earlier ranges
+    (one small row per range, broadcast), so no task holds every row.
+    NULL values are ignored; the result is NULL when no earlier value exists.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = new_work_dir(spark, "running-max")
+    df.repartitionByRange(n, F.col(order)).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
+    upto = 0 if inclusive else -1
+    w = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, upto)
+    local = ranged.withColumn("_local", F.max(value).over(w))
+    per_range = ranged.groupBy("_range").agg(F.max(value).alias("_range_max"))
+    before = per_range.select("_range", F.max("_range_max").over(
+        Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    return (local.join(F.broadcast(before), "_range")
+            .withColumn(name, F.greatest("_local", "_before"))
+            .drop("_range", "_local", "_before"))

@@ -212,9 +212,8 @@ def ingest_run(spark: SparkSession, warehouse: Warehouse, docs: DataFrame, run_t
             warehouse.append_ledger(spark, [_ledger_row(load_id, job_id, source, run_ts, state.last_updated_time,
                                                         0, "SUCCESS", None)])
             return RunResult(load_id, "SUCCESS", 0, state.last_updated_time, None, warehouse.run_rows(spark, -1))
-        cursor = cursor_after(stats["max_time"])
-        if state.last_updated_time is not None and state.last_updated_time > cursor:
-            cursor = state.last_updated_time
+        # The cursor never moves back (a look-back run may keep only rows before it).
+        cursor = max(cursor_after(stats["max_time"]), ms_to_wall_clock(state.cursor_ms))
         landing_rows = conform_to_schema(batch, RAW_SCHEMA,
                                          defaults={"dwh_create_timestamp": F.lit(run_ts).cast("timestamp")})
         landing_rows.write.mode("overwrite").parquet(warehouse.landing_dir)

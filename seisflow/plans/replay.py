@@ -6,9 +6,10 @@ Spark jobs in sequence, the replay is planned in three steps:
 1. One distributed pass summarises each document: its parse outcome,
    the latest event time among features with magnitude >= 5, and the
    latest such time among features that break a raw length limit.
-2. The cursor recurrence runs over these summaries (one small row per
-   document, streamed to the Spark driver in request order): it decides
-   each run's status, the time filter it applies and the cursor it logs.
+2. The cursor recurrence is solved over these summaries as a running
+   maximum (see ``plan_replay``), in distributed passes over one small
+   row per document: it decides each run's status, the time filter it
+   applies and the cursor it logs.
 3. One distributed pass selects the appended rows: features kept by
    their run whose id raw history lacks, taken from the first run that
    keeps that id (every copy in that document).  Raw rows, ledger rows
@@ -24,27 +25,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from seisflow.operators.conform import violates_limits
 from seisflow.operators.joins import stored_keys
-from seisflow.plans.ingest import (
-    DOCUMENT_ORDER, MAIN_JOB, MAIN_SOURCE, MIN_MAGNITUDE, _utc_now, cursor_after, read_ledger_state,
-    start_time_ms,
-)
+from seisflow.operators.ordering import ordinal, running_max
+from seisflow.plans.ingest import DOCUMENT_ORDER, MAIN_JOB, MAIN_SOURCE, MIN_MAGNITUDE, _utc_now, read_ledger_state
+from seisflow.session import new_work_dir
 from seisflow.schemas import LEDGER_NAMES, RAW_FEED_NAMES, RAW_LENGTH_LIMITS
 from seisflow.sources.feed import UNUSABLE_OUTCOMES, flatten_features, parse_feed_documents
 from seisflow.sources.tables import Warehouse
 
-RUN_SCHEMA = T.StructType([
-    T.StructField("doc_id", T.LongType()),
-    T.StructField("load_id", T.LongType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("filter_ms", T.LongType()),
-    T.StructField("keeps_rows", T.BooleanType()),
-    T.StructField("last_updated_time", T.TimestampNTZType()),
-    T.StructField("error_message", T.StringType()),
-])
 
 
 def document_summaries(docs: DataFrame, min_magnitude: float = MIN_MAGNITUDE,
@@ -60,7 +50,7 @@ def document_summaries(docs: DataFrame, min_magnitude: float = MIN_MAGNITUDE,
 
 @dataclass
 class ReplayPlan:
-    runs: DataFrame          # one row per document: RUN_SCHEMA
+    runs: DataFrame          # per document: load_id, status, filter_ms, keeps_rows, cursor, message
     appended: DataFrame      # raw feed columns + load_id
     landing: DataFrame       # kept rows of the last run that kept any
     features: DataFrame      # flattened features of the documents (persisted while planning)
@@ -71,37 +61,65 @@ def plan_replay(spark: SparkSession, history: DataFrame, ledger: DataFrame, docs
                 min_magnitude: float = MIN_MAGNITUDE) -> ReplayPlan:
     """Plan the replay of ``docs`` as one run each, after ``ledger`` and ``history``.
 
+    The cursor recurrence is computed as a running maximum: cursors are
+    whole seconds and never move back, so after run k the cursor is the
+    greatest of the starting cursor and ``floor(M / 1 s) + 1 s`` over the
+    runs up to k that were not failures, where M is a run's latest
+    qualifying event time (a run keeping nothing cannot raise it).
+    Whether a run with an over-long value fails depends on the cursor
+    before it; the set of such runs that succeed is found by a monotone
+    fixpoint (start with none, admit those that succeed under the current
+    cursors, repeat), which converges to the sequential answer because
+    admitting runs only raises cursors.  Every step is a distributed
+    pass over one small row per document.
+
     With a ``lookback`` each run keeps rows from (cursor - lookback) on and
     logs the greater of the previous cursor and its own; ids already
     stored are never appended again, which keeps the overlap harmless.
     """
     state = read_ledger_state(ledger, job_id, source)
     lookback_ms = lookback // dt.timedelta(milliseconds=1)
-    carried = state.last_updated_time
-    cursor_ms = state.cursor_ms
-    load_id = state.next_load_id
-    runs = []
+    start_ms = state.cursor_ms
     features = flatten_features(docs).persist()
-    summaries = document_summaries(docs, min_magnitude, features).orderBy(*DOCUMENT_ORDER)
-    for doc in summaries.toLocalIterator():
-        filter_ms = cursor_ms - lookback_ms
-        if doc["outcome"] in UNUSABLE_OUTCOMES:
-            runs.append((doc["doc_id"], load_id, "FAILURE", filter_ms, False, None,
-                         f"Feed document unusable: {doc['outcome']}"))
-        elif doc["max_bad_time"] is not None and doc["max_bad_time"] >= filter_ms:
-            runs.append((doc["doc_id"], load_id, "FAILURE", filter_ms, False, None,
-                         "Value longer than the raw table allows"))
-        elif doc["max_time"] is None or doc["max_time"] < filter_ms:
-            runs.append((doc["doc_id"], load_id, "SUCCESS", filter_ms, False, carried, None))
-        else:
-            new_cursor = cursor_after(doc["max_time"])
-            if carried is not None and carried > new_cursor:
-                new_cursor = carried
-            carried = new_cursor
-            cursor_ms = start_time_ms(new_cursor.isoformat(timespec="seconds"))
-            runs.append((doc["doc_id"], load_id, "SUCCESS", filter_ms, True, new_cursor, None))
-        load_id += 1
-    runs_df = spark.createDataFrame(runs, RUN_SCHEMA)
+    numbered = ordinal(document_summaries(docs, min_magnitude, features), DOCUMENT_ORDER)
+    t = F.col("max_time")
+    base = numbered.select(
+        "doc_id", "k", "outcome", "max_time", "max_bad_time",
+        (~F.col("outcome").isin(UNUSABLE_OUTCOMES)).alias("usable"),
+        (t - F.pmod(t, F.lit(1000)) + F.lit(1000)).alias("step_cursor"))
+    admitted = F.col("usable") & F.col("max_bad_time").isNull()
+    flags = _stored(spark, base.withColumn("admitted", admitted), "replay-flags")
+    while True:
+        cursors = _cursor_before(flags, start_ms)
+        floor_ms = F.col("prev_cursor") - F.lit(lookback_ms)
+        newly = (F.col("usable") & ~F.col("admitted") & (F.col("max_bad_time") < floor_ms))
+        if cursors.where(newly).limit(1).count() == 0:
+            break
+        flags = _stored(spark, cursors.withColumn("admitted", F.col("admitted") | newly).drop("prev_cursor"),
+                        "replay-flags")
+
+    floor_ms = F.col("prev_cursor") - F.lit(lookback_ms)
+    status = (F.when(~F.col("usable"), "FAILURE")
+              .when(F.col("max_bad_time") >= floor_ms, "FAILURE").otherwise("SUCCESS"))
+    keeps = (status == "SUCCESS") & F.col("max_time").isNotNull() & (F.col("max_time") >= floor_ms)
+    message = (F.when(~F.col("usable"), F.concat(F.lit("Feed document unusable: "), F.col("outcome")))
+               .when(status == "FAILURE", F.lit("Value longer than the raw table allows")))
+    decided = cursors.select("doc_id", "k", status.alias("status"), floor_ms.alias("filter_ms"),
+                             keeps.alias("keeps_rows"), "prev_cursor", "step_cursor", message.alias("error_message"))
+    # An empty success carries the cursor of the latest success before it: a run of this replay that
+    # kept rows, else the ledger's own.
+    marked = running_max(decided.withColumn("_kept", F.col("keeps_rows").cast("int")), "k", "_kept", "_kept_before")
+    own = F.timestamp_add("MILLISECOND", F.greatest("prev_cursor", "step_cursor"),
+                          F.expr("timestamp_ntz'1970-01-01 00:00:00'"))
+    carried = F.when(F.col("_kept_before") == 1, F.timestamp_add(
+        "MILLISECOND", F.col("prev_cursor"), F.expr("timestamp_ntz'1970-01-01 00:00:00'"))).otherwise(
+        F.lit(state.last_updated_time).cast("timestamp_ntz"))
+    runs_df = _stored(spark, marked.select(
+        "doc_id", (F.lit(state.next_load_id - 1) + F.col("k")).cast("long").alias("load_id"), "status",
+        F.col("filter_ms").cast("long").alias("filter_ms"), "keeps_rows",
+        F.when(F.col("status") == "FAILURE", F.lit(None).cast("timestamp_ntz"))
+        .when(F.col("keeps_rows"), own).otherwise(carried).alias("last_updated_time"),
+        "error_message"), "replay-runs")
 
     keeping = runs_df.where(F.col("keeps_rows")).select("doc_id", "load_id", "filter_ms")
     kept = (features.join(keeping, "doc_id")
@@ -117,6 +135,20 @@ def plan_replay(spark: SparkSession, history: DataFrame, ledger: DataFrame, docs
     return ReplayPlan(runs_df, appended, landing, features)
 
 
+def _cursor_before(flags: DataFrame, start_ms: int) -> DataFrame:
+    """Add ``prev_cursor``: the cursor in force before each run, given the admitted runs."""
+    contrib = flags.withColumn("_step", F.when(F.col("admitted"), F.col("step_cursor")))
+    return (running_max(contrib, "k", "_step", "_prev_step")
+            .withColumn("prev_cursor", F.greatest(F.lit(start_ms), F.col("_prev_step")))
+            .drop("_step", "_prev_step"))
+
+
+def _stored(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    path = new_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def replay_documents(spark: SparkSession, warehouse: Warehouse, docs: DataFrame,
                      lookback: dt.timedelta = dt.timedelta(0), run_ts: dt.datetime | None = None,
                      job_id: str = MAIN_JOB, source: str = MAIN_SOURCE) -> DataFrame:
