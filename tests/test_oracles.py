@@ -101,7 +101,7 @@ def folder(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, folder, name):
+def test_job_matches_duckdb_statement(spark, folder, name):
     if not os.path.isdir(folder):
         pytest.skip(f"no tables at {folder}")
     job, sql = CASES[name]
@@ -110,7 +110,7 @@ def test_job_matches_reference_sql(spark, folder, name):
 
 
 @pytest.mark.parametrize("name", sorted(FACT_CASES))
-def test_fact_job_matches_reference_sql(spark, small_dir, name):
+def test_fact_job_matches_duckdb_statement(spark, small_dir, name):
     job, sql = FACT_CASES[name]
     expected = _duck(small_dir).execute(sql).fetchall()
     _compare([tuple(r) for r in job(spark, small_dir).collect()], expected)
