@@ -57,3 +57,20 @@ def test_next_cursor_truncates_then_adds_a_second(spark):
 def test_hemisphere_zero_and_null_give_null(spark):
     df = spark.createDataFrame([(1.0,), (-0.5,), (0.0,), (None,)], "c double")
     assert [r[0] for r in df.select(hemisphere("c", "N", "S")).collect()] == ["N", "S", None, None]
+
+
+def test_calendar_dimension(spark):
+    import datetime as dt
+
+    from seisflow.plans.marts import dim_date
+    days = dim_date(spark, run_ts=dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc))
+    assert days.count() == 7670
+    row = days.where(F.col("date_key") == dt.date(2026, 3, 1)).first()
+    assert (row.day_name, row.day_of_week_iso, row.is_weekend, row.month_name, row.quarter, row.year_month) == \
+        ("Sunday", 7, True, "March", 1, "2026-03")
+    first = days.orderBy("date_key").first()
+    assert (first.date_key, first.iso_week, first.day_name) == (dt.date(2015, 1, 1), 1, "Thursday")
+    last = days.orderBy(F.col("date_key").desc()).first()
+    assert last.date_key == dt.date(2035, 12, 31)
+    assert {r.dwh_create_timestamp for r in days.select("dwh_create_timestamp").distinct().collect()} == \
+        {dt.datetime(2026, 1, 1)}
