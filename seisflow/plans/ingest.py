@@ -211,7 +211,8 @@ def ingest_run(spark: SparkSession, warehouse: Warehouse, docs: DataFrame, run_t
         if stats["n"] == 0:
             warehouse.append_ledger(spark, [_ledger_row(load_id, job_id, source, run_ts, state.last_updated_time,
                                                         0, "SUCCESS", None)])
-            return RunResult(load_id, "SUCCESS", 0, state.last_updated_time, None, warehouse.run_rows(spark, -1))
+            return RunResult(load_id, "SUCCESS", 0, state.last_updated_time, None,
+                             spark.createDataFrame([], RAW_SCHEMA))
         # The cursor never moves back (a look-back run may keep only rows before it).
         cursor = max(cursor_after(stats["max_time"]), ms_to_wall_clock(state.cursor_ms))
         landing_rows = conform_to_schema(batch, RAW_SCHEMA,
@@ -232,7 +233,7 @@ def ingest_run(spark: SparkSession, warehouse: Warehouse, docs: DataFrame, run_t
     except Exception as exc:  # the run's failure is data for the ledger
         message = f"{type(exc).__name__}: {exc}"[:2000]
         warehouse.append_ledger(spark, [_ledger_row(load_id, job_id, source, run_ts, None, 0, "FAILURE", message)])
-        return RunResult(load_id, "FAILURE", 0, None, message, warehouse.run_rows(spark, -1))
+        return RunResult(load_id, "FAILURE", 0, None, message, spark.createDataFrame([], RAW_SCHEMA))
     finally:
         parsed_all.unpersist()
         if batch is not None:
