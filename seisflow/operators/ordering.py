@@ -16,8 +16,24 @@ from pyspark.sql import functions as F
 from seisflow.session import new_work_dir
 
 
-def ordinal(df: DataFrame, order: list[str | Column], name: str = "k", partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1, 2, ... following ``order`` (make the order total, e.g. end with a unique key)."""
+def ordinal(df: DataFrame, order: list[str | Column], name: str = "k", partitions: int | None = None,
+            within: list[str] | None = None) -> DataFrame:
+    """Add ``name`` = 1, 2, ... following ``order`` (make the order total, e.g. end with a unique key).
+
+    With ``within`` the numbering restarts for each value of those columns
+    (like ``row_number`` over a window partitioned by them): rows are
+    numbered globally in (within, order) and each group subtracts its own
+    first number, so a group holding most rows still spreads over many
+    tasks.
+    """
+    if within:
+        numbered = ordinal(df, [*within, *order], "_global", partitions)
+        firsts = numbered.groupBy(*within).agg(F.min("_global").alias("_first"))
+        renamed = firsts.withColumnsRenamed({c: f"_w_{c}" for c in within})
+        on = [numbered[c].eqNullSafe(renamed[f"_w_{c}"]) for c in within]
+        return (numbered.join(renamed, on=on, how="inner")
+                .withColumn(name, (F.col("_global") - F.col("_first") + 1).cast("long"))
+                .drop("_global", "_first", *[f"_w_{c}" for c in within]))
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order]

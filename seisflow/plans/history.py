@@ -10,7 +10,8 @@ from seisflow.functions.codes import hemisphere
 from seisflow.functions.keys import surrogate_key
 from seisflow.functions.time import epoch_ms_to_timestamp
 from seisflow.operators.joins import DEFAULT_BROADCAST_KEYS, bounded_broadcast
-from seisflow.operators.latest import current_rows, validity_intervals, version_numbers
+from seisflow.operators.latest import current_rows, validity_intervals
+from seisflow.operators.ordering import ordinal
 from seisflow.schemas import RAW_NAMES
 from seisflow.sources.tables import read_or_empty
 
@@ -21,13 +22,15 @@ def event_version_history(raw: DataFrame) -> DataFrame:
     """Every stored (id, updated) version with its validity interval and version number.
 
     Exact repeats collapse into one version; each version's values come
-    from one of its rows, chosen deterministically.
+    from one of its rows, chosen deterministically.  Intervals and
+    version numbers are computed over range partitions, so an id with a
+    very long history does not land in one task.
     """
     versions = current_rows(raw.where(F.col("id").isNotNull() & F.col("updated").isNotNull()),
                             ["id", "updated"], [], ["time", "mag", "status"])
     timed = versions.withColumn("valid_from", epoch_ms_to_timestamp("updated"))
-    with_expiry = validity_intervals(timed, ["id"], "valid_from", "valid_to", skew_safe=False)
-    numbered = version_numbers(with_expiry, ["id"], "updated")
+    with_expiry = validity_intervals(timed, ["id"], "valid_from", "valid_to")
+    numbered = ordinal(with_expiry, ["updated"], "version", within=["id"])
     return numbered.select(F.col("id").alias("event_id"), F.col("version").cast("int"), "valid_from", "valid_to",
                            epoch_ms_to_timestamp("time").alias("event_timestamp"),
                            F.col("mag").alias("magnitude"), "status")

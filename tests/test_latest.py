@@ -51,3 +51,17 @@ def test_expected_rows_diff_is_a_multiset_difference(spark):
     expected = spark.createDataFrame([(1, "a"), (3, "c")], "x int, y string")
     got = sorted((r.x, r.y, r.side) for r in check_expected_rows(actual, expected, ["x", "y"]).collect())
     assert got == [(1, "a", "unexpected"), (2, "b", "unexpected"), (3, "c", "missing")]
+
+
+def test_ordinal_within_groups_matches_row_number(spark):
+    from pyspark.sql import Window
+
+    from seisflow.operators.ordering import ordinal
+    # One hot group with most rows, small groups, and a NULL group.
+    rows = [("hot", i) for i in range(300)] + [("a", 5), ("a", 2), (None, 7), (None, 1), ("b", 4)]
+    df = spark.createDataFrame(rows, "g string, t int")
+    got = sorted(map(tuple, ordinal(df, ["t"], "n", partitions=6, within=["g"]).select("g", "t", "n").collect()),
+                 key=str)
+    w = Window.partitionBy("g").orderBy("t")
+    expected = sorted(map(tuple, df.withColumn("n", F.row_number().over(w)).collect()), key=str)
+    assert got == expected
