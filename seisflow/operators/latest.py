@@ -75,9 +75,3 @@ def validity_intervals(df: DataFrame, keys: list[str], effective: str,
     return (joined.withColumn(valid_to, F.coalesce(
         F.timestamp_add("MILLISECOND", F.lit(-1), nxt), expiry_sentinel()))
         .drop("_part", "_next", "_next_range_first"))
-
-
-def version_numbers(df: DataFrame, keys: list[str], order: str, name: str = "version") -> DataFrame:
-    """Number the versions of each key 1, 2, ... in ``order``."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order))
-    return df.withColumn(name, F.row_number().over(w))
