@@ -63,3 +63,13 @@ def test_learned_extractor_held_out_accuracy(spark, data_root):
     assert scores.country_agreement >= 0.9 and scores.region_agreement >= 0.85
     names = {r.country_name for r in countries.collect()}
     assert all(r.country is None or r.country in names for r in predicted.collect())
+
+
+def test_learned_location_dimension_agrees_with_labels(spark, small_dir):
+    from seisflow import jobs
+    labels = spark.read.parquet(f"{small_dir}/place_labels.parquet")
+    dim = jobs.dim_location_learned(spark, small_dir)
+    predicted = dim.select(F.col("location").alias("place"), "region", "country").where(F.col("place").isNotNull())
+    scores = label_agreement(predicted, labels).first()
+    assert scores.country_agreement >= 0.95 and scores.region_agreement >= 0.90
+    assert dim.count() == dim.select("location_key").distinct().count()
