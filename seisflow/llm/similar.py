@@ -7,9 +7,9 @@ each: their prefixes.  Texts with equal sets are one node of the search,
 and nodes with equal prefixes and set sizes one group.  Groups that share a
 prefix shingle are candidates; their members are compared in full.
 
-Only components are asked for, so a list of groups that share a shingle is
-first compared with its smallest member.  Pairs that this leaves in
-different components are then compared one by one, so no link is lost.
+Only components are asked for, so each group is first compared with the smallest
+member of one list of groups that share a shingle.  Pairs that this leaves
+in different components are then compared one by one, so no link is lost.
 """
 
 from __future__ import annotations
@@ -33,6 +33,9 @@ PERCENT = 80
 # Frequencies only set the order of shingles, so hashed counters of a fixed number will do.
 COUNTERS = 1 << 20
 _COUNTER_PARTS = 64
+# Slots of a set's profile, which bounds what two sets can have in common.
+PROFILE_SLOTS = 256
+PROFILE_MOST = 65_535
 MAX_BROADCAST_IDS = 500_000
 
 
@@ -72,13 +75,24 @@ def _node(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
+def _profile(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each slot of the hash."""
+    slots = (shingles >> np.uint64(32)).astype(np.int64) % PROFILE_SLOTS
+    return np.minimum(np.bincount(slots, minlength=PROFILE_SLOTS), PROFILE_MOST).astype("<u2").tobytes()
+
+
+def _similar(common: int, sizes: int, percent: int) -> bool:
+    """Whether sets with ``common`` shared shingles and ``sizes`` in total reach the similarity."""
+    return 100 * common >= percent * (sizes - common)
+
+
 def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per row of ``docs``: its node (a digest of its shingle set), set size, prefix and prefix group."""
     frequencies = shingle_frequencies(docs.select("text"), width)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, lambda b: b.column(1)):
-            nodes, sizes, groups, prefixes = [], [], [], []
+            nodes, sizes, groups, prefixes, profiles = [], [], [], [], []
             for s in shingle_sets(batch.column(1), width):
                 order = np.lexsort((s, frequencies[_counter(s)]))
                 prefix = s[order[:len(s) - (len(s) * percent + 99) // 100 + 1]]
@@ -86,15 +100,17 @@ def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 sizes.append(len(s))
                 groups.append(hashlib.blake2b(prefix.tobytes() + len(s).to_bytes(8, "little"), digest_size=16).digest())
                 prefixes.append(prefix.astype(np.int64))
+                profiles.append(_profile(s))
             lengths = np.cumsum([0, *map(len, prefixes)])
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(nodes, pa.binary()), pa.array(sizes, pa.int64()),
                 pa.array(groups, pa.binary()),
-                pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate(prefixes)))],
-                names=["doc_id", "node", "size", "group", "prefix"])
+                pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate(prefixes))),
+                pa.array(profiles, pa.binary())],
+                names=["doc_id", "node", "size", "group", "prefix", "profile"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        cut, "doc_id bigint, node binary, size bigint, group binary, prefix array<bigint>")
+        cut, "doc_id bigint, node binary, size bigint, group binary, prefix array<bigint>, profile binary")
 
 
 def _may_link(left: str, right: str, percent: int) -> Column:
@@ -104,10 +120,30 @@ def _may_link(left: str, right: str, percent: int) -> Column:
     return common * (100 + percent) >= (size + other) * percent
 
 
+def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
+    """Pairs (a, b) with the column ``name`` of either node, as ``x`` and ``y``."""
+    left = values.select(F.col("node").alias("a"), F.col(name).alias("x"))
+    right = values.select(F.col("node").alias("b"), F.col(name).alias("y"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose whole shingle sets are similar."""
-    pairs = stored(pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                   .distinct(), "candidate-pairs")
+    """The pairs (a, b) of nodes whose whole shingle sets are similar.
+
+    Profiles rule most others out first: sets share at most the smaller count
+    of each slot.
+    """
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for a, b in zip(batch.column(2), batch.column(3)):
+                a, b = np.frombuffer(a.as_buffer(), "<u2").astype(int), np.frombuffer(b.as_buffer(), "<u2").astype(int)
+                full = max(a.max(), b.max()) == PROFILE_MOST
+                keep.append(full or _similar(np.minimum(a, b).sum(), a.sum() + b.sum(), percent))
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+    pairs = pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = stored(_with_both(pairs, nodes, "profile").mapInArrow(possible, "a binary, b binary"), "candidate-pairs")
     asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     ids = stored(nodes.join(asked, "node", "left_semi").select(F.col("id").alias("doc_id")).distinct(),
                  "candidate-ids")
@@ -130,14 +166,11 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, p
             keep = []
             for a, b in zip(batch.column(2), batch.column(3)):
                 a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                common = len(a) + len(b) - len(np.union1d(a, b))
-                keep.append(100 * common >= percent * (len(a) + len(b) - common))
+                total = len(a) + len(b)
+                keep.append(_similar(total - len(np.union1d(a, b)), total, percent))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    return stored(pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y")
-                  .mapInArrow(compare, "a binary, b binary"), "links")
+    return stored(_with_both(pairs, sets, "shingles").mapInArrow(compare, "a binary, b binary"), "links")
 
 
 def link_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -152,21 +185,28 @@ def link_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     rows = stored(_prefixes(docs, width, percent), "prefixes")
     # One row per node; copies meet in the map tasks already.
     nodes = stored(rows.where("size > 0").groupBy("node").agg(
-        F.min("doc_id").alias("id"), F.min(F.struct("group", "size")).alias("g")).select("node", "id", "g.*"), "nodes")
+        F.min("doc_id").alias("id"), F.min(F.struct("group", "size", "profile")).alias("g"))
+        .select("node", "id", "g.*"), "nodes")
     groups = stored(nodes.groupBy("group", "size").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("members")),
                     "prefix-groups")
-    prefixes = rows.select("node", "prefix").join(groups, "node").dropDuplicates(["node"])
-    postings = prefixes.select(F.posexplode("prefix").alias("place", "shingle"), "group", "node", "size", "members")
-    shared = postings.groupBy("shingle").agg(F.sum("members").alias("n")).where("n > 1").select("shingle")
-    lists = stored(postings.join(shared, "shingle"), "shared-shingles")
-
-    # First round: the head of each list against the list, and the head of each group against the group.
+    prefixes = (rows.select("node", "prefix").join(groups, "node").dropDuplicates(["node"])
+                .select("group", "size", (F.col("members") > 1).alias("several"), "prefix"))
+    postings = prefixes.select(F.posexplode("prefix").alias("place", "shingle"), "group", "size", "several")
+    shared = postings.groupBy("shingle").agg(F.sum(F.when(F.col("several"), 2).otherwise(1)).alias("n"))
+    lists = stored(postings.drop("several").join(shared.where("n > 1").select("shingle"), "shingle")
+                   .join(groups.select("group", "node"), "group"), "shared-shingles")
+
+    # First round: each group against the head of a list, the one it shares most lists with,
+    # and the members of a group against its head.
     entry = F.struct("node", "size", "place")
     heads = stored(lists.groupBy("shingle").agg(F.min(entry).alias("head")), "list-heads")
-    stars = lists.withColumn("entry", entry).join(heads, "shingle").where(_may_link("entry", "head", percent))
+    stars = (lists.select("shingle", entry.alias("entry")).join(heads, "shingle")
+             .where(_may_link("entry", "head", percent) & (F.col("entry.node") != F.col("head.node")))
+             .groupBy(F.col("entry.node").alias("b"), F.col("head.node").alias("a")).agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("b").agg(F.max(F.struct("n", "a")).alias("most")))
     inside = nodes.select("group", F.col("node").alias("a")).join(
         groups.where("members > 1").select("group", F.col("node").alias("b")), "group")
-    links = _verified(stars.select(F.col("head.node").alias("a"), F.col("entry.node").alias("b"))
+    links = _verified(stars.select(F.col("most.a").alias("a"), "b")
                       .union(inside.select("a", "b")), docs, nodes, width, percent)
     components = connected_components(links)
 
