@@ -29,7 +29,9 @@ LENGTH = 50
 # Length of the strings whose hashes deal out the longer ones.
 INNER = 24
 NO_ID = (1 << 63) - 1
-ROWS = 1 << 16
+# Strings merged at once and in one shard; keys are never parted.
+MERGED_STRINGS = 1 << 13
+SHARD_STRINGS = 1 << 11
 
 
 def string_keys(texts: pa.Array, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -129,9 +131,9 @@ def merge_shards(shards: list[Shard], length: int) -> tuple[np.ndarray, np.ndarr
 
 def earliest_holders(strings: list[bytes], ids: np.ndarray, length: int) -> list[np.ndarray]:
     """For each start in each string: the smallest id of a string that holds the same ``length`` bytes."""
-    shards = [Shard(strings[i:i + ROWS // 64]) for i in range(0, len(strings), ROWS // 64)]
+    shards = [Shard(strings[i:i + SHARD_STRINGS]) for i in range(0, len(strings), SHARD_STRINGS)]
     rows, new, _ = merge_shards(shards, length)
-    string = np.concatenate([s.string + i * (ROWS // 64) for i, s in enumerate(shards)])[rows]
+    string = np.concatenate([s.string + i * SHARD_STRINGS for i, s in enumerate(shards)])[rows]
     place = np.concatenate([s.place for s in shards])[rows]
     sizes = np.array([len(s) - length + 1 for s in strings])
     whole = place < sizes[string]
@@ -211,31 +213,44 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH, keep: list[str
 
     def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def solve(table: pa.Table) -> pa.RecordBatch:
-            found = earliest_holders(table["string"].to_pylist(), table["id"].to_numpy(), length)
+            key, ids = table["key"].to_numpy(), table["id"].to_numpy()
+            # A piece that is alone under its key has no other text to be merged with.
+            alone = np.diff(key, prepend=key[0] - 1) != 0
+            alone[:-1] &= alone[1:]
+            strings = table["string"].to_pylist()
+            found = [np.full(len(s) - length + 1, i) for s, i in zip(strings, ids)]
+            rest = np.flatnonzero(~alone)
+            if len(rest):
+                for i, held in zip(rest, earliest_holders([strings[i] for i in rest], ids[rest], length)):
+                    found[i] = held
             return pa.RecordBatch.from_arrays([table["digest"].combine_chunks(), pa.array(found, pa.list_(pa.int64()))],
                                               names=["piece", "holders"])
 
         # Rows come in order of their key: merge many keys at once, but never part one.
-        waiting: list[pa.RecordBatch] = []
+        waiting = None
         for batch in batches:
-            waiting.append(batch)
-            table = pa.Table.from_batches(waiting)
-            if table.num_rows >= ROWS:
-                key = table["key"].to_numpy()
-                end = int(np.searchsorted(key, key[-1]))
-                if end:
-                    yield solve(table.slice(0, end))
-                    waiting = table.slice(end).to_batches()
-        if waiting:
-            yield solve(pa.Table.from_batches(waiting))
+            table = pa.Table.from_batches([batch])
+            table = table if waiting is None else pa.concat_tables([waiting, table])
+            key = table["key"].to_numpy()
+            at = 0
+            while table.num_rows - at > MERGED_STRINGS:
+                end = int(np.searchsorted(key, key[at + MERGED_STRINGS]))
+                end = end if end > at else int(np.searchsorted(key, key[at], side="right"))
+                if end == table.num_rows:
+                    break
+                yield solve(table.slice(at, end - at))
+                at = end
+            waiting = table.slice(at)
+        if waiting is not None and waiting.num_rows:
+            yield solve(waiting)
 
     held = stored(distinct.repartition("key").sortWithinPartitions("key").mapInArrow(
         holders, "piece binary, holders array<bigint>"), "earliest-holders")
     repeats = (pieces.select("id", "version", "start", "digest").join(held, F.col("digest") == F.col("piece"))
-               .select("id", "version", F.explode(F.filter(F.transform(
-                   "holders", lambda x, i: F.when(x < F.col("id"), F.col("start") + i)), lambda x: x.isNotNull()))
-                   .alias("start"))
-               .groupBy("id", "version").agg(F.collect_set("start").alias("starts")))
+               .select("id", "version", F.filter(F.transform(
+                   "holders", lambda x, i: F.when(x < F.col("id"), F.col("start") + i)), lambda x: x.isNotNull())
+                   .alias("starts")).where(F.size("starts") > 0)
+               .groupBy("id", "version").agg(F.flatten(F.collect_list("starts")).alias("starts")))
     # A text that an earlier document has in full goes in full.
     firsts = stored(texts.groupBy("version").agg(F.min("id").alias("first")), "text-firsts")
     copies = texts.select("id", "version").distinct().join(firsts, "version").where("id > first")
