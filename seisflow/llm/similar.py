@@ -173,6 +173,24 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, p
     return stored(_with_both(pairs, sets, "shingles").mapInArrow(compare, "a binary, b binary"), "links")
 
 
+def _list_parts(nodes: DataFrame, lists: DataFrame, components: DataFrame,
+                turn: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Members of each list; those outside its largest component; and one of that component, by turns."""
+    placed = stored(nodes.join(components, "node", "left").select(
+        "group", "node", F.coalesce("component", "node").alias("component")), "placed-nodes")
+    members = stored(lists.drop("node").join(placed, "group").select(
+        "shingle", "component", F.struct("node", "size", "place").alias("entry")), "list-members")
+    order = F.struct(F.xxhash64("entry.node", F.lit(turn)).alias("order"), "entry")
+    largest = stored(members.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("one"))
+                     .groupBy("shingle").agg(F.max(F.struct("n", "component", "one")).alias("top"),
+                                             F.count(F.lit(1)).alias("parts")).where("parts > 1")
+                     .select("shingle", F.col("top.component").alias("largest"), F.col("top.one.entry").alias("head")),
+                     "mixed-lists")
+    rest = stored(members.join(largest.drop("head"), "shingle").where("component != largest").select(
+        "shingle", F.col("component").alias("other"), F.col("entry").alias("rest")), "list-rests")
+    return members, rest, largest.select("shingle", "head")
+
+
 def link_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """Components of documents (doc_id, text) under similarity of ``percent`` or more.
 
@@ -210,17 +228,28 @@ def link_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
                       .union(inside.select("a", "b")), docs, nodes, width, percent)
     components = connected_components(links)
 
-    # Second round: expand groups to members, and compare pairs of a list that are still apart.
-    placed = stored(nodes.join(components, "node", "left").select(
-        "group", "node", F.coalesce("component", "node").alias("component")), "placed-nodes")
-    members = stored(lists.drop("node").join(placed, "group").select(
-        "shingle", "component", F.struct("node", "size", "place").alias("entry")), "list-members")
-    largest = stored(members.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle").agg(
-        F.max(F.struct("n", "component")).alias("top"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-        .select("shingle", F.col("top.component").alias("largest")), "mixed-lists")
-    # Pairs inside the largest component of a list need no look, so a list of copies stays short.
-    rest = stored(members.join(largest, "shingle").where("component != largest").select(
-        "shingle", F.col("component").alias("other"), F.col("entry").alias("rest")), "list-rests")
+    # More rounds: expand groups to members, and compare what is outside the largest component of
+    # a list with one of its members, another one each round, as long as that links many.
+    turn = 0
+    while True:
+        turn += 1
+        members, rest, heads = _list_parts(nodes, lists, components, turn)
+        pairs = stored(rest.join(heads, "shingle").where(_may_link("rest", "head", percent))
+                       .groupBy(F.col("rest.node").alias("b")).agg(F.min(F.struct(
+                           F.xxhash64("head.node", "rest.node", F.lit(turn)).alias("order"), "head.node")).alias("h"))
+                       .select(F.col("h.node").alias("a"), "b"), "round-pairs")
+        found = _verified(pairs, docs, nodes, width, percent)
+        n_found = found.count()
+        if n_found:
+            links = links.union(found)
+            components = connected_components(links)
+        if 10 * n_found <= pairs.count():
+            break
+
+    # Last round: all pairs of a list that are still apart.  Pairs inside its largest component
+    # need no look, so a list of copies stays short.
+    if n_found:
+        members, rest, _ = _list_parts(nodes, lists, components, turn)
     apart = members.join(rest, "shingle").where("component != other").where(_may_link("entry", "rest", percent))
     more = _verified(apart.select(F.col("entry.node").alias("a"), F.col("rest.node").alias("b")), docs, nodes, width,
                      percent)
