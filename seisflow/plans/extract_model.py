@@ -58,7 +58,7 @@ def place_features(df: DataFrame, place_col: str = "place") -> DataFrame:
         F.concat(F.lit("comma:"), F.col("_has_comma").cast("string")),
         F.concat(F.lit("last:"), F.element_at(words, -1)),
         F.concat(F.lit("first:"), F.element_at(words, 1)),
-        F.concat(F.lit("words:"), F.least(F.size(words), F.lit(6)).cast("string")),
+        F.concat(F.lit("words:"), F.size(words).cast("string")),
         F.concat(F.lit("region_suffix:"), F.lower(F.trim(place)).endswith(" region").cast("string")),
         F.concat(F.lit("coast:"), F.lower(place).contains("off the coast of").cast("string")),
     )

@@ -231,7 +231,7 @@ def ingest_run(spark: SparkSession, warehouse: Warehouse, docs: DataFrame, run_t
     except IngestInterrupted:
         raise
     except Exception as exc:  # the run's failure is data for the ledger
-        message = f"{type(exc).__name__}: {exc}"[:2000]
+        message = f"{type(exc).__name__}: {exc}"
         warehouse.append_ledger(spark, [_ledger_row(load_id, job_id, source, run_ts, None, 0, "FAILURE", message)])
         return RunResult(load_id, "FAILURE", 0, None, message, spark.createDataFrame([], RAW_SCHEMA))
     finally:

@@ -203,9 +203,12 @@ FACT_PARTITION_COLUMN = "event_month"
 
 
 def write_fact(fact: DataFrame, path: str) -> None:
-    """Fully rebuild the stored fact, partitioned by event month (NULL dates in their own folder)."""
+    """Fully rebuild the stored fact, partitioned by event month (NULL dates in their own folder).
+
+    Adaptive execution gives a month with many events to several tasks.
+    """
     (fact.withColumn(FACT_PARTITION_COLUMN, F.date_format("date_key", "yyyy-MM"))
-     .repartition(FACT_PARTITION_COLUMN)
+     .hint("rebalance", F.col(FACT_PARTITION_COLUMN))
      .write.mode("overwrite").partitionBy(FACT_PARTITION_COLUMN).parquet(path))
 
 

@@ -69,22 +69,18 @@ FEED_DOCUMENT_SCHEMA = T.StructType([
 
 
 def feature_json_schema() -> T.StructType:
-    """JSON schema of a FeatureCollection as the feed parser reads it.
+    """JSON schema of one feature as the feed parser reads it.
 
     Every scalar is read as text: Spark's JSON reader keeps the literal
     text of a number in a string field, so ``5.5`` and ``"5.5"`` both
-    arrive as ``"5.5"`` and one ``try_cast`` gives the typed value.
+    arrive as ``"5.5"`` and one cast gives the typed value.
     """
     props = [("magType" if n == "magtype" else n) for n in RAW_FEED_NAMES
              if n not in ("id", "longitude", "latitude", "depth")]
     properties = T.StructType([T.StructField(p, T.StringType()) for p in props])
     geometry = T.StructType([T.StructField("coordinates", T.ArrayType(T.StringType()))])
-    feature = T.StructType([
+    return T.StructType([
         T.StructField("id", T.StringType()),
         T.StructField("properties", properties),
         T.StructField("geometry", geometry),
     ])
-    return T.StructType([
-        T.StructField("features", T.ArrayType(feature)),
-        T.StructField("_corrupt_record", T.StringType()),
-    ])

@@ -2,15 +2,17 @@
 
 A fetched document is classified once (``parse_feed_documents``) and its
 features are exploded into one flat row each (``flatten_features``).
-Parsing runs inside the JVM with ``from_json``; every scalar is read as
-text and cast with ``try_cast`` so that a magnitude sent as ``"5.5"``
-gives 5.5 and other text gives NULL instead of failing the batch.
+Parsing runs inside the JVM with ``from_json``.  A document is split into
+the texts of its features first and each feature is parsed by itself, so an
+odd one never costs its neighbours.  Every scalar is read as text: a
+magnitude sent as ``"5.5"`` gives 5.5 and other text gives NULL.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seisflow.schemas import RAW_FEED_COLUMNS, feature_json_schema
 
@@ -18,9 +20,22 @@ OUTCOMES = ["http_error", "no_body", "not_json", "no_features", "empty", "ok"]
 UNUSABLE_OUTCOMES = ["http_error", "no_body", "not_json"]
 
 
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?$"
+
+
 def _parsed(body: Column) -> Column:
-    return F.from_json(body, feature_json_schema(),
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
+    return F.from_json(body, "features array<string>, _corrupt_record string",
+                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
+                        "allowSingleQuotes": "false"})
+
+
+def number(text: Column, dtype: T.DataType) -> Column:
+    """The number that ``text`` spells as JSON does, else NULL; whole types take ``3.0`` but not ``3.5``."""
+    spelled = F.when(text.rlike(JSON_NUMBER), text)
+    if isinstance(dtype, T.DoubleType):
+        return spelled.try_cast(dtype)
+    exact = spelled.try_cast("decimal(38,9)")
+    return F.when(exact == F.floor(exact), exact.try_cast(dtype))
 
 
 def parse_feed_documents(docs: DataFrame, keep_features: bool = False) -> DataFrame:
@@ -30,11 +45,14 @@ def parse_feed_documents(docs: DataFrame, keep_features: bool = False) -> DataFr
     200), ``no_body``, ``not_json`` (not one JSON object), ``no_features``
     (member missing or null), ``empty`` (empty list), else ``ok``.
     ``feature_count`` is 0 unless ``ok``.  With ``keep_features`` the
-    parsed ``features`` array is kept for flattening.
+    texts of the features are kept for flattening.
     """
     parsed = docs.withColumn("_doc", F.when(
         (F.col("http_status") == 200) & F.col("body").isNotNull(), _parsed(F.col("body"))))
-    is_object = F.json_object_keys(F.col("body")).isNotNull() & F.col("_doc._corrupt_record").isNull()
+    # As the only element of a list, so that text or a second object after the first shows.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    is_object = F.coalesce(alone & F.json_object_keys(F.col("body")).isNotNull()
+                           & F.col("_doc._corrupt_record").isNull(), F.lit(False))
     feats = F.col("_doc.features")
     outcome = (F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), "http_error")
                .when(F.col("body").isNull(), "no_body")
@@ -72,8 +90,9 @@ def flatten_parsed(parsed: DataFrame, extra: list[str] | None = None) -> DataFra
     # ``features`` is NULL unless the outcome is ``ok``.  The outer explode keeps Spark from
     # inferring a non-empty-array filter and pushing it below the parse, which would evaluate
     # the JSON parse several times per document; the padding rows are dropped after it.
-    exploded = (parsed.select("doc_id", *extra, F.posexplode_outer("features").alias("feature_index", "f"))
-                .where(F.col("feature_index").isNotNull()))
+    exploded = (parsed.select("doc_id", *extra, F.posexplode_outer("features").alias("feature_index", "text"))
+                .where(F.col("feature_index").isNotNull())
+                .withColumn("f", F.from_json("text", feature_json_schema())))
     cols = [F.col("doc_id"), F.col("feature_index").cast("int").alias("feature_index")]
     cols += [F.col(c) for c in extra]
     coords = F.col("f.geometry.coordinates")
@@ -84,7 +103,7 @@ def flatten_parsed(parsed: DataFrame, extra: list[str] | None = None) -> DataFra
             src = F.get(coords, ["longitude", "latitude", "depth"].index(name))
         else:
             src = F.col("f.properties." + ("magType" if name == "magtype" else name))
-        cols.append((src if dtype.simpleString() == "string" else src.try_cast(dtype)).alias(name))
+        cols.append((src if dtype.simpleString() == "string" else number(src, dtype)).alias(name))
     return exploded.select(*cols)
 
 

@@ -99,3 +99,16 @@ def test_enrich_distinct_computes_once_per_value(spark):
 
     got = sorted((r.k, r.n) for r in enrich_distinct(df, "k", fn).collect() if r.k)
     assert got == [("a", 1), ("a", 1), ("b", 1)] and seen == [3]
+
+
+def test_odd_bodies_and_features(spark):
+    """Bodies made up for the test: only one whole JSON object counts, and an odd feature stays by itself."""
+    feature = '{"id":"a","properties":{"mag":"%s","time":%s,"felt":%s},"geometry":%s}'
+    good = '{"features":[%s,%s,null]}' % (feature % ("5.5", "3.0", "2.5", '"n/a"'),
+                                          feature % ("NaN", "1700000000000", "7", '{"coordinates":[1,2]}'))
+    bodies = [good, good + " trailing", good + good, good.replace('"', "'"), '{"features":[{"properties":{"mag":"5.5d"}}]}']
+    docs = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "doc_id bigint, http_status int, body string")
+    outcomes = [r["outcome"] for r in parse_feed_documents(docs).orderBy("doc_id").collect()]
+    assert outcomes == ["ok", "not_json", "not_json", "not_json", "ok"]
+    rows = flatten_features(docs).orderBy("doc_id", "feature_index").select("mag", "time", "felt", "longitude").collect()
+    assert [tuple(r) for r in rows] == [(5.5, 3, None, None), (None, 1700000000000, 7, 1.0), (None,) * 4, (None,) * 4]
