@@ -30,5 +30,8 @@ def publish_view(spark: SparkSession, mart: DataFrame, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def publish_views(spark: SparkSession, marts: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {view: publish_view(spark, marts[mart], view) for view, mart in VIEW_OF.items()}
+def publish_stored_view(spark: SparkSession, path: str, columns: list[str], name: str) -> DataFrame:
+    """Publish columns of the stored mart at ``path``; the view reads whatever the folder holds when asked."""
+    listed = ", ".join(f"`{c}`" for c in columns)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT {listed} FROM parquet.`{path}`")
+    return spark.table(name)
