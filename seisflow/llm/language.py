@@ -45,8 +45,10 @@ def trigram_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def train_text_model(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> tuple[list[str], np.ndarray]:
     """Languages and the log probability of every trigram slot in each, from (doc_id, text, lang) rows."""
-    sample = (labelled.where("lang is not null and text is not null")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).select("lang", "text"))
+    usable = labelled.where("doc_id is not null and lang is not null and text is not null")
+    # Ids are chosen first, so that no task gathers texts; there are at most ``most`` to broadcast.
+    chosen = usable.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    sample = usable.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
