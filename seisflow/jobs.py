@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from seisflow.operators.quality import Suite, run_checks
 from seisflow.plans import (
-    checks, extract, extract_model, history, ingest, marts, replay, reports, staging, views, warehouse,
+    catalog, checks, extract, extract_model, history, identity, ingest, marts, reconcile, replay, reports, sequences,
+    slices, staging, views, warehouse,
 )
 from seisflow.schemas import RAW_FEED_NAMES
-from seisflow.session import new_work_dir
+from seisflow.session import new_work_dir, stored
 from seisflow.sources.feed import flatten_features, parse_feed_documents
 from seisflow.sources.seed import seed_code_conflicts
 from seisflow.sources.tables import InputTables, Warehouse
@@ -42,6 +43,11 @@ def _marts(spark, data_dir, run_ts=None) -> dict[str, DataFrame]:
     return marts.build_marts(spark, raw, _seed(spark, data_dir), _t(spark, data_dir, "country_names"), run_ts)
 
 
+def _stored_marts(spark, data_dir) -> dict[str, DataFrame]:
+    """The five marts, each built and written once."""
+    return {name: stored(df, name) for name, df in _marts(spark, data_dir).items()}
+
+
 def _stored(spark: SparkSession, df: DataFrame, name: str, layer: str = "marts") -> DataFrame:
     """Write ``df`` as a fully rebuilt table and return the stored rows."""
     path = f"{new_work_dir(spark, 'warehouse')}/{layer}/{name}"
@@ -234,7 +240,7 @@ def check_coordinate_ranges(spark, data_dir):
 
 
 def check_fact_relationships(spark, data_dir):
-    m = _marts(spark, data_dir)
+    m = _stored_marts(spark, data_dir)
     return checks.check_fact_relationships(m["fact_seismic_event"], m)
 
 
@@ -251,7 +257,14 @@ def check_country_not_in_region(spark, data_dir):
 def run_quality_checks(spark, data_dir):
     raw = _t(spark, data_dir, "quake_history")
     return checks.run_quality_checks(spark, _seed(spark, data_dir), staging.build_staging(raw),
-                                     _marts(spark, data_dir))
+                                     _stored_marts(spark, data_dir))
+
+
+def check_presentation_views(spark, data_dir):
+    """Publish the five views over stored marts and run every check declared for them."""
+    m = _stored_marts(spark, data_dir)
+    published = {view: views.publish_view(spark, m[mart], view) for view, mart in views.VIEW_OF.items()}
+    return run_checks(spark, checks.presentation_suite(published))
 
 
 def extract_place_gazetteer(spark, data_dir):
@@ -282,15 +295,14 @@ def feed_since_cursor(spark, data_dir):
 
 def append_unseen_events(spark, data_dir):
     """Append the fetched rows whose id raw history lacks; return them as appended."""
-
     wh = _warehouse(spark, data_dir)
     state = ingest.read_ledger_state(wh.ledger(spark))
     unseen = ingest.unseen_events(flatten_features(_docs(spark, data_dir)), wh.raw_history(spark))
     batch_path = f"{wh.root}/unseen_batch"
     unseen.write.mode("overwrite").parquet(batch_path)
     batch = spark.read.parquet(batch_path)
-    (batch.select(*RAW_FEED_NAMES, F.current_timestamp().alias("dwh_create_timestamp"))
-     .write.mode("append").parquet(f"{wh.raw_dir}/load_id={state.next_load_id}"))
+    wh.append_raw(spark, batch.select(*RAW_FEED_NAMES, F.current_timestamp().alias("dwh_create_timestamp")),
+                  state.next_load_id)
     return batch.select("doc_id", "feature_index", "id", "updated")
 
 
@@ -423,6 +435,55 @@ def build_warehouse_fail_fast(spark, data_dir):
     return warehouse.layer_report_frame(spark, report)
 
 
+def fact_seismic_event_view_sql(spark, data_dir):
+    """Publish the fact and its view by name; the view outlives the session and follows rebuilds."""
+    raw = _t(spark, data_dir, "quake_history")
+    catalog.publish_table(spark, marts.fact_seismic_event(marts.fact_input(raw)), catalog.MARTS, "fact_seismic_event")
+    catalog.publish_named_view(spark, "fact_seismic_event_view")
+    return spark.table(f"{catalog.PRESENTATION}.fact_seismic_event_view")
+
+
+def publish_warehouse_catalog(spark, data_dir):
+    """Publish every model by name, ingest new events, rebuild, and count all objects before and after."""
+    wh, seed, countries = _warehouse(spark, data_dir), _seed(spark, data_dir), _t(spark, data_dir, "country_names")
+    catalog.publish_table(spark, seed, catalog.STAGING, "magnitude_methods")
+    catalog.publish_models(spark, wh.raw_history(spark), seed, countries)
+    for view in views.VIEW_OF:
+        catalog.publish_named_view(spark, view)
+    first = catalog.count_objects(spark)
+    ingest.ingest_run(spark, wh, _docs(spark, data_dir))
+    catalog.publish_models(spark, wh.raw_history(spark), seed, countries)
+    rebuilt = catalog.count_objects(spark)
+    return spark.createDataFrame(
+        [(schema, name, kind, first[name], rebuilt[name]) for schema, name, kind in catalog.catalog_objects(spark)],
+        "schema_name string, object_name string, object_type string, first_rows bigint, rebuilt_rows bigint")
+
+
+# ---- events across networks, in space and over time ----
+
+def ingest_from_cursor(spark, data_dir):
+    return slices.ingest_from_cursor(spark, _warehouse(spark, data_dir), _t(spark, data_dir, "feed_slices"))
+
+
+def resolve_event_ids(spark, data_dir):
+    fetched = slices.slice_features(slices.parse_slices(_t(spark, data_dir, "feed_slices")))
+    return identity.resolve_event_ids(_t(spark, data_dir, "quake_history").select("id", "ids").union(
+        fetched.select("id", "ids")))
+
+
+def seismic_sequences(spark, data_dir):
+    return sequences.seismic_sequences(fact_seismic_event(spark, data_dir))
+
+
+def reconcile_fact(spark, data_dir):
+    return reconcile.reconcile_fact(fact_seismic_event(spark, data_dir), _t(spark, data_dir, "quake_history"),
+                                    flatten_features(_docs(spark, data_dir)))
+
+
+def reconcile_ledger(spark, data_dir):
+    return reconcile.reconcile_ledger(_t(spark, data_dir, "ingest_ledger"), _t(spark, data_dir, "quake_history"))
+
+
 # ---- learned place extraction ----
 
 def extract_place_model(spark, data_dir):

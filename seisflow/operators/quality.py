@@ -122,11 +122,20 @@ class Suite:
         return self
 
 
+def _stacked(model: str, checks: list[Check], wide: DataFrame) -> DataFrame:
+    """One row per check from one row that holds its failures as ``c0``, ``c1``, ..."""
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(c.check_name).alias("check_name"), F.lit(c.column_name).alias("column_name"),
+                 F.col(f"c{i}").cast("long").alias("failures")) for i, c in enumerate(checks)]))
+    return wide.select(stacked.alias("s")).select(F.lit(model).alias("model"), "s.check_name", "s.column_name",
+                                                  "s.failures")
+
+
 def run_checks(spark: SparkSession, suite: Suite) -> DataFrame:
     """Evaluate every check: model, check_name, column_name, failures, status.
 
-    Row checks of one model share one aggregate; distinct-value checks use
-    ``count(DISTINCT CASE WHEN ...)``.
+    Row checks of one model share one aggregate.  Values outside a list are
+    picked out first, so that only they are made distinct.
     """
     parts: list[DataFrame] = []
     by_model: dict[str, list[Check]] = {}
@@ -138,19 +147,19 @@ def run_checks(spark: SparkSession, suite: Suite) -> DataFrame:
                 F.lit(chk.model).alias("model"), F.lit(chk.check_name).alias("check_name"),
                 F.lit(chk.column_name).alias("column_name"), F.col("failures").cast("long")))
     for model, checks in by_model.items():
-        aggs = []
-        for i, chk in enumerate(checks):
-            if chk.distinct_of is not None:
-                aggs.append(F.count_distinct(F.when(chk.condition, chk.distinct_of)).alias(f"c{i}"))
-            else:
-                aggs.append(F.count_if(F.coalesce(chk.condition, F.lit(False))).alias(f"c{i}"))
-        wide = suite.models[model].agg(*aggs)
-        stacked = F.explode(F.array(*[
-            F.struct(F.lit(chk.check_name).alias("check_name"), F.lit(chk.column_name).alias("column_name"),
-                     F.col(f"c{i}").cast("long").alias("failures"))
-            for i, chk in enumerate(checks)]))
-        parts.append(wide.select(stacked.alias("s")).select(
-            F.lit(model).alias("model"), "s.check_name", "s.column_name", "s.failures"))
+        df = suite.models[model]
+        rows = [c for c in checks if c.distinct_of is None]
+        values = [c for c in checks if c.distinct_of is not None]
+        if rows:
+            parts.append(_stacked(model, rows, df.agg(*[
+                F.count_if(F.coalesce(c.condition, F.lit(False))).alias(f"c{i}") for i, c in enumerate(rows)])))
+        if values:
+            found = F.array_compact(F.array(*[
+                F.when(c.condition, F.struct(F.lit(i).alias("i"), c.distinct_of.cast("string").alias("value")))
+                for i, c in enumerate(values)]))
+            bad = df.select(F.explode(found).alias("f")).select("f.i", "f.value").distinct()
+            parts.append(_stacked(model, values, bad.agg(*[
+                F.count_if(F.col("i") == i).alias(f"c{i}") for i in range(len(values))])))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -162,6 +162,25 @@ def _mart_checks(s: Suite, marts: dict[str, DataFrame]) -> None:
     s.table_check("fact_seismic_event", "min_magnitude", "magnitude", check_min_magnitude(fact))
 
 
+def presentation_suite(views: dict[str, DataFrame]) -> Suite:
+    """The checks declared for the presentation views."""
+    s = Suite(models=views)
+    s.not_null("dim_date_view", *views["dim_date_view"].columns)
+    s.not_null("dim_event_classification_view", "event_class_key", "event_type", "magnitude_type_code")
+    s.not_null("dim_location_view", "location_key", "location")
+    s.not_null("dim_alert_status_view", "alert_status_key")
+    s.not_null("fact_seismic_event_view", "event_key", "event_id", "date_key", "location_key", "event_class_key",
+               "alert_status_key", "event_timestamp")
+    for view, key in [("dim_date_view", "date_key"), ("dim_event_classification_view", "event_class_key"),
+                      ("dim_location_view", "location_key"), ("dim_alert_status_view", "alert_status_key"),
+                      ("fact_seismic_event_view", "event_key")]:
+        s.unique(view, key)
+    s.accepted_values("dim_event_classification_view", "magnitude_band", MAGNITUDE_BAND_LABELS)
+    s.accepted_values("dim_location_view", "lat_hemisphere", ["N", "S"])
+    s.accepted_values("dim_location_view", "lon_hemisphere", ["E", "W"])
+    for flag in ("reviewed_by_human_flag", "tsunami_flag", "felt_by_human_flag"):
+        s.accepted_values("dim_alert_status_view", flag, ["Y", "N"])
+    return s
 
 
 LAYER_OF_MODEL = {

@@ -16,10 +16,11 @@ never shuffled.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seisflow.functions.time import next_cursor
@@ -166,9 +167,26 @@ def _ledger_row(load_id, job_id, source, run_ts, cursor, rows, status, error) ->
             rows, status, error)
 
 
-def _quarantine(spark, warehouse: Warehouse, load_id: int, rows: DataFrame) -> None:
-    (rows.withColumn("load_id", F.lit(load_id).cast("long"))
+def success_row(load_id, job_id, source, run_ts, cursor, rows) -> tuple:
+    return _ledger_row(load_id, job_id, source, run_ts, cursor, rows, "SUCCESS", None)
+
+
+def log_failure(spark: SparkSession, warehouse: Warehouse, load_id: int, job_id: str, source: str,
+                run_ts: dt.datetime, error: Exception, attempt: str | None) -> str:
+    """Take back what the failed run appended, if anything, and log its FAILURE; returns the message."""
+    if attempt is not None:
+        warehouse.empty_attempt(spark, attempt)
+    message = f"{type(error).__name__}: {error}"
+    warehouse.append_ledger(spark, [_ledger_row(load_id, job_id, source, run_ts, None, 0, "FAILURE", message)])
+    return message
+
+
+def _quarantine(spark, warehouse: Warehouse, load_id: int, rows: DataFrame) -> DataFrame:
+    """Store the documents set aside by this attempt at a run; returns their ids as stored."""
+    attempt = uuid.uuid4().hex
+    (rows.withColumn("load_id", F.lit(load_id).cast("long")).withColumn("attempt", F.lit(attempt))
      .write.mode("append").parquet(warehouse.quarantine_dir))
+    return spark.read.parquet(warehouse.quarantine_dir).where(F.col("attempt") == attempt).select("doc_id")
 
 
 def ingest_run(spark: SparkSession, warehouse: Warehouse, docs: DataFrame, run_ts: dt.datetime | None = None,
@@ -181,8 +199,8 @@ def ingest_run(spark: SparkSession, warehouse: Warehouse, docs: DataFrame, run_t
     quarantined whole; the run goes on without them, and fails when no
     fetched document is usable.  No kept row: an
     empty SUCCESS that carries the previous cursor and writes nothing
-    else.  Any other error logs FAILURE with its message and appends
-    nothing.  ``stop_before_log`` stops the run after the raw append and
+    else.  Any other error logs FAILURE with its message; rows that the run
+    had appended by then are taken back.  ``stop_before_log`` stops the run after the raw append and
     before the ledger row, as a crash would.  With a ``lookback`` the run
     keeps rows from (cursor - lookback) on, so late-reported events are
     still stored, and logs the greater of the previous cursor and its own.
@@ -190,7 +208,7 @@ def ingest_run(spark: SparkSession, warehouse: Warehouse, docs: DataFrame, run_t
     run_ts = run_ts or _utc_now()
     state = read_ledger_state(warehouse.ledger(spark), job_id, source)
     load_id = state.next_load_id
-    batch = None
+    batch, attempt = None, None
     parsed_all = parse_feed_documents(spread(docs), keep_features=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         parsed = parsed_all.select("doc_id", "outcome")
@@ -200,8 +218,7 @@ def ingest_run(spark: SparkSession, warehouse: Warehouse, docs: DataFrame, run_t
         quarantined = (parsed.where(F.col("outcome").isin(UNUSABLE_OUTCOMES))
                        .select("doc_id", F.col("outcome").alias("reason"))
                        .unionByName(bad_docs.select("doc_id", F.lit("length_limit").alias("reason"))))
-        _quarantine(spark, warehouse, load_id, quarantined)
-        held = spark.read.parquet(warehouse.quarantine_dir).where(F.col("load_id") == load_id).select("doc_id")
+        held = _quarantine(spark, warehouse, load_id, quarantined)
         fetched = parsed.agg(F.count(F.lit(1)).alias("n")).first()["n"]
         held_count = held.distinct().count()
         if fetched > 0 and held_count == fetched:
@@ -209,8 +226,7 @@ def ingest_run(spark: SparkSession, warehouse: Warehouse, docs: DataFrame, run_t
         batch = kept.join(held, "doc_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
         stats = batch.agg(F.count(F.lit(1)).alias("n"), F.max("time").alias("max_time")).first()
         if stats["n"] == 0:
-            warehouse.append_ledger(spark, [_ledger_row(load_id, job_id, source, run_ts, state.last_updated_time,
-                                                        0, "SUCCESS", None)])
+            warehouse.append_ledger(spark, [success_row(load_id, job_id, source, run_ts, state.last_updated_time, 0)])
             return RunResult(load_id, "SUCCESS", 0, state.last_updated_time, None,
                              spark.createDataFrame([], RAW_SCHEMA))
         # The cursor never moves back (a look-back run may keep only rows before it).
@@ -219,20 +235,15 @@ def ingest_run(spark: SparkSession, warehouse: Warehouse, docs: DataFrame, run_t
                                          defaults={"dwh_create_timestamp": F.lit(run_ts).cast("timestamp")})
         landing_rows.write.mode("overwrite").parquet(warehouse.landing_dir)
         landing = warehouse.landing(spark)
-        appended = unseen_events(landing, warehouse.raw_history(spark))
-        obs = Observation(f"appended_{load_id}")
-        (appended.observe(obs, F.count(F.lit(1)).alias("rows"))
-         .write.mode("append").parquet(f"{warehouse.raw_dir}/load_id={load_id}"))
-        rows = int(obs.get["rows"])
+        attempt, rows = warehouse.append_raw(spark, unseen_events(landing, warehouse.raw_history(spark)), load_id)
         if stop_before_log:
             raise IngestInterrupted(f"run {load_id} stopped after appending {rows} rows")
-        warehouse.append_ledger(spark, [_ledger_row(load_id, job_id, source, run_ts, cursor, rows, "SUCCESS", None)])
-        return RunResult(load_id, "SUCCESS", rows, cursor, None, warehouse.run_rows(spark, load_id))
+        warehouse.append_ledger(spark, [success_row(load_id, job_id, source, run_ts, cursor, rows)])
+        return RunResult(load_id, "SUCCESS", rows, cursor, None, spark.read.schema(RAW_SCHEMA).parquet(attempt))
     except IngestInterrupted:
         raise
     except Exception as exc:  # the run's failure is data for the ledger
-        message = f"{type(exc).__name__}: {exc}"
-        warehouse.append_ledger(spark, [_ledger_row(load_id, job_id, source, run_ts, None, 0, "FAILURE", message)])
+        message = log_failure(spark, warehouse, load_id, job_id, source, run_ts, exc, attempt)
         return RunResult(load_id, "FAILURE", 0, None, message, spark.createDataFrame([], RAW_SCHEMA))
     finally:
         parsed_all.unpersist()

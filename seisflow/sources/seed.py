@@ -5,20 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seisflow.operators.conform import violates_limits
+from seisflow.operators.quality import Suite, run_checks
 from seisflow.schemas import SEED_SCHEMA
+from seisflow.sources.tables import Warehouse
 
 
-def load_seed(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
-    """Load a seed with declared text columns; values are not trimmed or re-cased.
+# Longest code and description, in code points.
+SEED_LIMITS = {"magnitude_type_code": 20, "magnitude_type_desc": 100}
+# Values keep their blanks, quotes and line breaks; a quote inside a value is doubled.
+CSV_FORMAT = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
+              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-    ``fmt`` is ``csv`` (headed file, as seeds are usually kept) or
-    ``parquet``.
+
+def load_seed(spark: SparkSession, path: str, warehouse: Warehouse) -> DataFrame:
+    """Load the seed from headed CSV as text columns and return it as stored.
+
+    Values are neither trimmed nor re-cased.  Records with a value over its
+    limit go to ``seed_quarantine`` whole; the not-NULL check of both columns
+    is written to ``seed_checks``.
     """
-    if fmt == "csv":
-        df = spark.read.schema(SEED_SCHEMA).option("header", True).csv(path)
-    else:
-        df = spark.read.parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in SEED_SCHEMA.fields])
+    records = spark.read.schema(SEED_SCHEMA).options(**CSV_FORMAT, multiLine="true").csv(path)
+    too_long = F.coalesce(violates_limits(SEED_LIMITS), F.lit(False))
+    records.where(too_long).write.mode("overwrite").parquet(warehouse.table_path("seed_quarantine"))
+    target = warehouse.table_path("magnitude_methods")
+    records.where(~too_long).write.mode("overwrite").parquet(target)
+    seed = spark.read.schema(SEED_SCHEMA).parquet(target)
+    suite = Suite(models={"magnitude_methods": seed}).not_null("magnitude_methods", *SEED_LIMITS)
+    run_checks(spark, suite).write.mode("overwrite").parquet(warehouse.table_path("seed_checks"))
+    return seed
 
 
 def seed_code_conflicts(seed: DataFrame) -> DataFrame:

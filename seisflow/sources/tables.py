@@ -8,9 +8,10 @@ a Parquet folder under one root.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,29 +91,43 @@ class Warehouse:
     def stream_dir(self) -> str:
         return self.table_path("raw_history_stream")
 
-    def stream_appends(self, spark: SparkSession, exclude_epoch: int | None = None) -> DataFrame:
-        """Raw rows appended by the document stream, one folder per micro-batch epoch."""
-        schema = T.StructType(RAW_SCHEMA.fields + [T.StructField("epoch", T.LongType())])
+    def stream_appends(self, spark: SparkSession) -> DataFrame:
+        """Raw rows appended by the document stream, one folder per micro-batch epoch.
+
+        An event belongs to the document that arrived first.  When that one is read in a
+        later micro-batch than another, the rows of the other no longer count.
+        """
+        schema = T.StructType([*RAW_SCHEMA.fields, T.StructField("arrived_at", T.TimestampType()),
+                               T.StructField("doc_id", T.LongType()), T.StructField("epoch", T.LongType())])
         spark.createDataFrame([], schema).write.partitionBy("epoch").mode("ignore").parquet(self.stream_dir)
         df = spark.read.schema(schema).parquet(self.stream_dir)
-        if exclude_epoch is not None:
-            df = df.where(F.col("epoch") != exclude_epoch)
-        return df.select(*RAW_NAMES)
-
-    def raw_history(self, spark: SparkSession, exclude_stream_epoch: int | None = None) -> DataFrame:
-        """All stored raw rows: carried-over history, appended runs and stream batches."""
-        appended = self.appended_raw(spark).select(*RAW_NAMES).unionByName(
-            self.stream_appends(spark, exclude_stream_epoch))
+        if not df.inputFiles():
+            return df.select(*RAW_NAMES)
+        arrival = F.struct("arrived_at", "doc_id")
+        first = df.groupBy(F.col("id").alias("_id")).agg(F.min(arrival).alias("_first"))
+        return df.join(first, (F.col("id") == F.col("_id")) & (arrival == F.col("_first"))).select(*RAW_NAMES)
+
+    def raw_history(self, spark: SparkSession, with_stream: bool = True) -> DataFrame:
+        """All stored raw rows: carried-over history, appended runs and, unless left out, stream batches."""
+        appended = self.appended_raw(spark).select(*RAW_NAMES)
+        if with_stream:
+            appended = appended.unionByName(self.stream_appends(spark))
         if self.history_path is None:
             return appended
         base = spark.read.parquet(self.history_path).select(
             *[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMA.fields])
         return base.unionByName(appended)
 
-    def run_rows(self, spark: SparkSession, load_id: int) -> DataFrame:
-        """The raw rows appended by one run."""
-        path = f"{self.raw_dir}/load_id={load_id}"
-        return read_or_empty(spark, path, RAW_SCHEMA).select(*RAW_NAMES)
+    def append_raw(self, spark: SparkSession, rows: DataFrame, load_id: int) -> tuple[str, int]:
+        """Append one run's rows in a folder of their own; returns it and the row count."""
+        path = f"{self.raw_dir}/load_id={load_id}/{uuid.uuid4().hex}"
+        counted = Observation(f"appended_{load_id}")
+        rows.observe(counted, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+        return path, int(counted.get["rows"])
+
+    def empty_attempt(self, spark: SparkSession, path: str) -> None:
+        """Take back the rows of an append that the same run made at ``path``."""
+        spark.createDataFrame([], RAW_SCHEMA).write.mode("overwrite").parquet(path)
 
     def ledger(self, spark: SparkSession) -> DataFrame:
         appended = read_or_empty(spark, self.ledger_dir, LEDGER_SCHEMA)
