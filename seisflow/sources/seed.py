@@ -25,7 +25,8 @@ def load_seed(spark: SparkSession, path: str, warehouse: Warehouse) -> DataFrame
     limit go to ``seed_quarantine`` whole; the not-NULL check of both columns
     is written to ``seed_checks``.
     """
-    records = spark.read.schema(SEED_SCHEMA).options(**CSV_FORMAT, multiLine="true").csv(path)
+    # Spark takes a quoted empty value for NULL unless NULL is spelled otherwise.
+    records = spark.read.schema(SEED_SCHEMA).options(**CSV_FORMAT, multiLine="true", nullValue="\u0001").csv(path)
     too_long = F.coalesce(violates_limits(SEED_LIMITS), F.lit(False))
     records.where(too_long).write.mode("overwrite").parquet(warehouse.table_path("seed_quarantine"))
     target = warehouse.table_path("magnitude_methods")
