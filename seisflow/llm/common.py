@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seisflow.session import new_work_dir
+from seisflow.session import stored  # shared with the operators of this package
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -40,16 +40,6 @@ def unpack(df: DataFrame, names: list[str], **added: Column) -> DataFrame:
     return df.select(*kept, *[v.alias(k) for k, v in added.items()])
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back.
-
-    Cuts the lineage in a way that survives the loss of executors.
-    """
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row."""
     return F.transform(F.array(value), body).getItem(0)
