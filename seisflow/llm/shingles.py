@@ -60,6 +60,14 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.diff(np.searchsorted(starts, offsets))
 
 
+def rolling_shingles(words: np.ndarray, width: int) -> np.ndarray:
+    """The hash of the shingle that starts at each word, as if all words were one text."""
+    rolled = np.zeros(len(words), np.uint64)
+    for i in range(width):
+        rolled[:len(words) - i] = rolled[:len(words) - i] * np.uint64(_BASE) + words[i:]
+    return mixed(rolled)
+
+
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted distinct hashes of each text's ``width``-word shingles.
 
@@ -67,10 +75,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """
     words, counts = word_hashes(texts)
     ends = np.cumsum(counts)
-    rolled = np.zeros(len(words), np.uint64)
-    for i in range(width):
-        rolled[:len(words) - i] = rolled[:len(words) - i] * np.uint64(_BASE) + words[i:]
-    rolled = mixed(rolled)
+    rolled = rolling_shingles(words, width)
     sets = []
     for end, count in zip(ends.tolist(), counts.tolist()):
         if count >= width:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seisflow.llm.common import read_table, small_batches, stored
-from seisflow.llm.shingles import shingle_sets
+from seisflow.llm.shingles import rolling_shingles, shingle_sets, word_hashes
 from seisflow.operators.components import connected_components
 from seisflow.operators.joins import bounded_broadcast
 
@@ -44,11 +44,14 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
 
 
 def shingle_frequencies(texts: DataFrame, width: int) -> np.ndarray:
-    """How common the shingles of each counter are over all texts, in steps of a half power of two."""
+    """How common the shingles of each counter are over all texts, in steps of a half power of two.
+
+    Shingles across the edge of two texts count too: they are few, and the order of shingles is free.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(COUNTERS, np.int64)
         for batch in small_batches(batches, lambda b: b.column(0)):
-            totals += np.bincount(_counter(np.concatenate(shingle_sets(batch.column(0), width))), minlength=COUNTERS)
+            totals += np.bincount(_counter(rolling_shingles(word_hashes(batch.column(0))[0], width)), minlength=COUNTERS)
         if totals.any():
             yield pa.RecordBatch.from_pydict({"part": range(_COUNTER_PARTS), "totals": [
                 t.astype("<u4" if t.max() < 1 << 32 else "<u8").tobytes() for t in np.split(totals, _COUNTER_PARTS)]})
@@ -71,6 +74,17 @@ def shingle_frequencies(texts: DataFrame, width: int) -> np.ndarray:
     return classes.reshape(-1)
 
 
+def _prefix(shingles: np.ndarray, frequencies: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest shingles of a set: as many as a similar set can't all lack.
+
+    Each is given by its place in the common order: its frequency, then its
+    hash without the last bits.  Two shingles with one place only add candidates.
+    """
+    places = frequencies[_counter(shingles)].astype(np.uint64) << np.uint64(56) | shingles >> np.uint64(8)
+    places.sort()
+    return places[:len(places) - (len(places) * percent + 99) // 100 + 1].view(np.int64)
+
+
 def _node(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
@@ -94,12 +108,11 @@ def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
         for batch in small_batches(batches, lambda b: b.column(1)):
             nodes, sizes, groups, prefixes, profiles = [], [], [], [], []
             for s in shingle_sets(batch.column(1), width):
-                order = np.lexsort((s, frequencies[_counter(s)]))
-                prefix = s[order[:len(s) - (len(s) * percent + 99) // 100 + 1]]
+                prefix = _prefix(s, frequencies, percent)
                 nodes.append(_node(s))
                 sizes.append(len(s))
                 groups.append(hashlib.blake2b(prefix.tobytes() + len(s).to_bytes(8, "little"), digest_size=16).digest())
-                prefixes.append(prefix.astype(np.int64))
+                prefixes.append(prefix)
                 profiles.append(_profile(s))
             lengths = np.cumsum([0, *map(len, prefixes)])
             yield pa.RecordBatch.from_arrays([
@@ -158,8 +171,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, p
                                              names=["node", "shingles"])
 
     # Ids that repeat with the same text give equal rows.
-    sets = stored(texts.mapInArrow(collect_sets, "node binary, shingles binary").dropDuplicates(["node"]),
-                  "candidate-sets")
+    sets = texts.mapInArrow(collect_sets, "node binary, shingles binary").dropDuplicates(["node"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,27 +217,35 @@ def link_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     nodes = stored(rows.where("size > 0").groupBy("node").agg(
         F.min("doc_id").alias("id"), F.min(F.struct("group", "size", "profile")).alias("g"))
         .select("node", "id", "g.*"), "nodes")
-    groups = stored(nodes.groupBy("group", "size").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("members")),
-                    "prefix-groups")
-    prefixes = (rows.select("node", "prefix").join(groups, "node").dropDuplicates(["node"])
-                .select("group", "size", (F.col("members") > 1).alias("several"), "prefix"))
-    postings = prefixes.select(F.posexplode("prefix").alias("place", "shingle"), "group", "size", "several")
-    shared = postings.groupBy("shingle").agg(F.sum(F.when(F.col("several"), 2).otherwise(1)).alias("n"))
-    lists = stored(postings.drop("several").join(shared.where("n > 1").select("shingle"), "shingle")
-                   .join(groups.select("group", "node"), "group"), "shared-shingles")
-
-    # First round: each group against the head of a list, the one it shares most lists with,
-    # and the members of a group against its head.
+    # A group goes by its smallest node; most have one member only.
+    several = stored(nodes.groupBy("group").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("members"))
+                     .where("members > 1").select("group", "first"), "larger-groups")
+    grouped = stored(nodes.select("node", "group").join(several, "group", "left").select(
+        "node", F.coalesce("first", "node").alias("group")), "grouped-nodes")
+    groups = rows.where("size > 0").groupBy("group", "size").agg(
+        F.min("node").alias("node"), F.max("node").alias("last"), F.first("prefix").alias("prefix"))
+    postings = groups.select(F.posexplode("prefix").alias("place", "shingle"), "node", "size",
+                             (F.col("node") != F.col("last")).alias("several"))
+    # Two groups of one member each count 2; any more, or a larger group, count 3 at least.
+    shared = postings.groupBy("shingle").agg(F.sum(F.when(F.col("several"), 3).otherwise(1)).alias("n"))
+    # All columns stay, so that both uses of the groups share one shuffle.
+    lists = stored(postings.join(shared.where("n > 1"), "shingle"), "shared-shingles")
+
+    # First round.  A list of two is one pair.  In longer ones, each group meets the head of a list, the
+    # one it shares most lists with, and the members of a group meet its head.
     entry = F.struct("node", "size", "place")
+    two = (lists.where("n = 2").groupBy("shingle").agg(F.min(entry).alias("head"), F.max(entry).alias("entry"))
+           .where(_may_link("entry", "head", percent))
+           .select(F.col("head.node").alias("a"), F.col("entry.node").alias("b")))
+    lists = lists.where("n > 2").select("shingle", F.col("node").alias("group"), "node", "size", "place")
     heads = stored(lists.groupBy("shingle").agg(F.min(entry).alias("head")), "list-heads")
     stars = (lists.select("shingle", entry.alias("entry")).join(heads, "shingle")
              .where(_may_link("entry", "head", percent) & (F.col("entry.node") != F.col("head.node")))
              .groupBy(F.col("entry.node").alias("b"), F.col("head.node").alias("a")).agg(F.count(F.lit(1)).alias("n"))
              .groupBy("b").agg(F.max(F.struct("n", "a")).alias("most")))
-    inside = nodes.select("group", F.col("node").alias("a")).join(
-        groups.where("members > 1").select("group", F.col("node").alias("b")), "group")
+    inside = grouped.where("node != group").select(F.col("node").alias("a"), F.col("group").alias("b"))
     links = _verified(stars.select(F.col("most.a").alias("a"), "b")
-                      .union(inside.select("a", "b")), docs, nodes, width, percent)
+                      .union(inside).union(two), docs, nodes, width, percent)
     components = connected_components(links)
 
     # More rounds: expand groups to members, and compare what is outside the largest component of
@@ -233,7 +253,7 @@ def link_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     turn = 0
     while True:
         turn += 1
-        members, rest, heads = _list_parts(nodes, lists, components, turn)
+        members, rest, heads = _list_parts(grouped, lists, components, turn)
         pairs = stored(rest.join(heads, "shingle").where(_may_link("rest", "head", percent))
                        .groupBy(F.col("rest.node").alias("b")).agg(F.min(F.struct(
                            F.xxhash64("head.node", "rest.node", F.lit(turn)).alias("order"), "head.node")).alias("h"))
@@ -249,7 +269,7 @@ def link_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     # Last round: all pairs of a list that are still apart.  Pairs inside its largest component
     # need no look, so a list of copies stays short.
     if n_found:
-        members, rest, _ = _list_parts(nodes, lists, components, turn)
+        members, rest, _ = _list_parts(grouped, lists, components, turn)
     apart = members.join(rest, "shingle").where("component != other").where(_may_link("entry", "rest", percent))
     more = _verified(apart.select(F.col("entry.node").alias("a"), F.col("rest.node").alias("b")), docs, nodes, width,
                      percent)
