@@ -249,7 +249,7 @@ def link_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     components = connected_components(links)
 
     # More rounds: expand groups to members, and compare what is outside the largest component of
-    # a list with one of its members, another one each round, as long as that links many.
+    # a list with one of its members, another one each round, as long as that links most of them.
     turn = 0
     while True:
         turn += 1
@@ -263,7 +263,7 @@ def link_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
         if n_found:
             links = links.union(found)
             components = connected_components(links)
-        if 10 * n_found <= pairs.count():
+        if 2 * n_found <= pairs.count():
             break
 
     # Last round: all pairs of a list that are still apart.  Pairs inside its largest component
