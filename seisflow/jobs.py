@@ -43,6 +43,19 @@ def _marts(spark, data_dir, run_ts=None) -> dict[str, DataFrame]:
     return marts.build_marts(spark, raw, _seed(spark, data_dir), _t(spark, data_dir, "country_names"), run_ts)
 
 
+def _fact(spark, data_dir):
+    return marts.fact_seismic_event(marts.fact_input(_t(spark, data_dir, "quake_history")))
+
+
+def _dim_location(spark, data_dir):
+    return marts.dim_location(staging.stg_location(_t(spark, data_dir, "quake_history")),
+                              _t(spark, data_dir, "country_names"))
+
+
+def _dim_alert_status(spark, data_dir):
+    return marts.dim_alert_status(staging.stg_alert_status(_t(spark, data_dir, "quake_history")))
+
+
 def _stored_marts(spark, data_dir) -> dict[str, DataFrame]:
     """The five marts, each built and written once."""
     return {name: stored(df, name) for name, df in _marts(spark, data_dir).items()}
@@ -85,14 +98,11 @@ def dim_event_classification(spark, data_dir):
 
 
 def dim_alert_status(spark, data_dir):
-    raw = _t(spark, data_dir, "quake_history")
-    return _stored(spark, marts.dim_alert_status(staging.stg_alert_status(raw)), "dim_alert_status")
+    return _stored(spark, _dim_alert_status(spark, data_dir), "dim_alert_status")
 
 
 def dim_location(spark, data_dir):
-    raw = _t(spark, data_dir, "quake_history")
-    df = marts.dim_location(staging.stg_location(raw), _t(spark, data_dir, "country_names"))
-    return _stored(spark, df, "dim_location")
+    return _stored(spark, _dim_location(spark, data_dir), "dim_location")
 
 
 def fact_seismic_event(spark, data_dir):
@@ -135,23 +145,19 @@ def country_year_summary(spark, data_dir):
 
 
 def alert_level_summary(spark, data_dir):
-    m = _marts(spark, data_dir)
-    return reports.alert_level_summary(m["fact_seismic_event"], m["dim_alert_status"])
+    return reports.alert_level_summary(_fact(spark, data_dir), _dim_alert_status(spark, data_dir))
 
 
 def hemisphere_summary(spark, data_dir):
-    m = _marts(spark, data_dir)
-    return reports.hemisphere_summary(m["fact_seismic_event"], m["dim_location"])
+    return reports.hemisphere_summary(_fact(spark, data_dir), _dim_location(spark, data_dir))
 
 
 def daily_event_calendar(spark, data_dir):
-    m = _marts(spark, data_dir)
-    return reports.daily_event_calendar(m["dim_date"], m["fact_seismic_event"])
+    return reports.daily_event_calendar(marts.dim_date(spark), _fact(spark, data_dir))
 
 
 def top_locations(spark, data_dir):
-    m = _marts(spark, data_dir)
-    return reports.top_locations(m["fact_seismic_event"], m["dim_location"])
+    return reports.top_locations(_fact(spark, data_dir), _dim_location(spark, data_dir))
 
 
 def unknown_magnitude_types(spark, data_dir):
@@ -245,13 +251,11 @@ def check_fact_relationships(spark, data_dir):
 
 
 def check_min_magnitude(spark, data_dir):
-    m = _marts(spark, data_dir)
-    return checks.check_min_magnitude(m["fact_seismic_event"])
+    return checks.check_min_magnitude(_fact(spark, data_dir))
 
 
 def check_country_not_in_region(spark, data_dir):
-    m = _marts(spark, data_dir)
-    return checks.check_country_not_in_region(m["dim_location"])
+    return checks.check_country_not_in_region(_dim_location(spark, data_dir))
 
 
 def run_quality_checks(spark, data_dir):
