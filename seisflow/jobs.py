@@ -47,6 +47,11 @@ def _fact(spark, data_dir):
     return marts.fact_seismic_event(marts.fact_input(_t(spark, data_dir, "quake_history")))
 
 
+def _dim_event_classification(spark, data_dir):
+    return marts.dim_event_classification(staging.stg_event_classification(_t(spark, data_dir, "quake_history")),
+                                          _seed(spark, data_dir))
+
+
 def _dim_location(spark, data_dir):
     return marts.dim_location(staging.stg_location(_t(spark, data_dir, "quake_history")),
                               _t(spark, data_dir, "country_names"))
@@ -92,9 +97,7 @@ def stg_seismic_event(spark, data_dir):
 # ---- marts and views ----
 
 def dim_event_classification(spark, data_dir):
-    raw = _t(spark, data_dir, "quake_history")
-    df = marts.dim_event_classification(staging.stg_event_classification(raw), _seed(spark, data_dir))
-    return _stored(spark, df, "dim_event_classification")
+    return _stored(spark, _dim_event_classification(spark, data_dir), "dim_event_classification")
 
 
 def dim_alert_status(spark, data_dir):
@@ -137,11 +140,13 @@ def seismic_star_join(spark, data_dir):
 
 
 def monthly_band_summary(spark, data_dir):
-    return reports.monthly_band_summary(seismic_star_join(spark, data_dir))
+    return reports.monthly_band_summary(_fact(spark, data_dir), marts.dim_date(spark),
+                                        _dim_event_classification(spark, data_dir))
 
 
 def country_year_summary(spark, data_dir):
-    return reports.country_year_summary(seismic_star_join(spark, data_dir))
+    return reports.country_year_summary(_fact(spark, data_dir), _dim_alert_status(spark, data_dir),
+                                        _dim_location(spark, data_dir))
 
 
 def alert_level_summary(spark, data_dir):

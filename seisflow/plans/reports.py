@@ -34,14 +34,18 @@ def seismic_star_join(fact: DataFrame, dim_date: DataFrame, dim_class: DataFrame
                          "magnitude_band", "pager_alert_rank", "tsunami_flag", "region", "country")
 
 
-def monthly_band_summary(star: DataFrame) -> DataFrame:
+def monthly_band_summary(fact: DataFrame, dim_date: DataFrame, dim_class: DataFrame) -> DataFrame:
     """Current events and their strongest magnitude per calendar month and band."""
+    star = star_join(fact.select("magnitude", "date_key", "event_class_key"), [
+        (dim_date, "date_key", ["year_month"]), (dim_class, "event_class_key", ["magnitude_band"])])
     return star.groupBy("year_month", "magnitude_band").agg(
         F.count(F.lit(1)).alias("events"), F.max("magnitude").alias("max_magnitude"))
 
 
-def country_year_summary(star: DataFrame) -> DataFrame:
+def country_year_summary(fact: DataFrame, dim_alert: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Events, mean magnitude and tsunami events per country and year."""
+    star = star_join(fact.select("event_timestamp", "magnitude", "alert_status_key", "location_key"), [
+        (dim_alert, "alert_status_key", ["tsunami_flag"]), (dim_location, "location_key", ["country"])])
     return star.groupBy("country", F.year("event_timestamp").alias("year")).agg(
         F.count(F.lit(1)).alias("events"), F.avg("magnitude").alias("mean_magnitude"),
         F.count_if(F.col("tsunami_flag") == "Y").alias("tsunami_events"))
