@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from seisflow.llm.common import pack, read_table, small_batches, stored, unpack
 
-# Shorter lines are kept: headings and stock phrases repeat by nature.
-MIN_WORDS = 10
 SPANS = "array<struct<start:int,end:int>>"
 
 
@@ -40,13 +38,14 @@ def without(text: str, spans: list[dict]) -> str:
     return "".join([*parts, text[at:]]) if at <= len(text) else "".join(parts).removesuffix("\n")
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, keep: list[str] | None = None) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_words: int = 1, keep: list[str] | None = None) -> DataFrame:
     """Remove from ``text`` each line that occurs earlier, in the same or another document.
 
     Adds ``removed``, the removed lines as spans of the original text (code
     points, end exclusive).  Documents rank by ``doc_id``, null last.  Rows that
     repeat an id with the same text count as one document and get equal
-    results.  A null text stays null and an empty one empty.
+    results.  A null text stays null and an empty one empty.  Blank lines stay,
+    and so do lines of fewer than ``min_words``, if more than 1 are asked for.
     """
     names = keep or docs.columns
     # The text's hash tells apart documents that share an id.

@@ -173,11 +173,17 @@ def test_language_of_pages(spark, small_dir):
 def test_repeated_lines_keep_the_first(spark):
     line = "one two three four five six seven eight nine ten"
     rows = [(2, f"{line}\nown"), (1, f"x\n{line.upper()}"), (3, f"short\nshort\n{line}"), (4, None), (5, "")]
-    got = by_id(lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    got = by_id(lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string"), min_words=10))
     assert {i: r["text"] for i, r in got.items()} == {1: f"x\n{line.upper()}", 2: "own", 3: "short\nshort", 4: None, 5: ""}
     assert [tuple(s) for s in got[3]["removed"]] == [(12, 12 + len(line))]
 
 
+def test_repeated_lines_of_any_length_go(spark):
+    rows = [(1, "Read more\n\nown"), (2, "a\n\nread  more\n\na"), (3, "own\nnew")]
+    got = by_id(lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert {i: r["text"] for i, r in got.items()} == {1: "Read more\n\nown", 2: "a\n\n", 3: "new"}
+
+
 @pytest.mark.parametrize("stage", corpus_pipeline.STAGES, ids=lambda s: s[0])
 def test_stages_take_odd_and_empty_tables(spark, docs, stage):
     out = stage[1](spark, docs, "")
