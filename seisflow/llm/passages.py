@@ -10,6 +10,8 @@ agreeing neighbours are the repeated strings.
 To spread this over tasks, each string of the wanted length is dealt by the
 smallest hash among the shorter strings inside it, which equal strings have
 in common.  Hashes that occur in one text only are left out beforehand.
+Under a hash that very many texts share, strings are dealt out one by one
+instead, so what one task merges does not grow with the corpus.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ NO_ID = (1 << 63) - 1
 # Strings merged at once and in one shard; keys are never parted.
 MERGED_STRINGS = 1 << 13
 SHARD_STRINGS = 1 << 11
+# Runs of strings under one key from which on they are not merged together.
+CROWDED_RUNS = 1 << 10
 
 
 def string_keys(texts: pa.Array, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -157,6 +161,21 @@ def remove_covered(data: bytes, starts: np.ndarray, length: int) -> tuple[bytes,
     return np.frombuffer(data, np.uint8)[~gone].tobytes(), int(gone.sum()), runs
 
 
+def holders_one_by_one(pieces: DataFrame, length: int) -> DataFrame:
+    """``earliest_holders`` of pieces (digest, string, id), with each string of ``length`` bytes dealt by itself.
+
+    Takes more rows than a merge, but no task needs all pieces that have something in common.
+    """
+    strings = F.transform(F.sequence(F.lit(0), F.length("string") - length),
+                          lambda i: F.substring("string", i + 1, F.lit(length)))
+    each = pieces.select("digest", "id", F.posexplode(strings).alias("place", "part"))
+    firsts = stored(each.groupBy("part").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                    .where("first != last").select("part", "first"), "string-firsts")
+    found = F.array_sort(F.collect_list(F.struct("place", F.coalesce("first", "id").alias("holder"))))
+    return each.join(firsts, "part", "left").groupBy("digest").agg(found.alias("found")).select(
+        F.col("digest").alias("piece"), F.col("found.holder").alias("holders"))
+
+
 def drop_repeated_passages(docs: DataFrame, length: int = LENGTH, keep: list[str] | None = None) -> DataFrame:
     """Remove every byte of ``text`` inside a string of ``length`` bytes that an earlier document has.
 
@@ -180,10 +199,11 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH, keep: list[str
 
     runs = texts.select("id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
         keys, "key bigint, id bigint, text_hash bigint, run bigint")
-    shared = stored(runs.groupBy("key").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b"))
-                    .where("a != b").select("key"), "shared-keys")
+    shared = stored(runs.groupBy("key").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b"),
+                                            F.count(F.lit(1)).alias("n"))
+                    .where("a != b").select("key", (F.col("n") > CROWDED_RUNS).alias("crowded")), "shared-keys")
     asked = stored(runs.select("key", "id", "run").join(shared, "key").groupBy("id").agg(
-        F.collect_set(F.struct("key", "run")).alias("runs")), "shared-runs")
+        F.collect_set(F.struct("key", "run", "crowded")).alias("runs")), "shared-runs")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, lambda b: b.column(2)):
@@ -196,20 +216,22 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH, keep: list[str
                     string = data[start:start + count + length - 1]
                     if len(string) >= length:
                         row.append(i)
-                        found.append((run["key"], start))
+                        found.append((run["key"], run["crowded"], start))
                         strings.append(string)
             if row:
-                key, start = zip(*found)
+                key, crowded, start = zip(*found)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(key),
-                     pa.array(start), pa.array(strings, pa.binary()),
+                     pa.array(crowded), pa.array(start), pa.array(strings, pa.binary()),
                      pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in strings], pa.binary())],
-                    names=["id", "version", "key", "start", "string", "digest"])
+                    names=["id", "version", "key", "crowded", "start", "string", "digest"])
 
     pieces = stored(texts.join(asked, "id").select("id", "version", "text", "runs").mapInArrow(
-        cut, "id bigint, version binary, key bigint, start bigint, string binary, digest binary"), "shared-strings")
+        cut, "id bigint, version binary, key bigint, crowded boolean, start bigint, string binary, digest binary"),
+        "shared-strings")
     # Equal pieces are merged once, for the smallest id.
-    distinct = pieces.groupBy("key", "string", "digest").agg(F.min("id").alias("id"))
+    distinct = pieces.where("not crowded").groupBy("key", "string", "digest").agg(F.min("id").alias("id"))
+    crowded = pieces.where("crowded").groupBy("string", "digest").agg(F.min("id").alias("id"))
 
     def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def solve(table: pa.Table) -> pa.RecordBatch:
@@ -245,7 +267,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH, keep: list[str
             yield solve(waiting)
 
     held = stored(distinct.repartition("key").sortWithinPartitions("key").mapInArrow(
-        holders, "piece binary, holders array<bigint>"), "earliest-holders")
+        holders, "piece binary, holders array<bigint>").union(holders_one_by_one(crowded, length)), "earliest-holders")
     repeats = (pieces.select("id", "version", "start", "digest").join(held, F.col("digest") == F.col("piece"))
                .select("id", "version", F.filter(F.transform(
                    "holders", lambda x, i: F.when(x < F.col("id"), F.col("start") + i)), lambda x: x.isNotNull())

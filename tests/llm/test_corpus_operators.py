@@ -69,13 +69,11 @@ def test_similar_groups_equal_brute_force(spark):
         i: (len(sets[i]), component[i]) for i, _ in rows}
 
 
-def test_passages_equal_brute_force(spark, docs):
-    rows = [(r["doc_id"], (r["text"] or "").encode()) for r in docs.where("doc_id is not null").distinct().collect()]
+def assert_passages_gone(rows, got):
     first = {}
     for i, data in rows:
         for k in range(len(data) - 49):
             first[data[k:k + 50]] = min(i, first.get(data[k:k + 50], i))
-    got = by_id(passages.drop_repeated_passages(docs))
     for i, data in rows:
         gone = np.zeros(len(data), bool)
         for k in range(len(data) - 49):
@@ -85,6 +83,26 @@ def test_passages_equal_brute_force(spark, docs):
         assert bytes(got[i]["kept_text"]) == bytes(np.frombuffer(data, np.uint8)[~gone])
 
 
+def test_passages_equal_brute_force(spark, docs):
+    rows = [(r["doc_id"], (r["text"] or "").encode()) for r in docs.where("doc_id is not null").distinct().collect()]
+    assert_passages_gone(rows, by_id(passages.drop_repeated_passages(docs)))
+
+
+def test_passage_of_many_texts_is_not_merged_at_once(spark, monkeypatch):
+    r, merge = random.Random(5), passages.earliest_holders
+    shared, other = sentences(6, 14), sentences(7, 14)
+    rows = [(i, "".join(r.choices("abcd", k=40)) + (shared if i % 100 else other) + "".join(r.choices("abcd", k=40)))
+            for i in range(1500)]
+
+    def small_merge(strings, ids, length):
+        assert sum(shared.encode()[30:40] in s for s in strings) <= 1024
+        return merge(strings, ids, length)
+
+    monkeypatch.setattr(passages, "earliest_holders", small_merge)
+    got = by_id(passages.drop_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert_passages_gone([(i, text.encode()) for i, text in rows], got)
+
+
 def test_secrets_near_keywords_and_checksums():
     body = "A1b2C3d4E5f6G7h8I9j0K1l2M3n4O5"  # made up for the test
     check, digits = zlib.crc32(body.encode()), ""
