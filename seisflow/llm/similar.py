@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seisflow.llm.common import read_table, small_batches, stored
+from seisflow.llm.common import pack, read_table, small_batches, stored, unpack
 from seisflow.llm.shingles import rolling_shingles, shingle_sets, word_hashes
 from seisflow.operators.components import connected_components
 from seisflow.operators.joins import bounded_broadcast
@@ -284,13 +284,20 @@ def link_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
 
 
 def one_per_group(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """The documents without those similar to one with a smaller id.
+    """One document of each group of similar ones: that with the smallest id, null last.
 
-    Of rows that share an id, one stays.  Documents without an id stay.
+    Rows that share both id and text are one document, also without an id.
+    Rows that share an id only are judged by their own text.
     """
-    labels = link_similar(docs, width, percent).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.where(F.col("doc_id").isNotNull()).join(labels, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where(F.col("doc_id").isNull()))
+    packed = pack(docs, F.col("doc_id").alias("id"), F.col("text").alias("text"),
+                  F.xxhash64("doc_id", F.coalesce("text", F.lit("")), F.col("text").isNull()).alias("document"))
+    groups = link_similar(packed.select(F.col("document").alias("doc_id"), "text"), width, percent).select(
+        F.col("doc_id").alias("document"), "component_id").distinct()
+    ids = packed.select("document", "id").distinct()
+    first = F.min(F.struct(F.col("id").isNull().alias("last"), "id", "document"))
+    kept = stored(groups.join(ids, "document").groupBy("component_id").agg(first.alias("first"))
+                  .select("first.document"), "kept-documents")
+    return unpack(packed.join(kept, "document", "left_semi").dropDuplicates(["document"]), docs.columns)
 
 
 def similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:

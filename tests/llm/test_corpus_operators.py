@@ -69,6 +69,14 @@ def test_similar_groups_equal_brute_force(spark):
         i: (len(sets[i]), component[i]) for i, _ in rows}
 
 
+def test_one_similar_text_stays_whatever_its_id(spark):
+    a, b, c = (sentences(i, 60) for i in (11, 12, 13))
+    rows = [(1, a), (1, b), (2, b), (3, a), (None, a), (None, c), (None, c), (None, c + " more"), (4, ""), (5, None)]
+    got = [tuple(r) for r in similar.one_per_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()]
+    assert len(got) == 5 and {(1, a), (1, b), (4, ""), (5, None)} < set(got)
+    assert [t.startswith(c) for i, t in got if i is None] == [True]
+
+
 def assert_passages_gone(rows, got):
     first = {}
     for i, data in rows:
