@@ -19,9 +19,8 @@ from seisflow.plans import (
     catalog, checks, extract, extract_model, history, identity, ingest, marts, reconcile, replay, reports, sequences,
     slices, staging, views, warehouse,
 )
-from seisflow.schemas import RAW_FEED_NAMES
 from seisflow.session import new_work_dir, stored
-from seisflow.sources.feed import flatten_features, parse_feed_documents
+from seisflow.sources.feed import flatten_features, member_report
 from seisflow.sources.seed import seed_code_conflicts
 from seisflow.sources.tables import InputTables, Warehouse
 from seisflow.streaming import documents
@@ -212,7 +211,16 @@ def seed_conflicts(spark, data_dir):
 # ---- feed documents ----
 
 def parse_feed_documents_job(spark, data_dir):
-    return parse_feed_documents(_t(spark, data_dir, "feed_documents")).select("doc_id", "outcome", "feature_count")
+    return ingest.validate_documents(spark, _warehouse(spark, data_dir), _docs(spark, data_dir))
+
+
+def feed_member_report(spark, data_dir):
+    return member_report(_docs(spark, data_dir))
+
+
+def fetch_feed_slices(spark, data_dir):
+    """Features of every recorded reply to a sliced fetch that belong to its slice; a slice asked again comes again."""
+    return slices.slice_features(slices.parse_slices(_t(spark, data_dir, "feed_slices")))
 
 
 def flatten_features_job(spark, data_dir):
@@ -304,14 +312,7 @@ def feed_since_cursor(spark, data_dir):
 
 def append_unseen_events(spark, data_dir):
     """Append the fetched rows whose id raw history lacks; return them as appended."""
-    wh = _warehouse(spark, data_dir)
-    state = ingest.read_ledger_state(wh.ledger(spark))
-    unseen = ingest.unseen_events(flatten_features(_docs(spark, data_dir)), wh.raw_history(spark))
-    batch_path = f"{wh.root}/unseen_batch"
-    unseen.write.mode("overwrite").parquet(batch_path)
-    batch = spark.read.parquet(batch_path)
-    wh.append_raw(spark, batch.select(*RAW_FEED_NAMES, F.current_timestamp().alias("dwh_create_timestamp")),
-                  state.next_load_id)
+    batch = ingest.append_unseen(spark, _warehouse(spark, data_dir), _docs(spark, data_dir))
     return batch.select("doc_id", "feature_index", "id", "updated")
 
 
@@ -414,7 +415,7 @@ def revised_events_ignored(spark, data_dir):
 
 def event_revision_upsert(spark, data_dir):
     table = f"{new_work_dir(spark, 'current_events')}/table"
-    return history.event_revision_upsert(spark, table, _t(spark, data_dir, "quake_history"),
+    return history.event_revision_upsert(table, _t(spark, data_dir, "quake_history"),
                                          flatten_features(_docs(spark, data_dir)))
 
 

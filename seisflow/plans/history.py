@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,10 +12,8 @@ from seisflow.functions.time import epoch_ms_to_timestamp
 from seisflow.operators.joins import DEFAULT_BROADCAST_KEYS, bounded_broadcast
 from seisflow.operators.latest import current_rows, validity_intervals
 from seisflow.operators.ordering import ordinal
-from seisflow.schemas import RAW_NAMES
-from seisflow.sources.tables import read_or_empty
-
-SNAPSHOT_LOG_SCHEMA = T.StructType([T.StructField("v", T.IntegerType())])
+from seisflow.schemas import RAW_NAMES, RAW_SCHEMA
+from seisflow.sources.keyed import KeyedTable, latest_settles
 
 
 def event_version_history(raw: DataFrame) -> DataFrame:
@@ -96,49 +94,23 @@ def revised_events_ignored(raw: DataFrame, features: DataFrame) -> DataFrame:
 
 
 CURRENT_EVENT_COLUMNS = ["id", "source", "updated", "time", "mag", "status", "alert", "felt", "place"]
+CURRENT_EVENT_SCHEMA = T.StructType([
+    T.StructField("source", T.StringType()) if c == "source" else RAW_SCHEMA[c] for c in CURRENT_EVENT_COLUMNS])
 
 
-def upsert_latest(spark: SparkSession, table_dir: str, incoming: DataFrame, key: str,
-                  order: list[str], existing_wins_ties: bool = True) -> DataFrame:
-    """Merge ``incoming`` into the keyed table at ``table_dir``; keep the newest row per key.
+def current_events_table(path: str) -> KeyedTable:
+    """One row per event id: its newest version; on equal ``updated`` a stored row beats a fetched one."""
+    payload = CURRENT_EVENT_COLUMNS[1:]
+    # 'history' is greater than 'feed', so ordering by source prefers what was stored first.
+    return KeyedTable(path, CURRENT_EVENT_SCHEMA, ("id",), latest_settles(["id"], ["updated", "source"], payload))
 
-    The table is stored as numbered snapshots (``v=<n>``); a merge reads
-    the latest snapshot, combines it with the incoming rows by one
-    aggregate per key, and writes the next snapshot, so a failed merge
-    leaves the previous snapshot intact.  On equal ``order`` values the
-    stored row wins, which makes a repeated merge of the same rows a
-    no-op.
-    """
-    version = _latest_snapshot(spark, table_dir)
-    cols = incoming.columns
-    fresh = incoming.withColumn("_stored", F.lit(0))
-    if version is not None:
-        current = spark.read.parquet(f"{table_dir}/v={version}").select(*cols).withColumn("_stored", F.lit(1))
-        fresh = current.unionByName(fresh)
-    tiebreak = [F.col("_stored")] if existing_wins_ties else []
-    merged = current_rows(fresh, [key], [*[F.col(o) for o in order], *tiebreak],
-                          [c for c in cols if c != key])
-    nxt = 0 if version is None else version + 1
-    merged.select(*cols).write.mode("overwrite").parquet(f"{table_dir}/v={nxt}")
-    # The snapshot counts only once its number is logged, after its files are complete.
-    spark.createDataFrame([(nxt,)], SNAPSHOT_LOG_SCHEMA).write.mode("append").parquet(f"{table_dir}/_snapshots")
-    return spark.read.parquet(f"{table_dir}/v={nxt}")
-
-
-def _latest_snapshot(spark: SparkSession, table_dir: str) -> int | None:
-    """Number of the newest committed snapshot, from the table's snapshot log."""
-    log = read_or_empty(spark, f"{table_dir}/_snapshots", SNAPSHOT_LOG_SCHEMA)
-    return log.agg(F.max("v")).first()[0]
-
-
-def event_revision_upsert(spark: SparkSession, table_dir: str, raw: DataFrame, features: DataFrame) -> DataFrame:
-    """Current-events table: stored history first, then feed revisions merged in."""
-    stored = raw.where(F.col("id").isNotNull()).select(
-        "id", F.lit("history").alias("source"), *CURRENT_EVENT_COLUMNS[2:])
-    fetched = features.where(F.col("id").isNotNull()).select(
-        "id", F.lit("feed").alias("source"), *CURRENT_EVENT_COLUMNS[2:])
-    upsert_latest(spark, table_dir, stored, "id", ["updated"])
-    return upsert_latest(spark, table_dir, fetched, "id", ["updated"])
+
+def event_revision_upsert(path: str, raw: DataFrame, features: DataFrame) -> DataFrame:
+    """Current-events table at ``path``: stored history first, then feed revisions merged in."""
+    table = current_events_table(path)
+    for source, rows in (("history", raw), ("feed", features)):
+        merged = table.merge(rows.where(F.col("id").isNotNull()).withColumn("source", F.lit(source)))
+    return merged
 
 
 # DuckDB statement of the duplicate report over a ``quake_history`` view, used by the tests.

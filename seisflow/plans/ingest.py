@@ -35,6 +35,7 @@ from seisflow.sources.tables import Warehouse
 
 MAIN_JOB = "P1"
 MAIN_SOURCE = "QUAKE_FEED"
+APPEND_JOB = "APPEND"
 DEFAULT_START = "2026-01-01"
 MIN_MAGNITUDE = 5.0
 DOCUMENT_ORDER = ["requested_at", "arrived_at", "doc_id"]
@@ -181,12 +182,38 @@ def log_failure(spark: SparkSession, warehouse: Warehouse, load_id: int, job_id:
     return message
 
 
-def _quarantine(spark, warehouse: Warehouse, load_id: int, rows: DataFrame) -> DataFrame:
-    """Store the documents set aside by this attempt at a run; returns their ids as stored."""
+def quarantine(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """Store documents set aside (doc_id, reason, and load_id of their run, if any); returns their ids as stored."""
     attempt = uuid.uuid4().hex
-    (rows.withColumn("load_id", F.lit(load_id).cast("long")).withColumn("attempt", F.lit(attempt))
-     .write.mode("append").parquet(warehouse.quarantine_dir))
-    return spark.read.parquet(warehouse.quarantine_dir).where(F.col("attempt") == attempt).select("doc_id")
+    rows.withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(warehouse.quarantine_dir)
+    held = rows.sparkSession.read.parquet(warehouse.quarantine_dir)
+    return held.where(F.col("attempt") == attempt).select("doc_id")
+
+
+def validate_documents(spark: SparkSession, warehouse: Warehouse, docs: DataFrame) -> DataFrame:
+    """Outcome and feature count of each document; unusable ones are quarantined with their ``doc_id``."""
+    path = f"{warehouse.root}/document_outcomes"
+    parse_feed_documents(spread(docs)).select("doc_id", "outcome", "feature_count").write.mode("overwrite").parquet(path)
+    judged = spark.read.parquet(path)
+    quarantine(warehouse, judged.where(F.col("outcome").isin(UNUSABLE_OUTCOMES)).select(
+        "doc_id", F.col("outcome").alias("reason"), F.lit(None).cast("long").alias("load_id")))
+    return judged
+
+
+def append_unseen(spark: SparkSession, warehouse: Warehouse, docs: DataFrame) -> DataFrame:
+    """Append every fetched feature whose id raw history lacks, whatever its time or magnitude.
+
+    The ledger reports the count under a job of its own, which moves no
+    cursor.  Returns the appended rows with their place in the feed.
+    """
+    load_id = read_ledger_state(warehouse.ledger(spark)).next_load_id
+    path = f"{warehouse.root}/unseen_batch"
+    unseen_events(flatten_features(docs), warehouse.raw_history(spark)).write.mode("overwrite").parquet(path)
+    batch, run_ts = spark.read.parquet(path), _utc_now()
+    _, rows = warehouse.append_raw(
+        spark, batch.select(*RAW_FEED_NAMES, F.lit(run_ts).cast("timestamp").alias("dwh_create_timestamp")), load_id)
+    warehouse.append_ledger(spark, [success_row(load_id, APPEND_JOB, MAIN_SOURCE, run_ts, None, rows)])
+    return batch
 
 
 def ingest_run(spark: SparkSession, warehouse: Warehouse, docs: DataFrame, run_ts: dt.datetime | None = None,
@@ -218,7 +245,7 @@ def ingest_run(spark: SparkSession, warehouse: Warehouse, docs: DataFrame, run_t
         quarantined = (parsed.where(F.col("outcome").isin(UNUSABLE_OUTCOMES))
                        .select("doc_id", F.col("outcome").alias("reason"))
                        .unionByName(bad_docs.select("doc_id", F.lit("length_limit").alias("reason"))))
-        held = _quarantine(spark, warehouse, load_id, quarantined)
+        held = quarantine(warehouse, quarantined.withColumn("load_id", F.lit(load_id).cast("long")))
         fetched = parsed.agg(F.count(F.lit(1)).alias("n")).first()["n"]
         held_count = held.distinct().count()
         if fetched > 0 and held_count == fetched:

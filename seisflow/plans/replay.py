@@ -26,10 +26,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seisflow.functions.time import epoch_ms_to_timestamp
 from seisflow.operators.conform import violates_limits
 from seisflow.operators.joins import stored_keys
 from seisflow.operators.ordering import ordinal, running_max
-from seisflow.plans.ingest import DOCUMENT_ORDER, MAIN_JOB, MAIN_SOURCE, MIN_MAGNITUDE, _utc_now, read_ledger_state
+from seisflow.plans.ingest import (
+    DOCUMENT_ORDER, MAIN_JOB, MAIN_SOURCE, MIN_MAGNITUDE, _utc_now, quarantine, read_ledger_state,
+)
 from seisflow.session import new_work_dir
 from seisflow.schemas import LEDGER_NAMES, RAW_FEED_NAMES, RAW_LENGTH_LIMITS
 from seisflow.sources.feed import UNUSABLE_OUTCOMES, flatten_features, parse_feed_documents
@@ -50,7 +53,7 @@ def document_summaries(docs: DataFrame, min_magnitude: float = MIN_MAGNITUDE,
 
 @dataclass
 class ReplayPlan:
-    runs: DataFrame          # per document: load_id, status, filter_ms, keeps_rows, cursor, message
+    runs: DataFrame          # per document: load_id, status, reason, filter_ms, keeps_rows, cursor, message
     appended: DataFrame      # raw feed columns + load_id
     landing: DataFrame       # kept rows of the last run that kept any
     features: DataFrame      # flattened features of the documents (persisted while planning)
@@ -104,7 +107,8 @@ def plan_replay(spark: SparkSession, history: DataFrame, ledger: DataFrame, docs
     keeps = (status == "SUCCESS") & F.col("max_time").isNotNull() & (F.col("max_time") >= floor_ms)
     message = (F.when(~F.col("usable"), F.concat(F.lit("Feed document unusable: "), F.col("outcome")))
                .when(status == "FAILURE", F.lit("Value longer than the raw table allows")))
-    decided = cursors.select("doc_id", "k", status.alias("status"), floor_ms.alias("filter_ms"),
+    reason = F.when(~F.col("usable"), F.col("outcome")).when(status == "FAILURE", "length_limit")
+    decided = cursors.select("doc_id", "k", status.alias("status"), reason.alias("reason"), floor_ms.alias("filter_ms"),
                              keeps.alias("keeps_rows"), "prev_cursor", "step_cursor", message.alias("error_message"))
     # An empty success carries the cursor of the latest success before it: a run of this replay that
     # kept rows, else the ledger's own.
@@ -115,7 +119,7 @@ def plan_replay(spark: SparkSession, history: DataFrame, ledger: DataFrame, docs
         "MILLISECOND", F.col("prev_cursor"), F.expr("timestamp_ntz'1970-01-01 00:00:00'"))).otherwise(
         F.lit(state.last_updated_time).cast("timestamp_ntz"))
     runs_df = _stored(spark, marked.select(
-        "doc_id", (F.lit(state.next_load_id - 1) + F.col("k")).cast("long").alias("load_id"), "status",
+        "doc_id", (F.lit(state.next_load_id - 1) + F.col("k")).cast("long").alias("load_id"), "status", "reason",
         F.col("filter_ms").cast("long").alias("filter_ms"), "keeps_rows",
         F.when(F.col("status") == "FAILURE", F.lit(None).cast("timestamp_ntz"))
         .when(F.col("keeps_rows"), own).otherwise(carried).alias("last_updated_time"),
@@ -155,7 +159,7 @@ def replay_documents(spark: SparkSession, warehouse: Warehouse, docs: DataFrame,
     """Run the replay against the warehouse and return one row per document.
 
     Columns: doc_id, load_id, status, new_rows_ingested, last_updated_time,
-    error_message.  Raw rows, ledger rows and the landing table are each
+    error_message.  Documents of failed runs are quarantined.  Raw rows, ledger rows and the landing table are each
     written once.
     """
     run_ts = run_ts or _utc_now()
@@ -166,6 +170,7 @@ def replay_documents(spark: SparkSession, warehouse: Warehouse, docs: DataFrame,
      .write.partitionBy("load_id").mode("append").parquet(warehouse.raw_dir))
     counts = (warehouse.appended_raw(spark).groupBy("load_id").agg(F.count(F.lit(1)).alias("_rows")))
     runs = plan.runs
+    quarantine(warehouse, runs.where(F.col("status") == "FAILURE").select("doc_id", "reason", "load_id"))
     ledger_rows = (runs.join(counts, "load_id", "left").select(
         "doc_id", "load_id", F.lit(job_id).alias("job_id"), F.lit(source).alias("source_name"),
         F.lit(run_ts.astimezone(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz").alias("last_query_time"),
@@ -199,7 +204,8 @@ def late_events_missed(spark: SparkSession, history: DataFrame, ledger: DataFram
     missed_ids = candidates.join(stored, "id", "left_anti").join(appended_ids, "id", "left_anti")
     # Statistics cover every fetched copy of a missed id, whatever its magnitude.
     missed = flat.join(missed_ids, "id", "left_semi")
-    from seisflow.functions.time import epoch_ms_to_timestamp
-    return missed.groupBy(F.col("id").alias("event_id")).agg(
+    report = _stored(spark, missed.groupBy(F.col("id").alias("event_id")).agg(
         epoch_ms_to_timestamp(F.max("time")).alias("event_timestamp"),
-        F.count_distinct("doc_id").alias("documents"), F.count(F.lit(1)).alias("copies"))
+        F.count_distinct("doc_id").alias("documents"), F.count(F.lit(1)).alias("copies")), "missed-events")
+    plan.features.unpersist()
+    return report

@@ -30,9 +30,6 @@ RAW_SCHEMA = T.StructType(
 )
 RAW_NAMES = RAW_SCHEMA.fieldNames()
 
-# Feed property name -> raw column name, where they differ.
-PROPERTY_RENAMES = {"magType": "magtype"}
-
 # Text length limits of the raw table, in characters (Unicode code points).
 RAW_LENGTH_LIMITS: dict[str, int] = {
     "id": 50, "place": 256, "url": 512, "detail": 512, "alert": 10, "status": 20,
@@ -68,19 +65,12 @@ FEED_DOCUMENT_SCHEMA = T.StructType([
 ])
 
 
-def feature_json_schema() -> T.StructType:
-    """JSON schema of one feature as the feed parser reads it.
+# Properties of a feature that the raw table keeps, as the feed names them.
+PROPERTY_NAMES = ["magType" if n == "magtype" else n for n in RAW_FEED_NAMES
+                  if n not in ("id", "longitude", "latitude", "depth")]
+
 
-    Every scalar is read as text: Spark's JSON reader keeps the literal
-    text of a number in a string field, so ``5.5`` and ``"5.5"`` both
-    arrive as ``"5.5"`` and one cast gives the typed value.
-    """
-    props = [("magType" if n == "magtype" else n) for n in RAW_FEED_NAMES
-             if n not in ("id", "longitude", "latitude", "depth")]
-    properties = T.StructType([T.StructField(p, T.StringType()) for p in props])
-    geometry = T.StructType([T.StructField("coordinates", T.ArrayType(T.StringType()))])
-    return T.StructType([
-        T.StructField("id", T.StringType()),
-        T.StructField("properties", properties),
-        T.StructField("geometry", geometry),
-    ])
+def feature_type() -> str:
+    """What is read of a feature, every scalar as text: ``5.5`` and ``"5.5"`` both come as ``5.5``."""
+    properties = ",".join(f"{p}:string" for p in PROPERTY_NAMES)
+    return f"struct<id:string,properties:struct<{properties}>,geometry:struct<coordinates:array<string>>>"

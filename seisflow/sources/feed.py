@@ -1,11 +1,11 @@
 """Feed documents: validation and flattening of GeoJSON FeatureCollections.
 
-A fetched document is classified once (``parse_feed_documents``) and its
-features are exploded into one flat row each (``flatten_features``).
-Parsing runs inside the JVM with ``from_json``.  A document is split into
-the texts of its features first and each feature is parsed by itself, so an
-odd one never costs its neighbours.  Every scalar is read as text: a
-magnitude sent as ``"5.5"`` gives 5.5 and other text gives NULL.
+A document's body is parsed once, into a VARIANT.  Its outcome
+(``parse_feed_documents``), its features as flat rows (``flatten_features``)
+and the report of what the feed sends (``member_report``) all take their
+values from there.  Features stay apart, so an odd one never costs its
+neighbours.  Every scalar is read as text: a magnitude sent as ``"5.5"``
+gives 5.5 and other text gives NULL.
 """
 
 from __future__ import annotations
@@ -14,19 +14,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seisflow.schemas import RAW_FEED_COLUMNS, feature_json_schema
+from seisflow.schemas import PROPERTY_NAMES, RAW_FEED_COLUMNS, feature_type
 
 OUTCOMES = ["http_error", "no_body", "not_json", "no_features", "empty", "ok"]
 UNUSABLE_OUTCOMES = ["http_error", "no_body", "not_json"]
 
-
 JSON_NUMBER = r"^-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?$"
+REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
 
 
-def _parsed(body: Column) -> Column:
-    return F.from_json(body, "features array<string>, _corrupt_record string",
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
-                        "allowSingleQuotes": "false"})
+def _parse_bodies(docs: DataFrame) -> DataFrame:
+    """Add ``_doc``: the values that a body of status 200 spells, as a list, or NULL if it isn't JSON.
+
+    The body is read as the inside of a list, so that text or a second value
+    after the first shows.  Of members with one name the last counts.
+    """
+    spark = docs.sparkSession
+    body = F.when(F.col("http_status") == 200, F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    # The setting is taken over when the column is made.
+    before = spark.conf.get(REPEATED_NAMES)
+    spark.conf.set(REPEATED_NAMES, "true")
+    try:
+        return docs.withColumn("_doc", F.try_variant_get(F.try_parse_json(body), "$", "array<variant>"))
+    finally:
+        spark.conf.set(REPEATED_NAMES, before)
 
 
 def number(text: Column, dtype: T.DataType) -> Column:
@@ -43,29 +54,29 @@ def parse_feed_documents(docs: DataFrame, keep_features: bool = False) -> DataFr
 
     ``outcome`` is the first that applies: ``http_error`` (status not
     200), ``no_body``, ``not_json`` (not one JSON object), ``no_features``
-    (member missing or null), ``empty`` (empty list), else ``ok``.
+    (member missing or not a list), ``empty`` (empty list), else ``ok``.
     ``feature_count`` is 0 unless ``ok``.  With ``keep_features`` the
-    texts of the features are kept for flattening.
+    features are kept as VARIANTs for flattening.
     """
-    parsed = docs.withColumn("_doc", F.when(
-        (F.col("http_status") == 200) & F.col("body").isNotNull(), _parsed(F.col("body"))))
-    # As the only element of a list, so that text or a second object after the first shows.
-    alone = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
-    is_object = F.coalesce(alone & F.json_object_keys(F.col("body")).isNotNull()
-                           & F.col("_doc._corrupt_record").isNull(), F.lit(False))
-    feats = F.col("_doc.features")
+    names = docs.columns
+    document = F.get("_doc", F.lit(0))
+    # Members one level down only; what they hold is not read yet.
+    opened = _parse_bodies(docs).select(
+        *names, (F.size("_doc") == 1).alias("_single"),
+        F.try_variant_get(document, "$", "map<string,variant>").alias("_members"))
+    parsed = opened.select(
+        *names, F.coalesce(F.col("_single") & F.col("_members").isNotNull(), F.lit(False)).alias("_object"),
+        F.try_variant_get(F.try_element_at("_members", F.lit("features")), "$", "array<variant>").alias("features"))
     outcome = (F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), "http_error")
                .when(F.col("body").isNull(), "no_body")
-               .when(~is_object, "not_json")
-               .when(feats.isNull(), "no_features")
-               .when(F.size(feats) == 0, "empty")
+               .when(~F.col("_object"), "not_json")
+               .when(F.col("features").isNull(), "no_features")
+               .when(F.size("features") == 0, "empty")
                .otherwise("ok"))
-    out = (parsed.withColumn("outcome", outcome)
-           .withColumn("feature_count",
-                       F.when(F.col("outcome") == "ok", F.size(feats)).otherwise(0).cast("int")))
-    if keep_features:
-        out = out.withColumn("features", F.when(F.col("outcome") == "ok", feats))
-    return out.drop("_doc")
+    usable = F.when(F.col("outcome") == "ok", F.col("features"))
+    out = parsed.withColumn("outcome", outcome).withColumn(
+        "feature_count", F.coalesce(F.size(usable), F.lit(0)).cast("int")).drop("_object")
+    return out.withColumn("features", usable) if keep_features else out.drop("features")
 
 
 def spread(docs: DataFrame) -> DataFrame:
@@ -84,15 +95,19 @@ def spread(docs: DataFrame) -> DataFrame:
     return docs
 
 
-def flatten_parsed(parsed: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Feature rows of documents already classified with ``keep_features=True``."""
-    extra = extra or []
+def _each_feature(parsed: DataFrame, extra: list[str]) -> DataFrame:
+    """One row per feature of parsed documents, with its place in the document."""
     # ``features`` is NULL unless the outcome is ``ok``.  The outer explode keeps Spark from
     # inferring a non-empty-array filter and pushing it below the parse, which would evaluate
     # the JSON parse several times per document; the padding rows are dropped after it.
-    exploded = (parsed.select("doc_id", *extra, F.posexplode_outer("features").alias("feature_index", "text"))
-                .where(F.col("feature_index").isNotNull())
-                .withColumn("f", F.from_json("text", feature_json_schema())))
+    return parsed.select("doc_id", *extra, F.posexplode_outer("features").alias("feature_index", "feature")).where(
+        F.col("feature_index").isNotNull())
+
+
+def flatten_parsed(parsed: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Feature rows of documents already classified with ``keep_features=True``."""
+    extra = extra or []
+    exploded = _each_feature(parsed, extra).withColumn("f", F.try_variant_get("feature", "$", feature_type()))
     cols = [F.col("doc_id"), F.col("feature_index").cast("int").alias("feature_index")]
     cols += [F.col(c) for c in extra]
     coords = F.col("f.geometry.coordinates")
@@ -118,6 +133,39 @@ def flatten_features(docs: DataFrame, extra: list[str] | None = None) -> DataFra
     return flatten_parsed(parse_feed_documents(spread(docs), keep_features=True), extra)
 
 
+def _members(prefix: str, value: Column) -> Column:
+    """Name and value of each member of an object; NULL for anything else."""
+    entries = F.map_entries(F.try_variant_get(value, "$", "map<string,variant>"))
+    return F.transform(entries, lambda e: F.struct(F.concat(F.lit(prefix), e["key"]).alias("member"),
+                                                   e["value"].alias("value")))
+
+
+def member_report(docs: DataFrame) -> DataFrame:
+    """Every member that features carry, with its JSON types, and whether the raw table keeps it.
+
+    Members of ``properties`` and ``geometry`` are named with that word and a
+    dot before them.  ``features`` and ``documents`` count those that carry the
+    member, also as JSON null; ``first_arrived_at`` tells when it first came.
+    """
+    features = _each_feature(parse_feed_documents(spread(docs), keep_features=True), ["arrived_at"])
+    inner = ["properties", "geometry"]
+    own = F.filter(_members("", F.col("feature")), lambda m: ~m["member"].isin(inner))
+    below = [_members(f"{i}.", F.try_variant_get("feature", f"$.{i}", "variant")) for i in inner]
+    each = features.select("doc_id", "arrived_at", F.explode(F.flatten(F.array_compact(F.array(own, *below)))).alias("m"))
+    kind = F.regexp_extract(F.schema_of_variant("m.value"), "^[A-Z]+", 0)
+    json_type = F.coalesce(F.try_element_at(F.create_map(*[F.lit(x) for pair in {
+        "VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "ARRAY": "array", "OBJECT": "object"}.items()
+        for x in pair]), kind), F.lit("number"))
+    # First within documents, as the few members have very many features each.
+    by_document = each.groupBy("m.member", "doc_id", json_type.alias("type")).agg(
+        F.count("*").alias("n"), F.min("arrived_at").alias("arrived_at"))
+    kept = ["id", "geometry.coordinates", *[f"properties.{p}" for p in PROPERTY_NAMES]]
+    return by_document.groupBy("member").agg(
+        F.sum("n").alias("features"), F.count_distinct("doc_id").alias("documents"),
+        F.array_sort(F.collect_set("type")).alias("json_types"), F.col("member").isin(kept).alias("kept"),
+        F.min("arrived_at").alias("first_arrived_at"))
+
+
 def read_geojson(spark: SparkSession, path: str) -> DataFrame:
     """Read FeatureCollection files (one document per file) as feed documents.
 

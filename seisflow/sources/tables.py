@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seisflow.schemas import LEDGER_NAMES, LEDGER_SCHEMA, RAW_NAMES, RAW_SCHEMA
+from seisflow.sources.keyed import KeyedTable
 
 
 @dataclass(frozen=True)
@@ -46,6 +47,14 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(path)
 
 
+def _first_arrivals(rows: DataFrame) -> DataFrame:
+    """Every copy of an event in the document that arrived first with it."""
+    arrival = F.struct("arrived_at", "doc_id")
+    first = rows.groupBy(F.col("id").alias("_id")).agg(F.min(arrival).alias("_first"))
+    return (rows.join(first, (F.col("id") == F.col("_id")) & (arrival == F.col("_first"))).drop("_id", "_first")
+            .dropDuplicates(["id", "doc_id", "feature_index"]))
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Writable table folders of one warehouse, plus read-only history.
@@ -88,24 +97,14 @@ class Warehouse:
         return spark.read.schema(schema).parquet(self.raw_dir)
 
     @property
-    def stream_dir(self) -> str:
-        return self.table_path("raw_history_stream")
+    def first_arrivals(self) -> KeyedTable:
+        """Raw rows appended by the document stream: per event those of the document that arrived first."""
+        schema = T.StructType([*RAW_SCHEMA.fields, T.StructField("arrived_at", T.TimestampType()),
+                               T.StructField("doc_id", T.LongType()), T.StructField("feature_index", T.IntegerType())])
+        return KeyedTable(self.table_path("raw_history_stream"), schema, ("id",), _first_arrivals)
 
     def stream_appends(self, spark: SparkSession) -> DataFrame:
-        """Raw rows appended by the document stream, one folder per micro-batch epoch.
-
-        An event belongs to the document that arrived first.  When that one is read in a
-        later micro-batch than another, the rows of the other no longer count.
-        """
-        schema = T.StructType([*RAW_SCHEMA.fields, T.StructField("arrived_at", T.TimestampType()),
-                               T.StructField("doc_id", T.LongType()), T.StructField("epoch", T.LongType())])
-        spark.createDataFrame([], schema).write.partitionBy("epoch").mode("ignore").parquet(self.stream_dir)
-        df = spark.read.schema(schema).parquet(self.stream_dir)
-        if not df.inputFiles():
-            return df.select(*RAW_NAMES)
-        arrival = F.struct("arrived_at", "doc_id")
-        first = df.groupBy(F.col("id").alias("_id")).agg(F.min(arrival).alias("_first"))
-        return df.join(first, (F.col("id") == F.col("_id")) & (arrival == F.col("_first"))).select(*RAW_NAMES)
+        return self.first_arrivals.read(spark).select(*RAW_NAMES)
 
     def raw_history(self, spark: SparkSession, with_stream: bool = True) -> DataFrame:
         """All stored raw rows: carried-over history, appended runs and, unless left out, stream batches."""

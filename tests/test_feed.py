@@ -112,3 +112,25 @@ def test_odd_bodies_and_features(spark):
     assert outcomes == ["ok", "not_json", "not_json", "not_json", "ok"]
     rows = flatten_features(docs).orderBy("doc_id", "feature_index").select("mag", "time", "felt", "longitude").collect()
     assert [tuple(r) for r in rows] == [(5.5, 3, None, None), (None, 1700000000000, 7, 1.0), (None,) * 4, (None,) * 4]
+
+
+def test_member_report_names_what_the_feed_sends(spark):
+    # Features made up for the test: a new property, a null one, a name in other case, a text that isn't an object.
+    feats = [{"id": "a", "properties": {"mag": 5, "new.one": [1], "Mag": None}, "geometry": {"coordinates": [1]}},
+             {"id": 7, "properties": None, "geometry": "n/a", "other": {"deep": True}}, {"properties": {"mag": "5"}}, "x"]
+    docs = [(1, 200, json.dumps({"features": feats[:2]}), 1), (2, 200, json.dumps({"features": feats[1:]}), 2),
+            (3, 500, json.dumps({"features": feats}), 0), (4, 200, "[", 0)]
+    from seisflow.sources.feed import member_report
+    got = member_report(spark.createDataFrame(docs, "doc_id bigint, http_status int, body string, arrived_at int"))
+    assert sorted(map(tuple, got.collect())) == [
+        ("geometry.coordinates", 1, 1, ["array"], True, 1), ("id", 3, 2, ["number", "string"], True, 1),
+        ("other", 2, 2, ["object"], False, 1), ("properties.Mag", 1, 1, ["null"], False, 1),
+        ("properties.mag", 2, 2, ["number", "string"], True, 1), ("properties.new.one", 1, 1, ["array"], False, 1)]
+
+
+def test_repeated_members_and_members_that_are_no_list(spark):
+    # Bodies made up for the test.
+    bodies = ['{"features":[],"features":[{"id":"a","id":"b"}]}', '{"features":"x"}']
+    docs = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "doc_id bigint, http_status int, body string")
+    assert [r["outcome"] for r in parse_feed_documents(docs).orderBy("doc_id").collect()] == ["ok", "no_features"]
+    assert [r["id"] for r in flatten_features(docs).collect()] == ["b"]

@@ -41,6 +41,9 @@ def test_replay_equals_sequential_runs(spark, tiny_dir, lookback):
     seq_raw = sorted(map(tuple, seq.raw_history(spark).select(*RAW_FEED_NAMES).collect()), key=str)
     planned_raw = sorted(map(tuple, planned.raw_history(spark).select(*RAW_FEED_NAMES).collect()), key=str)
     assert seq_raw == planned_raw
+    held, planned_held = (sorted((r.load_id, r.doc_id, r.reason) for r in spark.read.parquet(w.quarantine_dir).collect())
+                          for w in (seq, planned))
+    assert held == planned_held != []
 
 
 def test_rerun_adds_nothing_and_keeps_cursor(spark, small_dir):
@@ -95,3 +98,18 @@ def test_empty_and_failed_documents_are_logged(spark, small_dir):
     after = ingest.read_ledger_state(wh.ledger(spark))
     assert after.start_time == before.start_time
     assert os.path.isdir(wh.ledger_dir)
+
+
+def test_unusable_documents_and_append_counts_are_stored(spark, small_dir):
+    from seisflow.plans.ingest import append_unseen, validate_documents
+    from seisflow.sources.feed import UNUSABLE_OUTCOMES
+    t = InputTables(small_dir)
+    docs = t.read(spark, "feed_documents")
+    wh = _warehouse(spark, small_dir)
+    judged = validate_documents(spark, wh, docs)
+    unusable = sorted((r.doc_id, r.outcome) for r in judged.collect() if r.outcome in UNUSABLE_OUTCOMES)
+    assert unusable and sorted((r.doc_id, r.reason) for r in spark.read.parquet(wh.quarantine_dir).collect()) == unusable
+    before = wh.raw_history(spark).count()
+    appended = append_unseen(spark, wh, docs).count()
+    assert appended and wh.raw_history(spark).count() == before + appended
+    assert [r.new_rows_ingested for r in wh.ledger(spark).where("job_id = 'APPEND'").collect()] == [appended]

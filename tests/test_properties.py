@@ -76,16 +76,11 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert read == ["ReadSchema: struct<time:bigint,felt:int,alert:string,status:string,tsunami:int>"]
 
 
-def test_revision_upsert_rerun_changes_nothing(spark, small_dir):
-    import uuid
-
-    from seisflow.plans.history import upsert_latest
-    from seisflow.session import checkpoint_root
+def test_revision_upsert_rerun_changes_nothing(spark, small_dir, tmp_path):
+    from seisflow.plans.history import event_revision_upsert
     t = InputTables(small_dir)
-    flat = flatten_features(t.read(spark, "feed_documents")).where(F.col("id").isNotNull()).select(
-        "id", F.lit("feed").alias("source"), "updated", "time", "mag", "status", "alert", "felt", "place")
-    table = f"{checkpoint_root(spark)}/upsert-{uuid.uuid4().hex[:8]}"
-    first = sorted(map(tuple, upsert_latest(spark, table, flat, "id", ["updated"]).collect()), key=str)
-    second = sorted(map(tuple, upsert_latest(spark, table, flat, "id", ["updated"]).collect()), key=str)
+    raw, flat = t.read(spark, "quake_history"), flatten_features(t.read(spark, "feed_documents"))
+    first, second = (sorted(map(tuple, event_revision_upsert(str(tmp_path), raw, flat).collect()), key=str)
+                     for _ in range(2))
     assert first == second
     assert len({r[0] for r in first}) == len(first)
