@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from seisflow.operators.quality import Suite, run_checks
 from seisflow.plans import (
-    catalog, checks, extract, extract_model, history, identity, ingest, marts, reconcile, replay, reports, sequences,
-    slices, staging, views, warehouse,
+    catalog, checks, extract, extract_model, history, identity, ingest, marts, reconcile, refresh, replay, reports,
+    sequences,    slices, staging, views, warehouse,
 )
 from seisflow.session import new_work_dir, stored
 from seisflow.sources.feed import flatten_features, member_report
@@ -433,6 +433,13 @@ def stream_current_events(spark, data_dir):
 
 # ---- the whole build ----
 
+def refresh_marts_by_load(spark, data_dir):
+    """Apply every load of raw history to marts that start empty; report what each load changed."""
+    following = refresh.FollowingMarts(spark, new_work_dir(spark, "following-marts"), _seed(spark, data_dir),
+                                       _t(spark, data_dir, "country_names"))
+    return following.apply(_t(spark, data_dir, "quake_history"))
+
+
 def build_warehouse(spark, data_dir):
     report = warehouse.build_warehouse(spark, _warehouse(spark, data_dir), _docs(spark, data_dir),
                                        _seed(spark, data_dir), _t(spark, data_dir, "country_names"))

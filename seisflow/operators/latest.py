@@ -13,7 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seisflow.functions.time import expiry_sentinel
-from seisflow.session import new_work_dir
+from seisflow.operators.joins import bounded_broadcast
+from seisflow.session import new_work_dir, stored
+
+MAX_BROADCAST_KEYS = 500_000
 
 
 def current_rows(df: DataFrame, keys: list[str], order: list[Column | str],
@@ -32,6 +35,19 @@ def current_rows(df: DataFrame, keys: list[str], order: list[Column | str],
             .select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in payload]))
 
 
+def newest_only(df: DataFrame, key: str, time: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Rows with the greatest ``time`` of their key, so that a full order has few rows left to sort.
+
+    The times come from a hash aggregate and go to the tasks that scan ``df``
+    again.  With more than ``max_keys`` keys all rows stay: then few share a key.
+    """
+    times = df.groupBy(F.col(key).alias("_key")).agg(F.max(time).alias("_time"))
+    small = bounded_broadcast(stored(times, "newest-times"), max_keys)
+    if small is None:
+        return df
+    return df.join(small, F.col(key).eqNullSafe(F.col("_key")) & F.col(time).eqNullSafe(F.col("_time")), "left_semi")
+
+
 def validity_intervals(df: DataFrame, keys: list[str], effective: str,
                        valid_to: str = "row_expiry_date", skew_safe: bool = True,
                        partitions: int | None = None) -> DataFrame:

@@ -109,8 +109,8 @@ def event_revision_upsert(path: str, raw: DataFrame, features: DataFrame) -> Dat
     """Current-events table at ``path``: stored history first, then feed revisions merged in."""
     table = current_events_table(path)
     for source, rows in (("history", raw), ("feed", features)):
-        merged = table.merge(rows.where(F.col("id").isNotNull()).withColumn("source", F.lit(source)))
-    return merged
+        table.merge(rows.where(F.col("id").isNotNull()).withColumn("source", F.lit(source)))
+    return table.read(raw.sparkSession)
 
 
 # DuckDB statement of the duplicate report over a ``quake_history`` view, used by the tests.

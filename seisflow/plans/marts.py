@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seisflow.functions.codes import (
@@ -26,13 +26,16 @@ from seisflow.functions.time import (
     format_time,
 )
 from seisflow.operators.joins import lookup_join
-from seisflow.operators.latest import current_rows
+from seisflow.operators.latest import current_rows, newest_only
 from seisflow.plans.extract import extract_place_gazetteer
 from seisflow.sources.calendar import date_spine
 
 CALENDAR_START = "2015-01-01"
 CALENDAR_END = "2036-01-01"          # exclusive
 
+# Stands for a missing event time, before any other (epoch ms).
+NO_TIME = -(1 << 60)
+
 AUDIT_COLUMNS = ["row_effective_date", "row_expiry_date", "dwh_create_timestamp"]
 
 
@@ -103,6 +106,12 @@ def dim_event_classification(stg: DataFrame, seed: DataFrame, run_ts: dt.datetim
     return _audit(out, epoch_ms_to_timestamp("_time"), run_ts).drop("_time")
 
 
+def review_rank(status: str) -> Column:
+    """Order of review flags among rows of one time: Y, then N, then NULL."""
+    flag = review_flag(status)
+    return F.when(flag == "Y", 2).when(flag == "N", 1).otherwise(0)
+
+
 def dim_alert_status(stg: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
     """One current row per (alert level as stored, tsunami flag, felt flag).
 
@@ -110,14 +119,14 @@ def dim_alert_status(stg: DataFrame, run_ts: dt.datetime | None = None) -> DataF
     time, ties preferring Y, then N, then NULL.
     """
     level, tsunami_flag, felt_flag = alert_status_parts()
-    flag = review_flag("status")
-    staged = stg.select(level.alias("pager_alert_level"), tsunami_flag.alias("tsunami_flag"),
-                        felt_flag.alias("felt_by_human_flag"), "time",
-                        flag.alias("reviewed_by_human_flag"))
     keys = ["pager_alert_level", "tsunami_flag", "felt_by_human_flag"]
-    flag_rank = F.when(F.col("reviewed_by_human_flag") == "Y", 2).when(
-        F.col("reviewed_by_human_flag") == "N", 1).otherwise(0)
-    latest = current_rows(staged, keys, [F.col("time"), flag_rank], ["time", "reviewed_by_human_flag"])
+    # Time and flag in one number, so that tasks keep a running maximum per key and sort nothing.
+    newest = F.max(F.coalesce(F.col("time"), F.lit(NO_TIME)) * 4 + review_rank("status"))
+    rank = F.pmod("newest", F.lit(4))
+    latest = (stg.groupBy(level.alias(keys[0]), tsunami_flag.alias(keys[1]), felt_flag.alias(keys[2]))
+              .agg(newest.alias("newest")).select(
+                  *keys, F.nullif(F.expr("(newest - pmod(newest, 4)) div 4"), F.lit(NO_TIME)).alias("time"),
+                  F.when(rank == 2, "Y").when(rank == 1, "N").alias("reviewed_by_human_flag")))
     out = latest.select(
         surrogate_key(*keys).alias("alert_status_key"), "pager_alert_level",
         alert_rank("pager_alert_level").alias("pager_alert_rank"), "reviewed_by_human_flag",
@@ -127,8 +136,8 @@ def dim_alert_status(stg: DataFrame, run_ts: dt.datetime | None = None) -> DataF
 
 def location_latest(stg: DataFrame) -> DataFrame:
     """Latest row per place text: greatest non-NULL time, then latitude, then longitude."""
-    return current_rows(stg, ["place"], [F.col("time"), F.col("latitude"), F.col("longitude")],
-                        ["time", "latitude", "longitude"])
+    return current_rows(newest_only(stg, "place", "time"), ["place"],
+                        [F.col("time"), F.col("latitude"), F.col("longitude")], ["time", "latitude", "longitude"])
 
 
 def dim_location(stg: DataFrame, countries: DataFrame, run_ts: dt.datetime | None = None,
@@ -169,13 +178,12 @@ def fact_latest(stg: DataFrame) -> DataFrame:
     return current_rows(stg, ["event_id"], [F.col("unix_timestamp"), F.col("updated")], payload)
 
 
-def fact_seismic_event(stg: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
-    """One current row per event id with four dimension keys and measures."""
-    latest = fact_latest(stg)
+def fact_columns() -> list[Column]:
+    """Keys and measures of the fact, from the event staging columns."""
     event_type, code, band = event_class_parts("type", "magtype", "magnitude")
     level, tsunami_flag, felt_flag = alert_status_parts("alert", "tsunami", "felt")
     ts = epoch_ms_to_timestamp("unix_timestamp")
-    out = latest.select(
+    return [F.col(c) if isinstance(c, str) else c for c in (
         surrogate_key("event_id").alias("event_key"),
         "event_id",
         ts.cast("date").alias("date_key"),
@@ -188,8 +196,12 @@ def fact_seismic_event(stg: DataFrame, run_ts: dt.datetime | None = None) -> Dat
         parse_distance("location").alias("distance_from_place_km"),
         F.col("felt").alias("felt_count"), F.col("cdi").alias("cdi_max"), F.col("mmi").alias("mmi_max"),
         "significance", "num_stations", "dmin_deg", "rms_sec", "azimuthal_gap_deg",
-    )
-    return _audit(out, F.col("event_timestamp"), run_ts)
+    )]
+
+
+def fact_seismic_event(stg: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
+    """One current row per event id with four dimension keys and measures."""
+    return _audit(fact_latest(stg).select(*fact_columns()), F.col("event_timestamp"), run_ts)
 
 
 def fact_input(raw: DataFrame) -> DataFrame:

@@ -11,10 +11,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seisflow.operators.latest import current_rows
 from seisflow.session import stored
 
 BUCKETS = 64
@@ -31,7 +32,7 @@ class KeyedTable:
     path: str
     schema: T.StructType
     keys: tuple[str, ...]
-    settle: Callable[[DataFrame], DataFrame]
+    settle: Callable[[DataFrame], DataFrame] | None = None
     buckets: int = BUCKETS
 
     def _files(self, spark: SparkSession) -> DataFrame:
@@ -40,24 +41,30 @@ class KeyedTable:
         spark.createDataFrame([], schema).write.partitionBy("bucket").mode("ignore").parquet(self.path)
         return spark.read.schema(schema).parquet(self.path)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self._files(spark).drop("bucket")
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
 
-    def merge(self, rows: DataFrame) -> DataFrame:
-        """Settle ``rows`` with the stored ones and return the table as it then is."""
-        spark, names = rows.sparkSession, self.schema.fieldNames()
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
-        fresh = stored(self.settle(rows.select(names)).withColumn("bucket", bucket), "keyed-rows")
+    def read(self, spark: SparkSession, buckets: list[int] | None = None) -> DataFrame:
+        """All rows, or those in some ``buckets`` only."""
+        files = self._files(spark)
+        return (files if buckets is None else files.where(F.col("bucket").isin(buckets))).drop("bucket")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Put ``rows`` in place of everything in the folders that they fall into."""
+        self._files(rows.sparkSession)
+        (self._bucketed(rows.select(self.schema.fieldNames())).hint("rebalance", F.col("bucket")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path))
+
+    def merge(self, rows: DataFrame) -> list[int]:
+        """Settle ``rows`` with the stored ones; returns the buckets that they fell into."""
+        names = self.schema.fieldNames()
+        fresh = stored(self._bucketed(self.settle(rows.select(names))), "keyed-rows")
         touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
         if touched:
-            there = self._files(spark).where(F.col("bucket").isin(touched))
-            settled = self.settle(there.unionByName(fresh).select(names)).withColumn("bucket", bucket)
-            (settled.hint("rebalance", F.col("bucket")).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path))
-        return self.read(spark)
+            self.replace(self.settle(self.read(rows.sparkSession, touched).unionByName(fresh.select(names))))
+        return touched
 
 
-def latest_settles(keys: list[str], order: list[str], payload: list[str]) -> Callable[[DataFrame], DataFrame]:
+def latest_settles(keys: list[str], order: list[str | Column], payload: list[str]) -> Callable[[DataFrame], DataFrame]:
     """One row per key stays: the greatest by ``order``, then by ``payload``."""
-    from seisflow.operators.latest import current_rows
     return lambda rows: current_rows(rows, keys, order, payload)

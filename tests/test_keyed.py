@@ -41,4 +41,5 @@ def test_merge_rewrites_touched_folders_only(spark, tmp_path):
     table.merge(spark.createDataFrame([("7", 2, 70)], SCHEMA))
     after = {f.parent.name: f.name for f in tmp_path.glob("bucket=*/*.parquet")}
     assert len(before) == 8 and sum(before[b] != after[b] for b in before) == 1
-    assert table.merge(spark.createDataFrame([], SCHEMA)).where("v = 70 or v = 8").count() == 2
+    assert table.merge(spark.createDataFrame([], SCHEMA)) == []
+    assert table.read(spark).where("v = 70 or v = 8").count() == 2
