@@ -33,6 +33,8 @@ PERCENT = 80
 # Frequencies only set the order of shingles, so hashed counters of a fixed number will do.
 COUNTERS = 1 << 20
 _COUNTER_PARTS = 64
+# Words of 64 bits that tell for each slot whether a set has an odd number of shingles there.
+PARITY_WORDS = 4
 # Slots of a set's profile, which bounds what two sets can have in common.
 PROFILE_SLOTS = 256
 PROFILE_MOST = 65_535
@@ -85,8 +87,19 @@ def _prefix(shingles: np.ndarray, frequencies: np.ndarray, percent: int) -> np.n
     return places[:len(places) - (len(places) * percent + 99) // 100 + 1].view(np.int64)
 
 
-def _node(shingles: np.ndarray) -> bytes:
-    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
+def _digest(data: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little", signed=True)
+
+
+def _node(shingles: np.ndarray) -> int:
+    return _digest(shingles.tobytes())
+
+
+def _parity(shingles: np.ndarray) -> dict[str, int]:
+    """One bit per slot of the hash.  Two sets differ in as many shingles as bits, or more."""
+    slots = (shingles >> np.uint64(20)).astype(np.int64) % (64 * PARITY_WORDS)
+    odd = np.bincount(slots, minlength=64 * PARITY_WORDS) % 2 == 1
+    return {f"w{i}": w for i, w in enumerate(np.packbits(odd).view(np.int64).tolist())}
 
 
 def _profile(shingles: np.ndarray) -> bytes:
@@ -106,31 +119,37 @@ def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, lambda b: b.column(1)):
-            nodes, sizes, groups, prefixes, profiles = [], [], [], [], []
+            nodes, sizes, groups, prefixes, parities, profiles = [], [], [], [], [], []
             for s in shingle_sets(batch.column(1), width):
                 prefix = _prefix(s, frequencies, percent)
                 nodes.append(_node(s))
                 sizes.append(len(s))
-                groups.append(hashlib.blake2b(prefix.tobytes() + len(s).to_bytes(8, "little"), digest_size=16).digest())
+                groups.append(_digest(prefix.tobytes() + len(s).to_bytes(8, "little")))
                 prefixes.append(prefix)
+                parities.append(_parity(s))
                 profiles.append(_profile(s))
             lengths = np.cumsum([0, *map(len, prefixes)])
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(nodes, pa.binary()), pa.array(sizes, pa.int64()),
-                pa.array(groups, pa.binary()),
+                batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(groups, pa.int64()),
                 pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate(prefixes))),
+                pa.array(parities, pa.struct([(f"w{i}", pa.int64()) for i in range(PARITY_WORDS)])),
                 pa.array(profiles, pa.binary())],
-                names=["doc_id", "node", "size", "group", "prefix", "profile"])
+                names=["doc_id", "node", "size", "group", "prefix", "parity", "profile"])
 
+    words = ",".join(f"w{i}:bigint" for i in range(PARITY_WORDS))
     return docs.select("doc_id", "text").mapInArrow(
-        cut, "doc_id bigint, node binary, size bigint, group binary, prefix array<bigint>, profile binary")
+        cut, f"doc_id bigint, node bigint, size bigint, group bigint, prefix array<bigint>, parity struct<{words}>, "
+             "profile binary")
 
 
 def _may_link(left: str, right: str, percent: int) -> Column:
-    """Whether two sets can be similar, given their sizes and the places of the first shingle they share."""
+    """Whether two sets can be similar, given their sizes, the places of a shingle they share, and their parities."""
     size, other = F.col(f"{left}.size"), F.col(f"{right}.size")
     common = F.least(size - F.col(f"{left}.place"), other - F.col(f"{right}.place"))
-    return common * (100 + percent) >= (size + other) * percent
+    differing = sum(F.bit_count(F.col(f"{left}.parity.w{i}").bitwiseXOR(F.col(f"{right}.parity.w{i}")))
+                    for i in range(PARITY_WORDS))
+    return (common * (100 + percent) >= (size + other) * percent) & (
+        differing * (100 + percent) <= (size + other) * (100 - percent))
 
 
 def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
@@ -156,7 +175,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, p
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     pairs = pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    pairs = stored(_with_both(pairs, nodes, "profile").mapInArrow(possible, "a binary, b binary"), "candidate-pairs")
+    pairs = stored(_with_both(pairs, nodes, "profile").mapInArrow(possible, "a bigint, b bigint"), "candidate-pairs")
     asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     ids = stored(nodes.join(asked, "node", "left_semi").select(F.col("id").alias("doc_id")).distinct(),
                  "candidate-ids")
@@ -166,12 +185,12 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, p
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, lambda b: b.column(0)):
             sets = shingle_sets(batch.column(0), width)
-            yield pa.RecordBatch.from_arrays([pa.array(map(_node, sets), pa.binary()),
+            yield pa.RecordBatch.from_arrays([pa.array(map(_node, sets), pa.int64()),
                                               pa.array([s.tobytes() for s in sets], pa.binary())],
                                              names=["node", "shingles"])
 
     # Ids that repeat with the same text give equal rows.
-    sets = texts.mapInArrow(collect_sets, "node binary, shingles binary").dropDuplicates(["node"])
+    sets = texts.mapInArrow(collect_sets, "node bigint, shingles binary").dropDuplicates(["node"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,16 +201,16 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, p
                 keep.append(_similar(total - len(np.union1d(a, b)), total, percent))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    return stored(_with_both(pairs, sets, "shingles").mapInArrow(compare, "a binary, b binary"), "links")
+    return stored(_with_both(pairs, sets, "shingles").mapInArrow(compare, "a bigint, b bigint"), "links")
 
 
 def _list_parts(nodes: DataFrame, lists: DataFrame, components: DataFrame,
                 turn: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Members of each list; those outside its largest component; and one of that component, by turns."""
     placed = stored(nodes.join(components, "node", "left").select(
-        "group", "node", F.coalesce("component", "node").alias("component")), "placed-nodes")
-    members = stored(lists.drop("node").join(placed, "group").select(
-        "shingle", "component", F.struct("node", "size", "place").alias("entry")), "list-members")
+        "group", "node", "parity", F.coalesce("component", "node").alias("component")), "placed-nodes")
+    members = stored(lists.drop("node", "parity").join(placed, "group").select(
+        "shingle", "component", F.struct("node", "size", "place", "parity").alias("entry")), "list-members")
     order = F.struct(F.xxhash64("entry.node", F.lit(turn)).alias("order"), "entry")
     largest = stored(members.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("one"))
                      .groupBy("shingle").agg(F.max(F.struct("n", "component", "one")).alias("top"),
@@ -215,13 +234,13 @@ def link_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     rows = stored(_prefixes(docs, width, percent), "prefixes")
     # One row per node; copies meet in the map tasks already.
     nodes = stored(rows.where("size > 0").groupBy("node").agg(
-        F.min("doc_id").alias("id"), F.min(F.struct("group", "size", "profile")).alias("g"))
+        F.min("doc_id").alias("id"), F.min(F.struct("group", "size", "parity", "profile")).alias("g"))
         .select("node", "id", "g.*"), "nodes")
     # A group goes by its smallest node; most have one member only.
     several = stored(nodes.groupBy("group").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("members"))
                      .where("members > 1").select("group", "first"), "larger-groups")
-    grouped = stored(nodes.select("node", "group").join(several, "group", "left").select(
-        "node", F.coalesce("first", "node").alias("group")), "grouped-nodes")
+    grouped = stored(nodes.select("node", "group", "parity").join(several, "group", "left").select(
+        "node", "parity", F.coalesce("first", "node").alias("group")), "grouped-nodes")
     groups = rows.where("size > 0").groupBy("group", "size").agg(
         F.min("node").alias("node"), F.max("node").alias("last"), F.first("prefix").alias("prefix"))
     postings = groups.select(F.posexplode("prefix").alias("place", "shingle"), "node", "size",
@@ -229,15 +248,16 @@ def link_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     # Two groups of one member each count 2; any more, or a larger group, count 3 at least.
     shared = postings.groupBy("shingle").agg(F.sum(F.when(F.col("several"), 3).otherwise(1)).alias("n"))
     # All columns stay, so that both uses of the groups share one shuffle.
-    lists = stored(postings.join(shared.where("n > 1"), "shingle"), "shared-shingles")
+    lists = stored(postings.join(shared.where("n > 1"), "shingle").join(nodes.select("node", "parity"), "node"),
+                   "shared-shingles")
 
     # First round.  A list of two is one pair.  In longer ones, each group meets the head of a list, the
     # one it shares most lists with, and the members of a group meet its head.
-    entry = F.struct("node", "size", "place")
+    entry = F.struct("node", "size", "place", "parity")
     two = (lists.where("n = 2").groupBy("shingle").agg(F.min(entry).alias("head"), F.max(entry).alias("entry"))
            .where(_may_link("entry", "head", percent))
            .select(F.col("head.node").alias("a"), F.col("entry.node").alias("b")))
-    lists = lists.where("n > 2").select("shingle", F.col("node").alias("group"), "node", "size", "place")
+    lists = lists.where("n > 2").select("shingle", F.col("node").alias("group"), "node", "size", "place", "parity")
     heads = stored(lists.groupBy("shingle").agg(F.min(entry).alias("head")), "list-heads")
     stars = (lists.select("shingle", entry.alias("entry")).join(heads, "shingle")
              .where(_may_link("entry", "head", percent) & (F.col("entry.node") != F.col("head.node")))
