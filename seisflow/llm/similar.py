@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seisflow.llm.common import pack, read_table, small_batches, stored, unpack
@@ -35,9 +35,8 @@ COUNTERS = 1 << 20
 _COUNTER_PARTS = 64
 # Words of 64 bits that tell for each slot whether a set has an odd number of shingles there.
 PARITY_WORDS = 4
-# Slots of a set's profile, which bounds what two sets can have in common.
-PROFILE_SLOTS = 256
-PROFILE_MOST = 65_535
+# Slots of a set's profile: whether it has an odd number of shingles in each.
+PROFILE_SLOTS = 1024
 MAX_BROADCAST_IDS = 500_000
 
 
@@ -95,17 +94,10 @@ def _node(shingles: np.ndarray) -> int:
     return _digest(shingles.tobytes())
 
 
-def _parity(shingles: np.ndarray) -> dict[str, int]:
+def _parity(shingles: np.ndarray, slots: int) -> np.ndarray:
     """One bit per slot of the hash.  Two sets differ in as many shingles as bits, or more."""
-    slots = (shingles >> np.uint64(20)).astype(np.int64) % (64 * PARITY_WORDS)
-    odd = np.bincount(slots, minlength=64 * PARITY_WORDS) % 2 == 1
-    return {f"w{i}": w for i, w in enumerate(np.packbits(odd).view(np.int64).tolist())}
-
-
-def _profile(shingles: np.ndarray) -> bytes:
-    """How many shingles fall into each slot of the hash."""
-    slots = (shingles >> np.uint64(32)).astype(np.int64) % PROFILE_SLOTS
-    return np.minimum(np.bincount(slots, minlength=PROFILE_SLOTS), PROFILE_MOST).astype("<u2").tobytes()
+    slot = (shingles >> np.uint64(20)).astype(np.int64) % slots
+    return np.packbits(np.bincount(slot, minlength=slots) % 2 == 1)
 
 
 def _similar(common: int, sizes: int, percent: int) -> bool:
@@ -126,13 +118,14 @@ def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 sizes.append(len(s))
                 groups.append(_digest(prefix.tobytes() + len(s).to_bytes(8, "little")))
                 prefixes.append(prefix)
-                parities.append(_parity(s))
-                profiles.append(_profile(s))
+                parities.append(_parity(s, 64 * PARITY_WORDS).view(np.int64).tolist())
+                profiles.append(_parity(s, PROFILE_SLOTS).tobytes())
             lengths = np.cumsum([0, *map(len, prefixes)])
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(groups, pa.int64()),
                 pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate(prefixes))),
-                pa.array(parities, pa.struct([(f"w{i}", pa.int64()) for i in range(PARITY_WORDS)])),
+                pa.StructArray.from_arrays([pa.array(w, pa.int64()) for w in zip(*parities)],
+                                           names=[f"w{i}" for i in range(PARITY_WORDS)]),
                 pa.array(profiles, pa.binary())],
                 names=["doc_id", "node", "size", "group", "prefix", "parity", "profile"])
 
@@ -152,30 +145,28 @@ def _may_link(left: str, right: str, percent: int) -> Column:
         differing * (100 + percent) <= (size + other) * (100 - percent))
 
 
-def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
-    """Pairs (a, b) with the column ``name`` of either node, as ``x`` and ``y``."""
-    left = values.select(F.col("node").alias("a"), F.col(name).alias("x"))
-    right = values.select(F.col("node").alias("b"), F.col(name).alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y")
+def _with_both(pairs: DataFrame, values: DataFrame, *names: str) -> DataFrame:
+    """Pairs (a, b) with the columns ``names`` of either node: first of both the first, and so on."""
+    left = values.select(F.col("node").alias("a"), *[F.col(n).alias(f"{n}_a") for n in names])
+    right = values.select(F.col("node").alias("b"), *[F.col(n).alias(f"{n}_b") for n in names])
+    return pairs.join(left, "a").join(right, "b").select("a", "b", *[f"{n}_{side}" for n in names for side in "ab"])
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose whole shingle sets are similar.
 
-    Profiles rule most others out first: sets share at most the smaller count
-    of each slot.
+    Profiles rule most others out first, as they bound in how many shingles two sets differ.
     """
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for a, b in zip(batch.column(2), batch.column(3)):
-                a, b = np.frombuffer(a.as_buffer(), "<u2").astype(int), np.frombuffer(b.as_buffer(), "<u2").astype(int)
-                full = max(a.max(), b.max()) == PROFILE_MOST
-                keep.append(full or _similar(np.minimum(a, b).sum(), a.sum() + b.sum(), percent))
+            for *sizes, a, b in zip(*(batch.column(i).to_pylist() for i in range(2, 6))):
+                differing = (int.from_bytes(a) ^ int.from_bytes(b)).bit_count()
+                keep.append(differing * (100 + percent) <= sum(sizes) * (100 - percent))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     pairs = pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    pairs = stored(_with_both(pairs, nodes, "profile").mapInArrow(possible, "a bigint, b bigint"), "candidate-pairs")
+    pairs = stored(_with_both(pairs, nodes, "size", "profile").mapInArrow(possible, "a bigint, b bigint"), "candidate-pairs")
     asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     ids = stored(nodes.join(asked, "node", "left_semi").select(F.col("id").alias("doc_id")).distinct(),
                  "candidate-ids")
@@ -210,7 +201,7 @@ def _list_parts(nodes: DataFrame, lists: DataFrame, components: DataFrame,
     placed = stored(nodes.join(components, "node", "left").select(
         "group", "node", "parity", F.coalesce("component", "node").alias("component")), "placed-nodes")
     members = stored(lists.drop("node", "parity").join(placed, "group").select(
-        "shingle", "component", F.struct("node", "size", "place", "parity").alias("entry")), "list-members")
+        "shingle", "component", "before", F.struct("node", "size", "place", "parity").alias("entry")), "list-members")
     order = F.struct(F.xxhash64("entry.node", F.lit(turn)).alias("order"), "entry")
     largest = stored(members.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("one"))
                      .groupBy("shingle").agg(F.max(F.struct("n", "component", "one")).alias("top"),
@@ -218,7 +209,8 @@ def _list_parts(nodes: DataFrame, lists: DataFrame, components: DataFrame,
                      .select("shingle", F.col("top.component").alias("largest"), F.col("top.one.entry").alias("head")),
                      "mixed-lists")
     rest = stored(members.join(largest.drop("head"), "shingle").where("component != largest").select(
-        "shingle", F.col("component").alias("other"), F.col("entry").alias("rest")), "list-rests")
+        "shingle", F.col("component").alias("other"), F.col("entry").alias("rest"), F.col("before").alias("rest_before")),
+        "list-rests")
     return members, rest, largest.select("shingle", "head")
 
 
@@ -248,8 +240,9 @@ def link_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     # Two groups of one member each count 2; any more, or a larger group, count 3 at least.
     shared = postings.groupBy("shingle").agg(F.sum(F.when(F.col("several"), 3).otherwise(1)).alias("n"))
     # All columns stay, so that both uses of the groups share one shuffle.
-    lists = stored(postings.join(shared.where("n > 1"), "shingle").join(nodes.select("node", "parity"), "node"),
-                   "shared-shingles")
+    before = F.lag("shingle").over(Window.partitionBy("node").orderBy("place"))
+    lists = stored(postings.join(shared.where("n > 1"), "shingle").join(nodes.select("node", "parity"), "node")
+                   .withColumn("before", before), "shared-shingles")
 
     # First round.  A list of two is one pair.  In longer ones, each group meets the head of a list, the
     # one it shares most lists with, and the members of a group meet its head.
@@ -257,7 +250,8 @@ def link_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     two = (lists.where("n = 2").groupBy("shingle").agg(F.min(entry).alias("head"), F.max(entry).alias("entry"))
            .where(_may_link("entry", "head", percent))
            .select(F.col("head.node").alias("a"), F.col("entry.node").alias("b")))
-    lists = lists.where("n > 2").select("shingle", F.col("node").alias("group"), "node", "size", "place", "parity")
+    lists = lists.where("n > 2").select("shingle", F.col("node").alias("group"), "node", "size", "place", "parity",
+                                         "before")
     heads = stored(lists.groupBy("shingle").agg(F.min(entry).alias("head")), "list-heads")
     stars = (lists.select("shingle", entry.alias("entry")).join(heads, "shingle")
              .where(_may_link("entry", "head", percent) & (F.col("entry.node") != F.col("head.node")))
@@ -290,7 +284,9 @@ def link_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
     # need no look, so a list of copies stays short.
     if n_found:
         members, rest, _ = _list_parts(grouped, lists, components, turn)
-    apart = members.join(rest, "shingle").where("component != other").where(_may_link("entry", "rest", percent))
+    # Two that share the list before, too, have met there.
+    apart = (members.join(rest, "shingle").where("component != other").where(_may_link("entry", "rest", percent))
+             .where(~F.col("before").eqNullSafe(F.col("rest_before")) | F.col("before").isNull()))
     more = _verified(apart.select(F.col("entry.node").alias("a"), F.col("rest.node").alias("b")), docs, nodes, width,
                      percent)
     if not more.isEmpty():
