@@ -35,8 +35,6 @@ COUNTERS = 1 << 20
 _COUNTER_PARTS = 64
 # Words of 64 bits that tell for each slot whether a set has an odd number of shingles there.
 PARITY_WORDS = 4
-# Slots of a set's profile: whether it has an odd number of shingles in each.
-PROFILE_SLOTS = 1024
 MAX_BROADCAST_IDS = 500_000
 
 
@@ -100,6 +98,20 @@ def _parity(shingles: np.ndarray, slots: int) -> np.ndarray:
     return np.packbits(np.bincount(slot, minlength=slots) % 2 == 1)
 
 
+def _profile(shingles: np.ndarray) -> bytes:
+    """Parity over four times as many slots as shingles, or up to twice that: a power of two, 512 at least."""
+    return _parity(shingles, max(512, 1 << (4 * len(shingles) - 1).bit_length())).tobytes()
+
+
+def _differing(a: bytes, b: bytes) -> int:
+    """In how many shingles two sets with these profiles differ at least."""
+    x, y = (np.frombuffer(p, np.uint8) for p in sorted((a, b), key=len))
+    # The halves of a profile make the profile over half as many slots.
+    while len(y) > len(x):
+        y = y[:len(y) // 2] ^ y[len(y) // 2:]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def _similar(common: int, sizes: int, percent: int) -> bool:
     """Whether sets with ``common`` shared shingles and ``sizes`` in total reach the similarity."""
     return 100 * common >= percent * (sizes - common)
@@ -119,7 +131,7 @@ def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 groups.append(_digest(prefix.tobytes() + len(s).to_bytes(8, "little")))
                 prefixes.append(prefix)
                 parities.append(_parity(s, 64 * PARITY_WORDS).view(np.int64).tolist())
-                profiles.append(_parity(s, PROFILE_SLOTS).tobytes())
+                profiles.append(_profile(s))
             lengths = np.cumsum([0, *map(len, prefixes)])
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(groups, pa.int64()),
@@ -161,8 +173,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, p
         for batch in batches:
             keep = []
             for *sizes, a, b in zip(*(batch.column(i).to_pylist() for i in range(2, 6))):
-                differing = (int.from_bytes(a) ^ int.from_bytes(b)).bit_count()
-                keep.append(differing * (100 + percent) <= sum(sizes) * (100 - percent))
+                keep.append(_differing(a, b) * (100 + percent) <= sum(sizes) * (100 - percent))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     pairs = pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
