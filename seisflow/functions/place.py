@@ -38,10 +38,9 @@ def strip_distance_prefix(place: Column | str) -> Column:
 def clean_region(region: Column | str, country: Column | str) -> Column:
     """Remove the country text from the region, then a trailing comma and blanks.
 
-    A NULL country propagates (``replace`` with NULL is NULL); empty text
-    becomes NULL.
+    Without a country the region stays; empty text becomes NULL.
     """
-    removed = F.replace(_col(region), _col(country), F.lit(""))
+    removed = F.replace(_col(region), F.coalesce(_col(country), F.lit("")), F.lit(""))
     return F.nullif(F.trim(F.regexp_replace(removed, r",\s*$", "")), F.lit(""))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from seisflow.operators.quality import Suite, run_checks
 from seisflow.plans import (
-    catalog, checks, extract, extract_model, history, identity, ingest, marts, reconcile, refresh, replay, reports,
+    catalog, checks, extract, extract_model, history, identity, ingest, marts, publish, reconcile, refresh, replay, reports,
     sequences,    slices, staging, views, warehouse,
 )
 from seisflow.session import new_work_dir, stored
@@ -452,6 +452,28 @@ def build_warehouse_fail_fast(spark, data_dir):
     return warehouse.layer_report_frame(spark, report)
 
 
+def publish_checked_build(spark, data_dir):
+    """Three builds in turn: complete raw rows, all of them, and complete ones again after an ingest.
+
+    Returns per build how many checks fail, whether it was published, and what readers see afterwards.
+    """
+    wh, countries = _warehouse(spark, data_dir), _t(spark, data_dir, "country_names")
+    published = publish.PublishedMarts(spark, wh.table_path("published"))
+    rows = []
+    for build in (1, 2, 3):
+        if build == 3:
+            ingest.ingest_run(spark, wh, _docs(spark, data_dir))
+        raw = wh.raw_history(spark)
+        if build != 2:
+            raw = raw.dropna(subset=["id", "place", "time", "type", "magtype"])
+        failed = published.publish(build, marts.build_marts(spark, raw, _seed(spark, data_dir), countries)).count()
+        served = published.served_build()
+        events = published.served_views()["fact_seismic_event_view"].count() if served else None
+        rows.append((build, failed, "rejected" if failed else "published", served, events))
+    return spark.createDataFrame(
+        rows, "build int, failed_checks bigint, status string, served_build int, served_events bigint")
+
+
 def fact_seismic_event_view_sql(spark, data_dir):
     """Publish the fact and its view by name; the view outlives the session and follows rebuilds."""
     raw = _t(spark, data_dir, "quake_history")
@@ -501,7 +523,21 @@ def reconcile_ledger(spark, data_dir):
     return reconcile.reconcile_ledger(_t(spark, data_dir, "ingest_ledger"), _t(spark, data_dir, "quake_history"))
 
 
-# ---- learned place extraction ----
+# ---- place extraction ----
+
+def extract_places_once(spark, data_dir):
+    """Build the location dimension before and after an ingest; only places without a stored answer are extracted."""
+    wh, countries = _warehouse(spark, data_dir), _t(spark, data_dir, "country_names")
+    answers = extract.StoredAnswers(spark, wh.table_path("place_answers"),
+                                    lambda places: extract.extract_place_gazetteer(places, countries))
+    for build in (1, 2):
+        if build == 2:
+            ingest.ingest_run(spark, wh, _docs(spark, data_dir))
+        dim = marts.dim_location(staging.stg_location(wh.raw_history(spark)), countries,
+                                 extractor=lambda places, b=build: answers.extract(places, b))
+        dim.write.mode("overwrite").parquet(wh.table_path("marts/dim_location"))
+    return answers.read()
+
 
 def extract_place_model(spark, data_dir):
     return extract_model.extract_place_model(_t(spark, data_dir, "quake_history"),

@@ -9,11 +9,16 @@ has one row per country, a few hundred at most).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seisflow.functions.place import strip_distance_prefix
+from seisflow.functions.place import clean_region, strip_distance_prefix
 from seisflow.operators.joins import bounded_broadcast
+from seisflow.session import stored
+from seisflow.sources.tables import read_or_empty
 
 # Most names a gazetteer may hold before it is joined by shuffle instead of broadcast.
 MAX_GAZETTEER_NAMES = 200_000
@@ -62,13 +67,38 @@ def extract_place_gazetteer(places: DataFrame, countries: DataFrame, place_col:
     small = bounded_broadcast(names, MAX_GAZETTEER_NAMES)
     lookup = small if small is not None else names
     joined = staged.join(lookup, on=F.col("_match") == F.col("match_key"), how="left")
-    head = F.col("_head")
-    removed = F.when(F.col("country").isNull(), head).otherwise(F.replace(head, F.col("country"), F.lit("")))
-    region = F.nullif(F.trim(F.regexp_replace(removed, r",\s*$", "")), F.lit(""))
-    return (joined.withColumn("region", F.when(F.col(place_col).isNotNull(), region))
+    return (joined.withColumn("region", F.when(F.col(place_col).isNotNull(), clean_region("_head", "country")))
             .drop("_rest", "_tail", "_head", "_match", "match_key"))
 
 
+@dataclass(frozen=True)
+class StoredAnswers:
+    """Places that a costly extractor has answered, kept below ``path`` for each version of it.
+
+    ``extractor`` gets a DataFrame of distinct ``place`` texts and returns
+    ``place, region, country``.  Places are compared exactly, and an answer without
+    region and country counts as one, so none is asked for twice.
+    """
+
+    spark: SparkSession
+    path: str
+    extractor: Callable[[DataFrame], DataFrame]
+    version: str = "1"
+
+    def read(self) -> DataFrame:
+        schema = self.spark.createDataFrame([], "place string, region string, country string, asked_in_build int").schema
+        return read_or_empty(self.spark, f"{self.path}/{self.version}", schema)
+
+    def extract(self, places: DataFrame, build: int) -> DataFrame:
+        """Region and country of each place; those without a stored answer are sent to the extractor first."""
+        wanted = places.where(F.col("place").isNotNull()).select("place").distinct()
+        # Stored, so that the extractor sees each place once.
+        unknown = stored(wanted.join(self.read().select("place"), "place", "left_anti"), "unknown-places")
+        (self.extractor(unknown).select("place", "region", "country", F.lit(build).alias("asked_in_build"))
+         .write.mode("append").parquet(f"{self.path}/{self.version}"))
+        return self.read().join(wanted, "place", "left_semi").select("place", "region", "country")
+
+
 # DuckDB statement of the gazetteer rule over ``quake_history`` and ``country_names`` views.
 # GAZETTEER_CTES defines ``gazetteer(place, region, country)`` for reuse by other statements.
 GAZETTEER_CTES = r"""

@@ -20,12 +20,12 @@ from seisflow.functions.codes import (
     alert_rank, hemisphere, magnitude_band, normalize_code, review_flag, yes_no_flag,
 )
 from seisflow.functions.keys import surrogate_key
-from seisflow.functions.place import parse_direction, parse_distance
+from seisflow.functions.place import clean_region, null_if_token, parse_direction, parse_distance
 from seisflow.functions.time import (
     calendar_names, calendar_parts, epoch_ms_to_timestamp, expiry_sentinel,
     format_time,
 )
-from seisflow.operators.joins import lookup_join
+from seisflow.operators.joins import enrich_distinct, lookup_join
 from seisflow.operators.latest import current_rows, newest_only
 from seisflow.plans.extract import extract_place_gazetteer
 from seisflow.sources.calendar import date_spine
@@ -152,13 +152,11 @@ def dim_location(stg: DataFrame, countries: DataFrame, run_ts: dt.datetime | Non
     if extractor is None:
         extracted = extract_place_gazetteer(latest, countries)
     else:
-        places = extractor(latest.select("place").where(F.col("place").isNotNull()))
-        country = F.nullif(F.trim(F.col("country")), F.lit("None"))
-        removed = F.when(F.col("country").isNull(), F.col("region")).otherwise(
-            F.replace(F.col("region"), F.col("country"), F.lit("")))
-        region = F.nullif(F.trim(F.regexp_replace(removed, r",\s*$", "")), F.lit(""))
-        cleaned = places.select(F.col("place").alias("_p"), region.alias("region"), country.alias("country"))
-        extracted = latest.join(cleaned, on=F.col("place") == F.col("_p"), how="left").drop("_p")
+        def answers(places: DataFrame) -> DataFrame:
+            country = null_if_token("country")
+            return extractor(places.where(F.col("place").isNotNull())).select(
+                "place", clean_region("region", "country").alias("region"), country.alias("country"))
+        extracted = enrich_distinct(latest, "place", answers)
     out = extracted.select(
         surrogate_key("place").alias("location_key"), F.col("place").alias("location"),
         "region", "country",
