@@ -383,6 +383,14 @@ def ingest_all_documents(spark, data_dir):
     return replay.replay_documents(spark, _warehouse(spark, data_dir), _docs(spark, data_dir))
 
 
+def backfill_missed_events(spark, data_dir):
+    """Run the main ingest over all documents, then store what its cursor missed."""
+    wh = _warehouse(spark, data_dir)
+    replay.replay_documents(spark, wh, _docs(spark, data_dir))
+    return replay.backfill_missed(spark, wh, _docs(spark, data_dir)).select(
+        "doc_id", "feature_index", "id", "mag", "place", "time", "updated")
+
+
 def ingest_with_lookback(spark, data_dir):
     out = replay.replay_documents(spark, _warehouse(spark, data_dir), _docs(spark, data_dir),
                            lookback=dt.timedelta(days=7))

@@ -28,16 +28,19 @@ from pyspark.sql import functions as F
 
 from seisflow.functions.time import epoch_ms_to_timestamp
 from seisflow.operators.conform import violates_limits
-from seisflow.operators.joins import stored_keys
+from seisflow.operators.joins import new_rows, stored_keys
 from seisflow.operators.ordering import ordinal, running_max
 from seisflow.plans.ingest import (
-    DOCUMENT_ORDER, MAIN_JOB, MAIN_SOURCE, MIN_MAGNITUDE, _utc_now, quarantine, read_ledger_state,
+    DOCUMENT_ORDER, MAIN_JOB, MAIN_SOURCE, MIN_MAGNITUDE, _utc_now, cursor_after, quarantine, read_ledger_state,
+    success_row,
 )
 from seisflow.session import new_work_dir
 from seisflow.schemas import LEDGER_NAMES, RAW_FEED_NAMES, RAW_LENGTH_LIMITS
 from seisflow.sources.feed import UNUSABLE_OUTCOMES, flatten_features, parse_feed_documents
 from seisflow.sources.tables import Warehouse
 
+BACKFILL_JOB = "P2"
+BACKFILL_SOURCE = "QUAKE_FEED_BACKFILL"
 
 
 def document_summaries(docs: DataFrame, min_magnitude: float = MIN_MAGNITUDE,
@@ -189,6 +192,28 @@ def replay_documents(spark: SparkSession, warehouse: Warehouse, docs: DataFrame,
     return stored.select("doc_id", "load_id", "status", "new_rows_ingested", "last_updated_time", "error_message")
 
 
+def backfill_missed(spark: SparkSession, warehouse: Warehouse, docs: DataFrame,
+                    min_magnitude: float = MIN_MAGNITUDE) -> DataFrame:
+    """Append fetched events that raw history lacks, whatever their time, in a run that leaves the main cursor alone.
+
+    Rows with an over-long value are quarantined singly; every copy of the
+    others is appended.  Returns the appended rows with their place in the feed.
+    """
+    run_ts, load_id = _utc_now(), read_ledger_state(warehouse.ledger(spark)).next_load_id
+    strong = flatten_features(docs).where(F.col("mag") >= F.lit(min_magnitude))
+    missed = _stored(spark, new_rows(strong, warehouse.raw_history(spark), "id").withColumn(
+        "too_long", violates_limits(RAW_LENGTH_LIMITS)), "missed-rows")
+    quarantine(warehouse, missed.where("too_long").select(
+        "doc_id", F.lit("length_limit").alias("reason"), F.lit(load_id).cast("long").alias("load_id"), "feature_index"))
+    kept = missed.where("not too_long").drop("too_long")
+    _, rows = warehouse.append_raw(spark, kept.select(
+        *RAW_FEED_NAMES, F.lit(run_ts).cast("timestamp").alias("dwh_create_timestamp")), load_id)
+    latest = kept.agg(F.max("time")).first()[0]
+    warehouse.append_ledger(spark, [success_row(load_id, BACKFILL_JOB, BACKFILL_SOURCE, run_ts,
+                                                None if latest is None else cursor_after(latest), rows)])
+    return kept
+
+
 def late_events_missed(spark: SparkSession, history: DataFrame, ledger: DataFrame, docs: DataFrame,
                        min_magnitude: float = MIN_MAGNITUDE) -> DataFrame:
     """Fetched events (magnitude >= 5) that neither history nor the replay ever stores.

@@ -113,3 +113,20 @@ def test_unusable_documents_and_append_counts_are_stored(spark, small_dir):
     appended = append_unseen(spark, wh, docs).count()
     assert appended and wh.raw_history(spark).count() == before + appended
     assert [r.new_rows_ingested for r in wh.ledger(spark).where("job_id = 'APPEND'").collect()] == [appended]
+
+
+def test_backfill_stores_missed_events_and_leaves_the_cursor(spark, tiny_dir):
+    from seisflow.plans.replay import backfill_missed
+    from seisflow.sources.feed import flatten_features
+    docs, wh = InputTables(tiny_dir).read(spark, "feed_documents"), _warehouse(spark, tiny_dir)
+    replay_documents(spark, wh, docs)
+    cursor = ingest.last_watermark(wh.ledger(spark)).collect()
+    held = {r.id for r in wh.raw_history(spark).select("id").collect()}
+    strong = [(r.doc_id, r.feature_index, r.id) for r in flatten_features(docs).where("mag >= 5").collect() if r.id]
+    got = backfill_missed(spark, wh, docs)
+    assert sorted((r.doc_id, r.feature_index, r.id) for r in got.collect()) == sorted(
+        r for r in strong if r[2] not in held) != []
+    assert backfill_missed(spark, wh, docs).count() == 0
+    assert ingest.last_watermark(wh.ledger(spark)).collect() == cursor
+    runs = wh.ledger(spark).where("source_name = 'QUAKE_FEED_BACKFILL'").orderBy("load_id").collect()[-2:]
+    assert [r.last_updated_time is None for r in runs] == [False, True]
