@@ -10,20 +10,22 @@ read back, so the result is what was stored.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seisflow.operators.quality import Suite, run_checks
 from seisflow.plans import (
-    catalog, checks, extract, extract_model, history, identity, ingest, marts, publish, reconcile, refresh, replay, reports,
-    sequences,    slices, staging, views, warehouse,
+    catalog, checks, declared, environments, extract, extract_model, history, identity, ingest, marts, publish, reconcile,
+    refresh, replay, reports, sequences, slices, staging, views, warehouse,
 )
 from seisflow.session import new_work_dir, stored
-from seisflow.sources.feed import flatten_features, member_report
+from seisflow.sources.feed import flatten_features, flatten_parsed, member_report
 from seisflow.sources.seed import seed_code_conflicts
 from seisflow.sources.tables import InputTables, Warehouse
-from seisflow.streaming import documents
+from seisflow.streaming import alerts, documents
 
 # Moment at which source freshness is judged in the bundled job.
 FRESHNESS_NOW = dt.datetime(2026, 3, 1, 12, 0, 0, tzinfo=dt.timezone.utc)
@@ -148,6 +150,11 @@ def country_year_summary(spark, data_dir):
                                         _dim_location(spark, data_dir))
 
 
+def magnitude_recurrence(spark, data_dir):
+    return reports.magnitude_recurrence(_fact(spark, data_dir), _dim_event_classification(spark, data_dir),
+                                        _dim_location(spark, data_dir))
+
+
 def alert_level_summary(spark, data_dir):
     return reports.alert_level_summary(_fact(spark, data_dir), _dim_alert_status(spark, data_dir))
 
@@ -439,6 +446,20 @@ def stream_current_events(spark, data_dir):
                                            f"{root}/_checkpoint")
 
 
+def stream_event_alerts(spark, data_dir):
+    root = new_work_dir(spark, "event_alerts")
+    return alerts.stream_event_alerts(spark, InputTables(data_dir).path("feed_documents"), root, f"{root}/_checkpoint")
+
+
+def load_declared_tables(spark, data_dir):
+    """Load history, every fetched feature, and the ledger with a run that has just begun."""
+    replies = flatten_parsed(slices.parse_slices(_t(spark, data_dir, "feed_slices")))
+    features = flatten_features(_docs(spark, data_dir)).unionByName(replies)
+    started = spark.createDataFrame([("P1", "QUAKE_FEED", "PROCESSING")], "job_id string, source_name string, status string")
+    return declared.load_declared_tables(spark, f"raw_{uuid.uuid4().hex[:12]}", _t(spark, data_dir, "quake_history"),
+                                         features, _t(spark, data_dir, "ingest_ledger"), started)
+
+
 # ---- the whole build ----
 
 def refresh_marts_by_load(spark, data_dir):
@@ -454,6 +475,18 @@ def build_warehouse(spark, data_dir):
     return warehouse.build_report_frame(spark, report)
 
 
+def build_environments(spark, data_dir):
+    """Build all environments, then ingest and rebuild in dev only; count what readers of each find."""
+    seed, countries = _seed(spark, data_dir), _t(spark, data_dir, "country_names")
+    built = [environments.Environment(name, _warehouse(spark, data_dir)) for name in environments.ENVIRONMENTS]
+    for environment in built:
+        environment.build(spark, seed, countries)
+    dev = built[0]
+    dev.ingest(spark, _docs(spark, data_dir))
+    dev.build(spark, seed, countries)
+    return reduce(DataFrame.unionByName, [environment.row_counts(spark) for environment in built])
+
+
 def build_warehouse_fail_fast(spark, data_dir):
     report = warehouse.build_warehouse(spark, _warehouse(spark, data_dir), _docs(spark, data_dir),
                                        _seed(spark, data_dir), _t(spark, data_dir, "country_names"), fail_fast=True)

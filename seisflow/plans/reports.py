@@ -42,6 +42,27 @@ def monthly_band_summary(fact: DataFrame, dim_date: DataFrame, dim_class: DataFr
         F.count(F.lit(1)).alias("events"), F.max("magnitude").alias("max_magnitude"))
 
 
+def magnitude_recurrence(fact: DataFrame, dim_class: DataFrame, dim_location: DataFrame) -> DataFrame:
+    """Slope of the magnitude-frequency law per country, and the major earthquakes it predicts.
+
+    Maximum-likelihood estimate for earthquakes of magnitude 5 to 10 reported
+    to 0.1: the mean excess over the lower edge of the first step, 4.95, sets
+    the slope.  Events without a country form a group of their own.
+    """
+    quakes = star_join(fact.where(F.col("event_id").isNotNull() & F.col("magnitude").between(5, 10))
+                       .select("magnitude", "event_class_key", "location_key"), [
+        (dim_class, "event_class_key", ["event_type"]), (dim_location, "location_key", ["country"]),
+    ]).where(F.lower("event_type") == "earthquake")
+    slope = F.log10(F.exp(F.lit(1.0))) / (F.col("mean_magnitude") - 4.95)
+    return (quakes.groupBy("country").agg(F.count(F.lit(1)).alias("events"), F.avg("magnitude").alias("mean_magnitude"),
+                                          F.count_if(F.col("magnitude") >= 7).alias("observed_major"))
+            .withColumn("b_value", slope)
+            .select("country", "events", "mean_magnitude", "b_value",
+                    (F.col("b_value") / F.sqrt("events")).alias("b_error"),
+                    (F.col("events") * F.pow(F.lit(10.0), -2 * F.col("b_value"))).alias("expected_major"),
+                    "observed_major"))
+
+
 def country_year_summary(fact: DataFrame, dim_alert: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Events, mean magnitude and tsunami events per country and year."""
     star = star_join(fact.select("event_timestamp", "magnitude", "alert_status_key", "location_key"), [
@@ -246,6 +267,13 @@ COUNTRY_YEAR_SUMMARY_SQL = _star_sql(
     "SELECT country, CAST(year(event_timestamp) AS INTEGER) AS year, count(*) AS events, "
     "avg(magnitude) AS mean_magnitude, count(*) FILTER (WHERE tsunami_flag = 'Y') AS tsunami_events "
     "FROM star GROUP BY ALL")
+MAGNITUDE_RECURRENCE_SQL = _star_sql(
+    "SELECT country, events, mean_magnitude, b_value, b_value / sqrt(events) AS b_error, "
+    "events * pow(10, -2 * b_value) AS expected_major, observed_major FROM ("
+    "SELECT country, count(*) AS events, avg(magnitude) AS mean_magnitude, "
+    "log10(exp(1)) / (avg(magnitude) - 4.95) AS b_value, count(*) FILTER (WHERE magnitude >= 7) AS observed_major "
+    "FROM star WHERE event_id IS NOT NULL AND magnitude BETWEEN 5 AND 10 AND lower(event_type) = 'earthquake' "
+    "GROUP BY country)")
 ALERT_LEVEL_SUMMARY_SQL = _star_sql(
     "SELECT a.pager_alert_rank, a.tsunami_flag, count(*) AS events, max(f.magnitude) AS max_magnitude, "
     "count(*) FILTER (WHERE f.felt_count > 0) AS felt_events "

@@ -47,6 +47,7 @@ CASES = {
 # Jobs that take "any one" of several tied rows: where tied rows differ the result is open, so
 # these are compared on tables without such ties.
 FACT_CASES = {
+    "magnitude_recurrence": (jobs.magnitude_recurrence, reports.MAGNITUDE_RECURRENCE_SQL),
     "fact_seismic_event_view": (jobs.fact_seismic_event_view, marts.FACT_SEISMIC_EVENT_VIEW_SQL),
     "seismic_star_join": (jobs.seismic_star_join, reports.SEISMIC_STAR_JOIN_SQL),
     "monthly_band_summary": (jobs.monthly_band_summary, reports.MONTHLY_BAND_SUMMARY_SQL),
