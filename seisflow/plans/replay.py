@@ -23,6 +23,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,22 +37,19 @@ from seisflow.plans.ingest import (
 )
 from seisflow.session import new_work_dir
 from seisflow.schemas import LEDGER_NAMES, RAW_FEED_NAMES, RAW_LENGTH_LIMITS
-from seisflow.sources.feed import UNUSABLE_OUTCOMES, flatten_features, parse_feed_documents
+from seisflow.sources.feed import UNUSABLE_OUTCOMES, flatten_features, flatten_parsed, parse_feed_documents, spread
 from seisflow.sources.tables import Warehouse
 
 BACKFILL_JOB = "P2"
 BACKFILL_SOURCE = "QUAKE_FEED_BACKFILL"
 
 
-def document_summaries(docs: DataFrame, min_magnitude: float = MIN_MAGNITUDE,
-                       flat: DataFrame | None = None) -> DataFrame:
-    """Per document: order keys, outcome, latest qualifying time and latest too-long time."""
-    parsed = parse_feed_documents(docs).select(*DOCUMENT_ORDER, "outcome")
-    flat = (flat if flat is not None else flatten_features(docs)).where(F.col("mag") >= F.lit(min_magnitude))
-    stats = flat.groupBy("doc_id").agg(
+def document_summaries(parsed: DataFrame, features: DataFrame, min_magnitude: float = MIN_MAGNITUDE) -> DataFrame:
+    """Per parsed document: order keys, outcome, latest qualifying time and latest too-long time."""
+    stats = features.where(F.col("mag") >= F.lit(min_magnitude)).groupBy("doc_id").agg(
         F.max("time").alias("max_time"),
         F.max(F.when(violates_limits(RAW_LENGTH_LIMITS), F.col("time"))).alias("max_bad_time"))
-    return parsed.join(stats, "doc_id", "left")
+    return parsed.select(*DOCUMENT_ORDER, "outcome").join(stats, "doc_id", "left")
 
 
 @dataclass
@@ -86,8 +84,12 @@ def plan_replay(spark: SparkSession, history: DataFrame, ledger: DataFrame, docs
     state = read_ledger_state(ledger, job_id, source)
     lookback_ms = lookback // dt.timedelta(milliseconds=1)
     start_ms = state.cursor_ms
-    features = flatten_features(docs).persist()
-    numbered = ordinal(document_summaries(docs, min_magnitude, features), DOCUMENT_ORDER)
+    parsed = parse_feed_documents(spread(docs), keep_features=True).persist(StorageLevel.MEMORY_AND_DISK)
+    features = flatten_parsed(parsed).persist(StorageLevel.MEMORY_AND_DISK)
+    # Numbering reads its rows twice, so they are stored first.
+    summaries = _stored(spark, document_summaries(parsed, features, min_magnitude), "document-summaries")
+    parsed.unpersist()
+    numbered = ordinal(summaries, DOCUMENT_ORDER)
     t = F.col("max_time")
     base = numbered.select(
         "doc_id", "k", "outcome", "max_time", "max_bad_time",
@@ -169,8 +171,9 @@ def replay_documents(spark: SparkSession, warehouse: Warehouse, docs: DataFrame,
     plan = plan_replay(spark, warehouse.raw_history(spark), warehouse.ledger(spark), docs, lookback,
                        job_id, source)
     stamp = F.lit(run_ts).cast("timestamp")
+    # Rows of one run go to one task, so that its folder gets one file and not one from every task.
     (plan.appended.select(*RAW_FEED_NAMES, stamp.alias("dwh_create_timestamp"), "load_id")
-     .write.partitionBy("load_id").mode("append").parquet(warehouse.raw_dir))
+     .hint("rebalance", F.col("load_id")).write.partitionBy("load_id").mode("append").parquet(warehouse.raw_dir))
     counts = (warehouse.appended_raw(spark).groupBy("load_id").agg(F.count(F.lit(1)).alias("_rows")))
     runs = plan.runs
     quarantine(warehouse, runs.where(F.col("status") == "FAILURE").select("doc_id", "reason", "load_id"))
