@@ -23,7 +23,7 @@ from seisflow.operators.latest import current_rows
 from seisflow.plans import marts
 from seisflow.plans.staging import SEISMIC_EVENT_COLUMNS
 from seisflow.session import stored
-from seisflow.sources.keyed import KeyedTable, latest_settles
+from seisflow.sources.keyed import KeyedTable
 
 LOADED_AT = "dwh_create_timestamp"
 
@@ -59,12 +59,14 @@ FOLLOWED = (
 )
 
 
-def _changes(mart: FollowedMart, staged: DataFrame, before: DataFrame) -> DataFrame:
-    """Per load: keys that the mart gains and keys whose row differs afterwards."""
+def _versions(mart: FollowedMart, staged: DataFrame, before: DataFrame) -> DataFrame:
+    """Each key's row after each load: whether it is new, whether it differs, and the last one in full as ``row``.
+
+    ``before`` holds what was stored; these rows have no ``loaded_at``.
+    """
     names = before.columns
     per_load = current_rows(staged, ["key", LOADED_AT], mart.order(), [c for c in names if c != "key"])
-    held = before.join(per_load.select("key").distinct(), "key", "left_semi").withColumn(
-        LOADED_AT, F.lit(None).cast("timestamp"))
+    held = before.withColumn(LOADED_AT, F.lit(None).cast("timestamp"))
     # Each key's latest row after each load; what was stored comes first.
     versions = Window.partitionBy("key").orderBy(LOADED_AT)
     latest = F.max(F.struct(*[o.alias(f"o{i}") for i, o in enumerate(mart.order())], *names)).over(versions)
@@ -72,10 +74,16 @@ def _changes(mart: FollowedMart, staged: DataFrame, before: DataFrame) -> DataFr
         F.col("key").alias("of"), "loaded_at", *[F.col(f"l.{c}").alias(c) for c in names])
     shown = F.struct(*[c.alias(f"c{i}") for i, c in enumerate(mart.shown())])
     earlier = Window.partitionBy("of").orderBy("loaded_at")
-    rows = after.select("of", "loaded_at", shown.alias("shown")).select(
-        "loaded_at", F.lag("of").over(earlier).isNull().alias("new"),
-        (~F.lag("shown").over(earlier).eqNullSafe(F.col("shown"))).alias("differs"))
-    return rows.where(F.col("loaded_at").isNotNull()).groupBy("loaded_at").agg(
+    last = F.row_number().over(earlier) == F.count("*").over(Window.partitionBy("of"))
+    return after.select("of", "loaded_at", shown.alias("shown"), F.struct(*names).alias("row")).select(
+        "loaded_at", (F.row_number().over(earlier) == 1).alias("new"),
+        (~F.lag("shown").over(earlier).eqNullSafe(F.col("shown"))).alias("differs"),
+        F.when(last, F.col("row")).alias("row"))
+
+
+def _changes(versions: DataFrame) -> DataFrame:
+    """Per load: keys that the mart gains and keys whose row differs afterwards."""
+    return versions.where(F.col("loaded_at").isNotNull()).groupBy("loaded_at").agg(
         F.count_if("new").alias("new_rows"), F.count_if(F.col("differs") & ~F.col("new")).alias("changed_rows"))
 
 
@@ -90,7 +98,7 @@ class FollowingMarts:
             return marts.dim_event_classification(state, self.seed, run_ts)
         if name == "dim_location":
             return marts.dim_location(state, self.countries, run_ts)
-        return {"dim_alert_status": marts.dim_alert_status, "fact_seismic_event": marts.fact_seismic_event}[name](
+        return {"dim_alert_status": marts.dim_alert_status, "fact_seismic_event": marts.fact_of_latest}[name](
             state, run_ts)
 
     def read(self, name: str) -> DataFrame:
@@ -107,17 +115,19 @@ class FollowingMarts:
         return reduce(DataFrame.union, [self._apply(mart, raw, loads, run_ts) for mart in FOLLOWED])
 
     def _apply(self, mart: FollowedMart, raw: DataFrame, loads: DataFrame, run_ts: dt.datetime) -> DataFrame:
-        names = [name for _, name in mart.staged]
         staged = raw.select(*[F.col(c).alias(name) for c, name in mart.staged], LOADED_AT).withColumn("key", mart.key())
-        state = KeyedTable(f"{self.root}/state/{mart.name}", staged.drop(LOADED_AT).schema, ("key",),
-                           latest_settles(["key"], mart.order(), names))
-        before = state.read(self.spark)
-        held = before.count()
-        changes = stored(_changes(mart, staged, before), "mart-changes")
-        touched = state.merge(staged)
+        state = KeyedTable(f"{self.root}/state/{mart.name}", staged.drop(LOADED_AT).schema, ("key",))
+        held = state.read(self.spark).count()
+        touched = state.buckets_of(staged)
+        # One pass tells what changes and what the touched folders hold afterwards.
+        versions = stored(_versions(mart, staged, state.read(self.spark, touched)), "mart-versions")
+        changes = stored(_changes(versions), "mart-changes")
         if touched:
+            state.replace(versions.where("row IS NOT NULL").select("row.*"))
             rows = self._build(mart.name, state.read(self.spark, touched), run_ts)
-            KeyedTable(f"{self.root}/marts/{mart.name}", rows.schema, (mart.key_column,)).replace(rows)
+            # Rows of the fact come folder by folder from its state, whose key is the fact's own.
+            KeyedTable(f"{self.root}/marts/{mart.name}", rows.schema, (mart.key_column,)).replace(
+                rows, gathered=mart.name == "fact_seismic_event")
         counted = loads.join(changes, "loaded_at", "left")
         count = (lambda c: F.coalesce(c, F.lit(0)).cast("long"))
         return counted.select("loaded_at", F.lit(mart.name).alias("mart"), count("new_rows").alias("new_rows"),

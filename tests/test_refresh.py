@@ -39,3 +39,15 @@ def test_loads_in_any_order_end_in_a_full_rebuild(spark, tiny_dir, tmp_path):
         assert (by_load[mart.name].new_rows, by_load[mart.name].changed_rows, by_load[mart.name].total_rows) == (
             len(new.keys() - old.keys()), sum(new[k] != old[k] for k in old), len(new))
     assert all(r.new_rows == r.changed_rows == 0 for r in in_turn.apply(early).collect())
+
+
+def test_fact_follows_its_state_without_a_shuffle(spark, tiny_dir, tmp_path):
+    """The state has one row per event, by key, so the fact is made from it where it lies."""
+    t = InputTables(tiny_dir)
+    raw, seed, countries = (t.read(spark, n) for n in ("quake_history", "magnitude_methods", "country_names"))
+    staged = raw.select(*[F.col(c).alias(name) for c, name in FOLLOWED[-1].staged]).dropDuplicates(["event_id"])
+    staged.write.parquet(f"{tmp_path}/state")
+    fact = FollowingMarts(spark, f"{tmp_path}/marts", seed, countries)._build(
+        "fact_seismic_event", spark.read.parquet(f"{tmp_path}/state"), None)
+    assert "Exchange" not in fact._jdf.queryExecution().executedPlan().toString()
+    assert fact.count() == staged.count()
