@@ -22,7 +22,7 @@ from seisflow.session import stored  # shared with the operators of this package
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Text handled at once inside a task.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
 def read_table(spark, data_dir: str, name: str) -> DataFrame:

@@ -9,14 +9,14 @@ agreeing neighbours are the repeated strings.
 
 To spread this over tasks, each string of the wanted length is dealt by the
 smallest hash among the shorter strings inside it, which equal strings have
-in common.  Hashes that occur in one text only are left out beforehand.
+in common.  Hashes that occur in one document only are left out beforehand,
+and so are texts that an earlier document has in full.
 Under a hash that very many texts share, strings are dealt out one by one
 instead, so what one task merges does not grow with the corpus.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from seisflow.llm.common import pack, read_table, small_batches, stored, text_bytes, unpack
 from seisflow.llm.shingles import _powers, mixed
+from seisflow.operators.joins import bounded_broadcast
 
 LENGTH = 50
 # Length of the strings whose hashes deal out the longer ones.
@@ -36,6 +37,12 @@ MERGED_STRINGS = 1 << 13
 SHARD_STRINGS = 1 << 11
 # Runs of strings under one key from which on they are not merged together.
 CROWDED_RUNS = 1 << 10
+# Bytes of text whose runs one task compares, and runs that a task gathers before it deals them out.
+PART_BYTES = 1 << 25
+GATHERED_RUNS = 1 << 19
+MAX_BROADCAST_COPIES = 500_000
+# A run as it is dealt out: the rest of its key, its document, first start and number of starts.
+RUN_FIELDS = ("<u4", "<i8", "<i4", "u1")
 
 
 def string_keys(texts: pa.Array, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -47,7 +54,7 @@ def string_keys(texts: pa.Array, length: int = LENGTH) -> tuple[np.ndarray, np.n
     none = np.zeros(0, np.int64)
     if len(data) < length:
         return none, none, none, none
-    power, inverse = _powers(max(22, int(len(data)).bit_length()))
+    power, inverse = _powers(max(20, (len(data) - 1).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=sums[1:])
     low = mixed((sums[INNER:] - sums[:-INNER]) * inverse[:len(data) - INNER + 1])
@@ -71,6 +78,74 @@ def string_keys(texts: pa.Array, length: int = LENGTH) -> tuple[np.ndarray, np.n
     return keys[first], text, starts[first] - offsets[text], count
 
 
+def pack_runs(*fields: np.ndarray) -> bytes:
+    """Fields of ``RUN_FIELDS`` in little space: bytes of one weight side by side, documents as differences."""
+    key, ids, start, count = fields
+    fields = key, np.diff(ids, prepend=0), start, count
+    planes = [np.ascontiguousarray(f.astype(kind)).view(np.uint8).reshape(len(f), -1).T.tobytes()
+              for f, kind in zip(fields, RUN_FIELDS)]
+    return pa.compress(b"".join(planes), codec="zstd", asbytes=True)
+
+
+def unpack_runs(data: bytes, n: int) -> list[np.ndarray]:
+    """The fields of ``n`` packed runs."""
+    sizes = [np.dtype(kind).itemsize for kind in RUN_FIELDS]
+    planes = np.frombuffer(pa.decompress(data, n * sum(sizes), codec="zstd", asbytes=True), np.uint8).reshape(-1, n)
+    ends = np.cumsum(sizes)
+    key, ids, start, count = (np.ascontiguousarray(planes[end - size:end].T).view(kind).ravel()
+                              for kind, size, end in zip(RUN_FIELDS, sizes, ends))
+    return [key, np.cumsum(ids), start, count]
+
+
+def shared_runs(texts: DataFrame, length: int, parts: int) -> DataFrame:
+    """Runs of strings (id, key, run, crowded) whose key more than one document of ``texts`` (id, text) has.
+
+    ``run`` holds the first start, and in its last 8 bits the number of starts.
+    Keys are dealt to ``parts`` groups; tasks send all runs for one group in one
+    packed row, and only shared runs become rows of their own.
+    """
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def dealt(runs: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+            key, *rest = map(np.concatenate, zip(*runs))
+            key = key.view(np.uint64)
+            part = (key >> np.uint64(32)) % np.uint64(parts)
+            order = np.argsort(part.astype(np.min_scalar_type(parts)), kind="stable")
+            fields = [f[order] for f in (key & np.uint64(0xFFFFFFFF), *rest)]
+            known, begin = np.unique(part[order], return_index=True)
+            ends = np.append(begin[1:], len(order))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(known.astype(np.int64)), pa.array(ends - begin),
+                 pa.array([pack_runs(*(f[a:b] for f in fields)) for a, b in zip(begin, ends)], pa.binary())],
+                names=["part", "n", "runs"])
+
+        waiting, n = [], 0
+        for batch in small_batches(batches, lambda b: b.column(1)):
+            key, text, start, count = string_keys(batch.column(1), length)
+            if len(key):
+                waiting.append((key, batch.column(0).to_numpy()[text], start, count))
+                n += len(key)
+            if n >= GATHERED_RUNS:
+                yield dealt(waiting)
+                waiting, n = [], 0
+        if waiting:
+            yield dealt(waiting)
+
+    def compare(group: pa.Table) -> pa.Table:
+        packed = zip(group["runs"].to_pylist(), group["n"].to_pylist())
+        key, ids, start, count = map(np.concatenate, zip(*(unpack_runs(data, n) for data, n in packed)))
+        order = np.argsort(key, kind="stable")
+        begin = np.flatnonzero(np.diff(key[order].astype(np.int64), prepend=-1))
+        sizes = np.diff(np.append(begin, len(order)))
+        shared = np.minimum.reduceat(ids[order], begin) != np.maximum.reduceat(ids[order], begin)
+        found = order[np.repeat(shared, sizes)]
+        whole = key[found].astype(np.int64) | group["part"][0].as_py() << 32
+        return pa.table({"id": ids[found], "key": whole, "run": start[found].astype(np.int64) << 8 | count[found],
+                         "crowded": np.repeat(sizes > CROWDED_RUNS, sizes)[np.repeat(shared, sizes)]})
+
+    return texts.select("id", "text").mapInArrow(deal, "part bigint, n bigint, runs binary").groupBy("part").applyInArrow(
+        compare, "id bigint, key bigint, run bigint, crowded boolean")
+
+
 class Shard:
     """Strings with their Burrows-Wheeler transform.
 
@@ -190,19 +265,15 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH, keep: list[str
                     F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary"))).alias("version"), keep=names)
     texts = numbered.select("id", "version", "text")
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, lambda b: b.column(1)):
-            key, text, start, count = string_keys(batch.column(1), length)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(key), batch.column(0).take(pa.array(text)), batch.column(2).take(pa.array(text)),
-                 pa.array(start << 8 | count)], names=["key", "id", "text_hash", "run"])
-
-    runs = texts.select("id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
-        keys, "key bigint, id bigint, text_hash bigint, run bigint")
-    shared = stored(runs.groupBy("key").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b"),
-                                            F.count(F.lit(1)).alias("n"))
-                    .where("a != b").select("key", (F.col("n") > CROWDED_RUNS).alias("crowded")), "shared-keys")
-    asked = stored(runs.select("key", "id", "run").join(shared, "key").groupBy("id").agg(
+    # A text that an earlier document has in full goes in full.
+    firsts = stored(texts.groupBy("version").agg(F.min("id").alias("first"), F.max(F.octet_length("text")).alias("size")),
+                    "text-firsts")
+    copies = stored(texts.select("id", "version").distinct().join(firsts, "version").where("id > first")
+                    .select("id", "version"), "copied-texts")
+    side = bounded_broadcast(copies, MAX_BROADCAST_COPIES)
+    originals = texts.join(copies if side is None else side, ["id", "version"], "left_anti")
+    parts = 64 + (firsts.agg(F.sum("size")).first()[0] or 0) // PART_BYTES
+    asked = stored(shared_runs(originals, length, parts).groupBy("id").agg(
         F.collect_set(F.struct("key", "run", "crowded")).alias("runs")), "shared-runs")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,16 +293,16 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH, keep: list[str
                 key, crowded, start = zip(*found)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(key),
-                     pa.array(crowded), pa.array(start), pa.array(strings, pa.binary()),
-                     pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in strings], pa.binary())],
-                    names=["id", "version", "key", "crowded", "start", "string", "digest"])
+                     pa.array(crowded), pa.array(start), pa.array(strings, pa.binary())],
+                    names=["id", "version", "key", "crowded", "start", "string"])
 
-    pieces = stored(texts.join(asked, "id").select("id", "version", "text", "runs").mapInArrow(
-        cut, "id bigint, version binary, key bigint, crowded boolean, start bigint, string binary, digest binary"),
-        "shared-strings")
-    # Equal pieces are merged once, for the smallest id.
-    distinct = pieces.where("not crowded").groupBy("key", "string", "digest").agg(F.min("id").alias("id"))
-    crowded = pieces.where("crowded").groupBy("string", "digest").agg(F.min("id").alias("id"))
+    pieces = stored(originals.join(asked, "id").select("id", "version", "text", "runs").mapInArrow(
+        cut, "id bigint, version binary, key bigint, crowded boolean, start bigint, string binary"), "shared-strings")
+    digest = F.unhex(F.md5("string")).alias("digest")
+    # Equal pieces are merged once, for the smallest id.  A key that is not crowded has few, so they meet after the shuffle.
+    distinct = (pieces.where("not crowded").select("key", "string", "id").repartition("key").groupBy("key", "string")
+                .agg(F.min("id").alias("id")).select("key", "string", digest, "id"))
+    crowded = pieces.where("crowded").groupBy("string").agg(F.min("id").alias("id")).select("string", digest, "id")
 
     def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def solve(table: pa.Table) -> pa.RecordBatch:
@@ -266,16 +337,13 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH, keep: list[str
         if waiting is not None and waiting.num_rows:
             yield solve(waiting)
 
-    held = stored(distinct.repartition("key").sortWithinPartitions("key").mapInArrow(
+    held = stored(distinct.sortWithinPartitions("key").mapInArrow(
         holders, "piece binary, holders array<bigint>").union(holders_one_by_one(crowded, length)), "earliest-holders")
-    repeats = (pieces.select("id", "version", "start", "digest").join(held, F.col("digest") == F.col("piece"))
+    repeats = (pieces.select("id", "version", "start", digest).join(held, F.col("digest") == F.col("piece"))
                .select("id", "version", F.filter(F.transform(
                    "holders", lambda x, i: F.when(x < F.col("id"), F.col("start") + i)), lambda x: x.isNotNull())
                    .alias("starts")).where(F.size("starts") > 0)
                .groupBy("id", "version").agg(F.flatten(F.collect_list("starts")).alias("starts")))
-    # A text that an earlier document has in full goes in full.
-    firsts = stored(texts.groupBy("version").agg(F.min("id").alias("first")), "text-firsts")
-    copies = texts.select("id", "version").distinct().join(firsts, "version").where("id > first")
     known = stored(copies.select("id", "version", F.lit(True).alias("copy")).join(
         repeats, ["id", "version"], "full").select(F.col("id").alias("known_id"), F.col("version").alias("known"),
                                                    "copy", "starts"), "repeats")

@@ -46,7 +46,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = text_bytes(texts)
     if len(data) == 0:
         return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
-    power, inverse = _powers(max(22, int(len(data)).bit_length()))
+    power, inverse = _powers(max(20, (len(data) - 1).bit_length()))
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = ~_SPACE[data]
     edge = np.zeros(len(data) + 1, bool)
