@@ -65,3 +65,18 @@ def test_ordinal_within_groups_matches_row_number(spark):
     w = Window.partitionBy("g").orderBy("t")
     expected = sorted(map(tuple, df.withColumn("n", F.row_number().over(w)).collect()), key=str)
     assert got == expected
+
+
+def test_rows_with_an_id_of_their_own_are_not_shuffled(spark):
+    from seisflow.operators.latest import current_rows_by_id
+    rng = random.Random(6)
+    rows = [(f"e{i}", rng.choice([None, 1, 2]), f"url {i}") for i in range(400)]
+    rows += [(rng.choice(["e1", "e2", "e3", None]), rng.choice([None, 1, 2, 3]), f"revision {i}") for i in range(40)]
+    df = spark.createDataFrame(rows, "id string, t long, url string")
+    expected = sorted(map(tuple, current_rows(df, ["id"], ["t"]).collect()), key=str)
+    assert sorted(map(tuple, current_rows_by_id(df, "id", ["t"]).collect()), key=str) == expected
+    assert sorted(map(tuple, current_rows_by_id(df, "id", ["t"], max_keys=2).collect()), key=str) == expected
+    # With no repeated id at all, nothing is left to compare.
+    single = current_rows_by_id(df.where("url like 'url%'"), "id", ["t"])
+    single.collect()
+    assert single.count() == 400
