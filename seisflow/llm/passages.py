@@ -11,6 +11,7 @@ To spread this over tasks, each string of the wanted length is dealt by the
 smallest hash among the shorter strings inside it, which equal strings have
 in common.  Hashes that occur in one document only are left out beforehand,
 and so are texts that an earlier document has in full.
+Strings that have too little in common with any other take no part in a merge.
 Under a hash that very many texts share, strings are dealt out one by one
 instead, so what one task merges does not grow with the corpus.
 """
@@ -21,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +34,9 @@ LENGTH = 50
 # Length of the strings whose hashes deal out the longer ones.
 INNER = 24
 NO_ID = (1 << 63) - 1
-# Strings merged at once and in one shard; keys are never parted.
-MERGED_STRINGS = 1 << 13
-SHARD_STRINGS = 1 << 11
+# Strings merged at once and in one shard, few enough for a processor's cache; keys are never parted.
+MERGED_STRINGS = 1 << 12
+SHARD_STRINGS = 1 << 8
 # Runs of strings under one key from which on they are not merged together.
 CROWDED_RUNS = 1 << 10
 # Bytes of text whose runs one task compares, and runs that a task gathers before it deals them out.
@@ -45,6 +47,14 @@ MAX_BROADCAST_COPIES = 500_000
 RUN_FIELDS = ("<u4", "<i8", "<i4", "u1")
 
 
+def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from each place in ``data`` that has so many after it."""
+    power, inverse = _powers(max(20, (len(data) - 1).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=sums[1:])
+    return mixed((sums[length:] - sums[:-length]) * inverse[:len(data) - length + 1])
+
+
 def string_keys(texts: pa.Array, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of strings with one key: key, text, first start in the text, number of starts.
 
@@ -54,10 +64,7 @@ def string_keys(texts: pa.Array, length: int = LENGTH) -> tuple[np.ndarray, np.n
     none = np.zeros(0, np.int64)
     if len(data) < length:
         return none, none, none, none
-    power, inverse = _powers(max(20, (len(data) - 1).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=sums[1:])
-    low = mixed((sums[INNER:] - sums[:-INNER]) * inverse[:len(data) - INNER + 1])
+    low = string_hashes(data, INNER)
     # Smallest of ``span`` neighbours, by doubling.
     span, width = length - INNER + 1, 1
     while width < span:
@@ -187,6 +194,9 @@ def merge_shards(shards: list[Shard], length: int) -> tuple[np.ndarray, np.ndarr
     shares with it, at most ``length``.
     """
     letters = np.concatenate([s.letters for s in shards])
+    # Letters are sorted at every step: number those that occur, which takes a byte each for any UTF-8 text.
+    number = np.cumsum(np.bincount(letters) > 0) - 1
+    letters = number.astype(np.min_scalar_type(number[-1]))[letters]
     # Rows of a shard keep their order, so the next row of each is all the interleave has to tell.
     source = np.repeat(np.arange(len(shards)), [len(s.letters) for s in shards])
     begin = np.searchsorted(source, np.arange(len(shards)))
@@ -226,6 +236,28 @@ def earliest_holders(strings: list[bytes], ids: np.ndarray, length: int) -> list
     return np.split(found, begin[1:])
 
 
+def may_share(strings: list[bytes], keys: np.ndarray, length: int) -> np.ndarray:
+    """Whether each string has ``length - 1`` bytes in a row in common with another of its key, judged by hashes.
+
+    Without that it has no ``length`` bytes in common with any, so a merge can do without it.
+    """
+    inner = length - 1
+    sizes = np.array([len(s) for s in strings])
+    hashes = string_hashes(np.frombuffer(b"".join(strings), np.uint8), inner)
+    owner = np.repeat(np.arange(len(strings)), sizes)
+    inside = owner[:len(hashes)] == owner[inner - 1:]
+    hashes, owner = hashes[inside], owner[:len(hashes)][inside]
+    hashes = mixed(hashes + keys.view(np.uint64)[owner])
+    order = np.argsort(hashes, kind="stable")
+    hashes, owner = hashes[order], owner[order]
+    begin = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+    # Owners of one hash are in order, so the first and the last tell whether there are several.
+    several = owner[begin] != owner[np.append(begin[1:], len(owner)) - 1]
+    found = np.zeros(len(strings), bool)
+    found[owner[np.repeat(several, np.diff(np.append(begin, len(owner))))]] = True
+    return found
+
+
 def remove_covered(data: bytes, starts: np.ndarray, length: int) -> tuple[bytes, int, int]:
     """What is left without the ``length`` bytes from each start; bytes removed; runs removed."""
     change = np.zeros(len(data) + 1, np.int64)
@@ -301,7 +333,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH, keep: list[str
     digest = F.unhex(F.md5("string")).alias("digest")
     # Equal pieces are merged once, for the smallest id.  A key that is not crowded has few, so they meet after the shuffle.
     distinct = (pieces.where("not crowded").select("key", "string", "id").repartition("key").groupBy("key", "string")
-                .agg(F.min("id").alias("id")).select("key", "string", digest, "id"))
+                .agg(F.min("id").alias("id"), F.max("id").alias("last")).select("key", "string", digest, "id", "last"))
     crowded = pieces.where("crowded").groupBy("string").agg(F.min("id").alias("id")).select("string", digest, "id")
 
     def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -310,14 +342,21 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH, keep: list[str
             # A piece that is alone under its key has no other text to be merged with.
             alone = np.diff(key, prepend=key[0] - 1) != 0
             alone[:-1] &= alone[1:]
-            strings = table["string"].to_pylist()
-            found = [np.full(len(s) - length + 1, i) for s, i in zip(strings, ids)]
             rest = np.flatnonzero(~alone)
+            strings = table["string"].take(pa.array(rest)).to_pylist()
             if len(rest):
-                for i, held in zip(rest, earliest_holders([strings[i] for i in rest], ids[rest], length)):
-                    found[i] = held
-            return pa.RecordBatch.from_arrays([table["digest"].combine_chunks(), pa.array(found, pa.list_(pa.int64()))],
-                                              names=["piece", "holders"])
+                shared = may_share(strings, key[rest], length)
+                rest, strings = rest[shared], [s for s, may in zip(strings, shared) if may]
+            held = dict(zip(rest.tolist(), earliest_holders(strings, ids[rest], length))) if len(rest) else {}
+            # A piece of one document is of use only if an earlier one holds a part of it.
+            several = table["last"].to_numpy() != ids
+            several[[i for i, holders in held.items() if (holders < ids[i]).any()]] = True
+            told = np.flatnonzero(several)
+            sizes = pc.binary_length(table["string"]).to_numpy()
+            found = [held[i] if i in held else np.full(sizes[i] - length + 1, ids[i]) for i in told.tolist()]
+            return pa.RecordBatch.from_arrays(
+                [table["digest"].take(pa.array(told)).combine_chunks(), pa.array(found, pa.list_(pa.int64()))],
+                names=["piece", "holders"])
 
         # Rows come in order of their key: merge many keys at once, but never part one.
         waiting = None
