@@ -147,6 +147,16 @@ def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
              "profile binary")
 
 
+def _shared(postings: DataFrame) -> DataFrame:
+    """Rows (shingle, several, ...) of the shingles that more than one group has, or a group of several members.
+
+    ``n`` is 2 for two groups of one member each; any more, or a larger group, give 3 at least.  It is
+    counted where the rows of a shingle meet, so that they are shuffled once.
+    """
+    count = F.sum(F.when(F.col("several"), 3).otherwise(1)).over(Window.partitionBy("shingle"))
+    return postings.withColumn("n", count).where("n > 1")
+
+
 def _may_link(left: str, right: str, percent: int) -> Column:
     """Whether two sets can be similar, given their sizes, the places of a shingle they share, and their parities."""
     size, other = F.col(f"{left}.size"), F.col(f"{right}.size")
@@ -248,12 +258,9 @@ def link_similar(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
         F.min("node").alias("node"), F.max("node").alias("last"), F.first("prefix").alias("prefix"))
     postings = groups.select(F.posexplode("prefix").alias("place", "shingle"), "node", "size",
                              (F.col("node") != F.col("last")).alias("several"))
-    # Two groups of one member each count 2; any more, or a larger group, count 3 at least.
-    shared = postings.groupBy("shingle").agg(F.sum(F.when(F.col("several"), 3).otherwise(1)).alias("n"))
-    # All columns stay, so that both uses of the groups share one shuffle.
     before = F.lag("shingle").over(Window.partitionBy("node").orderBy("place"))
-    lists = stored(postings.join(shared.where("n > 1"), "shingle").join(nodes.select("node", "parity"), "node")
-                   .withColumn("before", before), "shared-shingles")
+    lists = stored(_shared(postings).join(nodes.select("node", "parity"), "node").withColumn("before", before),
+                   "shared-shingles")
 
     # First round.  A list of two is one pair.  In longer ones, each group meets the head of a list, the
     # one it shares most lists with, and the members of a group meet its head.

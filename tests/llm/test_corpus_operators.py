@@ -69,6 +69,15 @@ def test_similar_groups_equal_brute_force(spark):
         i: (len(sets[i]), component[i]) for i, _ in rows}
 
 
+def test_shared_shingles_are_counted_in_one_shuffle(spark):
+    rows = [(1, "a", False), (1, "b", False), (2, "a", False), (3, "a", True), (4, "a", False), (4, "b", False),
+            (4, "c", False)]
+    shared = similar._shared(spark.createDataFrame(rows, "shingle bigint, node string, several boolean"))
+    assert sorted(map(tuple, shared.select("shingle", "node", "n").collect())) == [
+        (1, "a", 2), (1, "b", 2), (3, "a", 3), (4, "a", 3), (4, "b", 3), (4, "c", 3)]
+    assert shared._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_one_similar_text_stays_whatever_its_id(spark):
     a, b, c = (sentences(i, 60) for i in (11, 12, 13))
     rows = [(1, a), (1, b), (2, b), (3, a), (None, a), (None, c), (None, c), (None, c + " more"), (4, ""), (5, None)]
